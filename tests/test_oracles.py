@@ -2,7 +2,7 @@
 
 import pytest
 
-from sluice.jobs import related, scans, text
+from sluice.jobs import extraction, related, scans, sinks, text
 from tests.oracle import assert_same
 
 CASES = [
@@ -36,3 +36,31 @@ def test_job_matches_sql(spark, job, sql, folder):
 
     root = f"{os.environ['TEST_DATA_DIR'].rstrip('/')}/{folder}"
     assert_same(job(spark, root), root, sql)
+
+
+SINK_CASES = [
+    (sinks.upsert, sinks.UPSERT_SQL),
+    (sinks.update_by_key, sinks.UPDATE_BY_KEY_SQL),
+    (sinks.insert_if_absent, sinks.INSERT_IF_ABSENT_SQL),
+    (sinks.delete_by_key, sinks.DELETE_BY_KEY_SQL),
+    (sinks.delete_where, sinks.DELETE_WHERE_SQL),
+    (sinks.checked_save, sinks.COURIERS_SQL),
+    (sinks.verify_schema, sinks.SCHEMA_REPORT_SQL),
+    (sinks.latest_per_key, sinks.LATEST_CURSOR_SQL),
+    (sinks.latest_account_changes, sinks.LATEST_CHANGES_SQL),
+    (extraction.full_extract, extraction.FULL_EXTRACT_SQL),
+    (extraction.incremental_extract, extraction.INCREMENTAL_EXTRACT_SQL),
+    (extraction.cursor_log_extract, extraction.CURSOR_LOG_EXTRACT_SQL),
+    (extraction.watermark_capture, extraction.WATERMARK_CAPTURE_SQL),
+    (extraction.snapshot_views, extraction.SNAPSHOT_VIEWS_SQL),
+    (extraction.incremental_views, extraction.INCREMENTAL_VIEWS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SINK_CASES, ids=[c[0].__name__ for c in SINK_CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sink_job_matches_sql(spark, job, sql, folder):
+    import os
+
+    root = f"{os.environ['TEST_DATA_DIR'].rstrip('/')}/{folder}"
+    assert_same(job(spark, root), root, sql)
