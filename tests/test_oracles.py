@@ -2,7 +2,7 @@
 
 import pytest
 
-from sluice.jobs import extraction, related, scans, sinks, text
+from sluice.jobs import extraction, ordering, related, scans, sinks, text
 from tests.oracle import assert_same
 
 CASES = [
@@ -54,6 +54,12 @@ SINK_CASES = [
     (extraction.watermark_capture, extraction.WATERMARK_CAPTURE_SQL),
     (extraction.snapshot_views, extraction.SNAPSHOT_VIEWS_SQL),
     (extraction.incremental_views, extraction.INCREMENTAL_VIEWS_SQL),
+    (ordering.merge_sorted, ordering.MERGE_SORTED_SQL),
+    (ordering.sort_rows, ordering.SORT_ROWS_SQL),
+    (ordering.reverse_order, ordering.REVERSE_ORDER_SQL),
+    (ordering.kth_from_end, ordering.KTH_FROM_END_SQL),
+    (ordering.level_order, ordering.LEVEL_ORDER_SQL),
+    (ordering.unreached_nodes, ordering.UNREACHED_SQL),
 ]
 
 
