@@ -16,6 +16,7 @@ from sluice.plans.publish import TopicFolder
 from sluice.plans.warehouse import Warehouse
 from sluice.sources.slicing import ntz
 from sluice.sources.tables import read_table, table_path
+from sluice.streaming.records import day_text
 
 REPLAY_BEFORE = "2026-04-01 00:00:00"
 ROUTE_TOPIC = "member-signin"
@@ -94,7 +95,9 @@ def external_table(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark)
     location = f"{wh.location}/topic_archive_by_day"
     rows = read_table(spark, root, "topic_records")
-    rows.withColumn("day", F.date_format("timestamp", "yyyy-MM-dd")).write.partitionBy("day").parquet(location)
+    # rebalance: adaptive execution sizes the files of each day folder
+    by_day = rows.withColumn("day", day_text(F.col("timestamp"))).hint("rebalance", "day")
+    by_day.write.partitionBy("day").parquet(location)
     name = wh.fq("topic_archive")
     spark.sql(
         f"CREATE TABLE {name} (topic STRING, `partition` INT, `offset` BIGINT, `timestamp` TIMESTAMP_NTZ, "

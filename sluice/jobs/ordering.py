@@ -92,17 +92,13 @@ def kth_from_end(spark: SparkSession, root: str, k: int = KTH) -> DataFrame:
 def level_order(spark: SparkSession, root: str) -> DataFrame:
     """The organisation tree top to bottom, left to right, from its roots."""
     units = read_table(spark, root, "org_units").select("node_id", "parent_id", "sibling_pos")
-    resolved = hierarchy.resolve(units)
-    reached = resolved.where(F.col("status") == hierarchy.ROOT)
-    paths = hierarchy.root_paths(units, reached)
-    placed = ordering.with_global_position(
-        reached.select("node_id", "depth").join(paths, "node_id"), ["depth", "path"]
-    )
+    reached = hierarchy.walk(units).where(F.col("status") == hierarchy.ROOT)
+    placed = ordering.with_global_position(reached.select("node_id", "depth", "path_key"), ["depth", "path_key"])
     return placed.select("position", "node_id", "depth")
 
 
 def unreached_nodes(spark: SparkSession, root: str) -> DataFrame:
     """Organisation units no root reaches, with the reason (cycle or missing parent)."""
-    units = read_table(spark, root, "org_units").select("node_id", "parent_id")
-    resolved = hierarchy.resolve(units)
+    units = read_table(spark, root, "org_units").select("node_id", "parent_id", "sibling_pos")
+    resolved = hierarchy.walk(units)
     return resolved.where(F.col("status") != hierarchy.ROOT).select("node_id", F.col("status").alias("reason"))

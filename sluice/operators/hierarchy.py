@@ -3,85 +3,93 @@
 Following parents one level per join would take as many jobs as the tree
 is deep. Pointer jumping doubles the distance covered in every round
 instead, so a line of several hundred levels resolves in about ten rounds
-(``log2`` of the depth). Each round is one self-join of the node table and
-its result is checkpointed to the shared folder to keep plans short.
+(``log2`` of the depth). Each round is one self-join of the node table,
+written as Parquet to a run folder under the shared folder and read back,
+which cuts the lineage while running each plan once. The number of rows
+still moving is observed while the round is written, so no extra job is
+needed to decide whether to stop.
+
+Each node carries the steps walked so far, from just below its current
+ancestor pointer down to itself, as one binary key: every step is 12 bytes
+(sibling position, then node id, both sign-flipped big-endian), so byte
+order equals step-by-step order. When the walk ends at a root the key is
+the full path from the root, which also orders the level listing. A walk
+that comes back to its own node, or grows longer than the number of
+nodes, has revisited a node: a cycle.
 
 A node is *reached* when following parents ends at a root (NULL parent).
-Otherwise it is unreached because the walk arrives at a parent that is no
-node (``missing_parent``) or never ends (``cycle``).
+Otherwise the walk arrives at a parent that is no node (``missing_parent``)
+or comes back to a node it has passed (``cycle``).
 """
 
 from __future__ import annotations
 
-import math
+from pyspark.sql import DataFrame, Observation, functions as F
+
+from sluice.plans.workspace import new_run_dir
 
-from pyspark.sql import DataFrame, functions as F
+ROOT, MISSING, CYCLE = "root", "missing_parent", "cycle"
 
-from sluice.plans.workspace import shared_dir
 
-ROOT, MISSING = "root", "missing_parent"
+def _save(df: DataFrame, folder: str) -> tuple[DataFrame, int, int]:
+    """Write one round, counting all rows and those whose walk continues; read it back."""
+    obs = Observation("tree_walk_round")
+    active = F.count(F.when(F.col("ptr").isNotNull(), 1)).alias("active")
+    df.observe(obs, active, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(folder)
+    got = obs.get
+    return df.sparkSession.read.parquet(folder), int(got["active"]), int(got["rows"])
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _step_key(sibling_pos, node_id):
+    """12 bytes whose unsigned byte order is the order of (sibling_pos, node_id)."""
+    pos = F.lpad(F.hex(sibling_pos.cast("bigint") + F.lit(1 << 31)), 8, "0")
+    nid = F.lpad(F.hex(node_id.cast("bigint").bitwiseXOR(F.lit(-(1 << 63)))), 16, "0")
+    return F.unhex(F.concat(pos, nid))
 
 
-def resolve(nodes: DataFrame, node: str = "node_id", parent: str = "parent_id") -> DataFrame:
-    """One row per node: ``node_id``, ``depth`` (roots 0) and ``status``.
+def walk(nodes: DataFrame, node: str = "node_id", parent: str = "parent_id",
+         order: str = "sibling_pos") -> DataFrame:
+    """One row per node: ``node_id``, ``status``, ``depth`` and ``path_key``.
 
-    ``status`` is ``root`` for reached nodes, ``missing_parent`` or ``cycle``.
+    ``status`` is ``root`` for reached nodes, else ``missing_parent`` or
+    ``cycle``; ``depth`` (roots 0) and ``path_key`` (binary, ordered like
+    the path of ``(order, node)`` steps from the root) are set for reached
+    nodes only.
     """
-    base = nodes.select(F.col(node).alias("n"), F.col(parent).alias("p"))
-    ids = base.select(F.col("n").alias("m")).distinct()
-    term = (F.when(F.col("p").isNull(), F.lit(ROOT)).when(F.col("m").isNull(), F.lit(MISSING)))
-    state = base.join(ids, base.p == ids.m, "left").select(
-        "n",
-        term.alias("term"),
-        F.when(term.isNull(), F.col("p")).alias("ptr"),
-        F.when(F.col("p").isNull(), F.lit(0)).otherwise(F.lit(1)).cast("bigint").alias("dist"),
+    base = nodes.select(
+        F.col(node).alias("n"), F.col(parent).alias("p"), _step_key(F.col(order), F.col(node)).alias("key")
+    )
+    ids = base.select(F.col("n").alias("m"))
+    term = F.when(F.col("p").isNull(), F.lit(ROOT)).when(F.col("m").isNull(), F.lit(MISSING))
+    start = base.join(ids, base.p == ids.m, "left").select(
+        "n", term.alias("term"), F.when(term.isNull(), F.col("p")).alias("ptr"),
+        F.lit(1).cast("bigint").alias("dist"), "key",
     )
-    state = _checkpoint(state)
-    total = state.count()
-    rounds = math.ceil(math.log2(max(total, 2))) + 2
-    for _ in range(rounds):
-        if state.where(F.col("ptr").isNotNull()).limit(1).count() == 0:
-            break
+    folder = new_run_dir(nodes.sparkSession, "tree_walk")
+    state, active, total = _save(start, f"{folder}/round=0")
+    rnd = 0
+    while active > 0:
+        rnd += 1
         s, t = state.alias("s"), state.alias("t")
-        j = s.join(t, F.col("s.ptr") == F.col("t.n"), "left")
         moving = F.col("s.ptr").isNotNull()
-        state = _checkpoint(j.select(
+        dist = F.when(moving, F.col("s.dist") + F.col("t.dist")).otherwise(F.col("s.dist"))
+        new_term = F.when(moving, F.col("t.term")).otherwise(F.col("s.term"))
+        # back at itself, or longer than any simple path: the walk loops
+        looped = new_term.isNull() & ((F.col("t.ptr") == F.col("s.n")) | (dist > F.lit(total)))
+        nxt = s.join(t, F.col("s.ptr") == F.col("t.n"), "left").select(
             F.col("s.n").alias("n"),
-            F.when(moving, F.col("t.term")).otherwise(F.col("s.term")).alias("term"),
-            F.when(moving & F.col("t.term").isNull(), F.col("t.ptr")).alias("ptr"),
-            F.when(moving, F.col("s.dist") + F.col("t.dist")).otherwise(F.col("s.dist")).alias("dist"),
-        ))
-    status = F.coalesce(F.col("term"), F.lit("cycle"))
+            F.when(looped, F.lit(CYCLE)).otherwise(new_term).alias("term"),
+            F.when(moving & F.col("t.term").isNull() & ~looped, F.col("t.ptr")).alias("ptr"),
+            dist.alias("dist"),
+            # a looping walk keeps no key, so its key stops growing
+            F.when(looped, F.lit(None)).when(moving, F.concat(F.col("t.key"), F.col("s.key")))
+            .otherwise(F.col("s.key")).alias("key"),
+        )
+        state, active, _ = _save(nxt, f"{folder}/round={rnd}")
+    reached = F.col("term") == ROOT
     return state.select(
         F.col("n").alias(node),
-        F.when(status == ROOT, F.col("dist").cast("int")).alias("depth"),
-        status.alias("status"),
+        F.col("term").alias("status"),
+        F.when(reached, (F.col("dist") - 1).cast("int")).alias("depth"),
+        F.when(reached, F.col("key")).alias("path_key"),
     )
-
-
-def root_paths(nodes: DataFrame, reached: DataFrame, node: str = "node_id", parent: str = "parent_id",
-               step_cols: tuple[str, ...] = ("sibling_pos", "node_id")) -> DataFrame:
-    """For reached nodes, the path of steps from the root down to the node.
-
-    Each step is a struct of ``step_cols``; paths double in length per round.
-    """
-    base = nodes.join(reached.select(node), node, "left_semi")
-    step = F.struct(*[F.col(c) for c in step_cols])
-    state = _checkpoint(base.select(
-        F.col(node).alias("n"), F.col(parent).alias("ptr"), F.array(step).alias("path")
-    ))
-    while state.where(F.col("ptr").isNotNull()).limit(1).count() > 0:
-        s, t = state.alias("s"), state.alias("t")
-        j = s.join(t, F.col("s.ptr") == F.col("t.n"), "left")
-        moving = F.col("s.ptr").isNotNull()
-        state = _checkpoint(j.select(
-            F.col("s.n").alias("n"),
-            F.when(moving, F.col("t.ptr")).alias("ptr"),
-            F.when(moving, F.concat(F.col("t.path"), F.col("s.path"))).otherwise(F.col("s.path")).alias("path"),
-        ))
-    return state.select(F.col("n").alias(node), "path")

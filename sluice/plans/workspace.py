@@ -39,3 +39,13 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 def run_token() -> str:
     """A short unique token for names of databases, views and tables."""
     return uuid.uuid4().hex[:10]
+
+
+def materialize(df, folder: str):
+    """Write ``df`` as Parquet under ``folder`` and read it back.
+
+    This cuts the lineage like a checkpoint but runs the plan once; the
+    folder lives in the shared folder, so a lost executor costs nothing.
+    """
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.parquet(folder)

@@ -18,6 +18,28 @@ from sluice.operators.messages import RECORD_COLUMNS, RECORD_ID
 from sluice.streaming.common import drain, with_trigger
 
 
+# Files written per day folder and micro-batch, at most.
+FILES_PER_DAY = 1
+
+
+def day_text(ts) -> "F.Column":
+    """Calendar date of a timestamp as ``yyyy-MM-dd`` text, taken as written."""
+    return F.to_date(ts).cast("string")
+
+
+def cluster_by_day(rows: DataFrame, files_per_day: int = FILES_PER_DAY) -> DataFrame:
+    """Group a micro-batch's rows by day before a day-partitioned write.
+
+    Without it every task writes a file into every day folder it touches.
+    ``files_per_day`` salt buckets spread a busy day over that many tasks;
+    a micro-batch is bounded by its trigger, so one bucket is the default.
+    """
+    if files_per_day <= 1:
+        return rows.repartition(F.col("day"))
+    salt = F.pmod(F.xxhash64(*RECORD_ID), F.lit(files_per_day))
+    return rows.repartition(F.col("day"), salt)
+
+
 def _prepared(records: DataFrame, dedupe: bool) -> DataFrame:
     return records.dropDuplicates(RECORD_ID) if dedupe else records
 
@@ -31,7 +53,7 @@ def archive_records(records: DataFrame, path: str, checkpoint: str, by_day: bool
     """
     rows = _prepared(records, dedupe).select(*RECORD_COLUMNS)
     if by_day:
-        rows = rows.withColumn("day", F.date_format("timestamp", "yyyy-MM-dd"))
+        rows = cluster_by_day(rows.withColumn("day", day_text(F.col("timestamp"))))
     writer = rows.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
     if by_day:
         writer = writer.partitionBy("day")
