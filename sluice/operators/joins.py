@@ -58,5 +58,11 @@ def equi_join_values(a: DataFrame, col_a: str, b: DataFrame, col_b: str, out: st
 
 
 def intersect_values(a: DataFrame, col_a: str, b: DataFrame, col_b: str, out: str = "v") -> DataFrame:
-    """Distinct values present in both columns."""
-    return a.select(F.col(col_a).alias(out)).intersect(b.select(F.col(col_b).alias(out)))
+    """Distinct values present in both columns.
+
+    NULL is not a value here, as in the equi-join: the result is exactly the
+    distinct values of ``equi_join_values``.
+    """
+    left = a.select(F.col(col_a).alias(out)).where(F.col(out).isNotNull())
+    right = b.select(F.col(col_b).alias(out)).where(F.col(out).isNotNull())
+    return left.intersect(right)
