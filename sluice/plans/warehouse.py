@@ -56,6 +56,29 @@ class Warehouse:
         self.spark.createDataFrame([], schema).write.format("parquet").saveAsTable(self.fq(name))
         return True
 
+    def create_partitioned_if_missing(self, name: str, schema: StructType, partition_col: str) -> bool:
+        """Create an empty table partitioned by ``partition_col``; return whether it was created.
+
+        The table stores dynamic partition overwrite as its own option, so an
+        overwrite replaces only the partitions it writes.
+        """
+        if self.exists(name):
+            return False
+        empty = self.spark.createDataFrame([], schema)
+        (empty.write.format("parquet").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_col).saveAsTable(self.fq(name)))
+        return True
+
+    def overwrite_partitions(self, name: str, rows: DataFrame) -> None:
+        """Replace exactly the partitions that ``rows`` holds; other partitions stay.
+
+        Needs a table made by ``create_partitioned_if_missing``. ``rows`` must
+        not read the table itself (materialize it first).
+        """
+        cols = self.read(name).columns
+        rows.select(*cols).write.mode("overwrite").insertInto(self.fq(name))
+        self.spark.sql(f"REFRESH TABLE {self.fq(name)}")
+
     def insert(self, df: DataFrame, name: str) -> None:
         """Append rows by column position into an existing table."""
         df.write.insertInto(self.fq(name))

@@ -91,3 +91,22 @@ def test_archive_keeps_each_record_once_across_restarts(spark):
     out = spark.read.schema(schema + ", day string").parquet(f"{base}/out")
     assert sorted(r.offset for r in out.collect()) == list(range(6))
     assert out.where(F.col("day") == "2026-01-02").count() == 2
+
+
+def test_upsert_stream_touches_only_batch_buckets_and_replays_cleanly(spark):
+    from sluice.plans.warehouse import Warehouse
+    from sluice.streaming import upserts
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    schema = "k bigint, seq bigint, v string"
+    batches = [[(1, 1, "a"), (2, 2, "b"), (1, 3, None)], [(2, 1, "old"), (3, 4, "c")], [(1, 3, None)]]
+    os.makedirs(f"{base}/in")
+    wh = Warehouse(spark)
+    for i, chunk in enumerate(batches):
+        spark.createDataFrame(chunk, schema).coalesce(1).write.parquet(f"{base}/stage{i}")
+        part = [f for f in os.listdir(f"{base}/stage{i}") if f.endswith(".parquet")][0]
+        os.rename(f"{base}/stage{i}/{part}", f"{base}/in/{i}.parquet")
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{base}/in")
+        upserts.upsert_stream(stream, wh, "latest", "k", "seq", f"{base}/ck", buckets=4)
+    got = sorted((r.k, r.seq, r.v) for r in wh.read("latest").collect())
+    assert got == [(1, 3, None), (2, 2, "b"), (3, 4, "c")]
