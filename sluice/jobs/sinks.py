@@ -105,7 +105,7 @@ SELECT change_id, incr_pk, login_name, grade, points, is_vip, balance, data_stat
 """
 
 
-def _target_copy(spark: SparkSession, root: str, label: str) -> Warehouse:
+def _target_copy(spark: SparkSession, root: str) -> Warehouse:
     wh = Warehouse(spark)
     wh.write(read_table(spark, root, "accounts"), "accounts", "overwrite")
     return wh
@@ -123,7 +123,7 @@ def upsert(spark: SparkSession, root: str) -> DataFrame:
     new keys are inserted with those columns. Rerunning the merge on its
     own output gives the same target.
     """
-    wh = _target_copy(spark, root, "upsert")
+    wh = _target_copy(spark, root)
     changes = _last_changes(spark, root)
     return wh.replace("accounts", lambda t: merge.upsert(t, changes, KEY, UPDATE_COLUMNS))
 
@@ -134,7 +134,7 @@ def insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
     Rejected candidates (their key already exists) are written to the
     ``rejected_changes`` table of the same warehouse.
     """
-    wh = _target_copy(spark, root, "insert_if_absent")
+    wh = _target_copy(spark, root)
     updates = read_table(spark, root, "account_updates")
     candidates = merge.first_per_key(updates, KEY, ["change_id"], ["change_id"] + UPDATE_COLUMNS)
     target = wh.read("accounts")
@@ -145,7 +145,7 @@ def insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
 
 def update_by_key(spark: SparkSession, root: str) -> DataFrame:
     """Replace the payload of accounts that have changes; list keys that matched nothing."""
-    wh = _target_copy(spark, root, "update_by_key")
+    wh = _target_copy(spark, root)
     changes = _last_changes(spark, root)
     result, misses = merge.update_by_key(wh.read("accounts"), changes, KEY, UPDATE_COLUMNS)
     wh.write(misses, "unmatched_keys", "overwrite")
@@ -154,7 +154,7 @@ def update_by_key(spark: SparkSession, root: str) -> DataFrame:
 
 def delete_by_key(spark: SparkSession, root: str) -> DataFrame:
     """Remove accounts listed for removal; list removal keys that matched nothing."""
-    wh = _target_copy(spark, root, "delete_by_key")
+    wh = _target_copy(spark, root)
     removals = read_table(spark, root, "account_removals")
     result, misses = merge.delete_by_key(wh.read("accounts"), removals, KEY)
     wh.write(misses, "unmatched_removals", "overwrite")
@@ -163,7 +163,7 @@ def delete_by_key(spark: SparkSession, root: str) -> DataFrame:
 
 def delete_where(spark: SparkSession, root: str, condition: str = "balance > 500") -> DataFrame:
     """Delete accounts where the condition is true; unknown (NULL) rows stay."""
-    wh = _target_copy(spark, root, "delete_where")
+    wh = _target_copy(spark, root)
     return wh.replace("accounts", lambda t: merge.delete_where(t, condition))
 
 

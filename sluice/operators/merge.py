@@ -30,7 +30,7 @@ def first_per_key(rows: DataFrame, key: str, order: list[str], cols: list[str] |
     return picked.select(key, *[F.col(f"__r.{c}").alias(c) for c in cols])
 
 
-def _typed(df: DataFrame, target: DataFrame, cols: list[str]) -> list[Column]:
+def _typed(target: DataFrame, cols: list[str]) -> list[Column]:
     types = dict(target.dtypes)
     return [F.col(c).cast(types[c]).alias(c) for c in cols]
 
@@ -42,7 +42,7 @@ def upsert(target: DataFrame, changes: DataFrame, key: str, update_cols: list[st
     overwrites; a match marker, not ``coalesce``, decides which side wins.
     Target columns missing from ``changes`` are NULL for new keys.
     """
-    src = changes.select(key, *_typed(changes, target, update_cols), F.lit(True).alias("__hit")).alias("s")
+    src = changes.select(key, *_typed(target, update_cols), F.lit(True).alias("__hit")).alias("s")
     joined = target.alias("t").join(src, on=key, how="full")
     out = []
     for c in target.columns:
@@ -57,7 +57,7 @@ def upsert(target: DataFrame, changes: DataFrame, key: str, update_cols: list[st
 
 def replace_rows(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Whole-row upsert: rows of ``changes`` replace target rows with the same key."""
-    incoming = changes.select(*_typed(changes, target, target.columns))
+    incoming = changes.select(*_typed(target, target.columns))
     return target.join(incoming.select(key), key, "left_anti").unionByName(incoming)
 
 
@@ -80,7 +80,7 @@ def update_by_key(target: DataFrame, changes: DataFrame, key: str, payload: list
 
     Never inserts. ``changes`` holds one row per key; NULLs overwrite.
     """
-    src = changes.select(key, *_typed(changes, target, payload), F.lit(True).alias("__hit")).alias("s")
+    src = changes.select(key, *_typed(target, payload), F.lit(True).alias("__hit")).alias("s")
     joined = target.alias("t").join(src, on=key, how="left")
     out = [
         F.col(key) if c == key

@@ -81,7 +81,7 @@ def incremental_extract(
     is the largest key when the run starts; ``hi < lo`` reads nothing.
     """
     stored = control_row(wh.read(MARKS), src.db, src.table)
-    lo = None if stored.max_or_none is None else stored.max_or_none + 1
+    lo = None if stored.hi is None else stored.hi + 1
     _, hi = key_range(src.df, src.key)
     window = Bounds(lo, hi)
     if hi is None:

@@ -28,10 +28,6 @@ class Bounds:
     hi: int | None
     found: bool = True
 
-    @property
-    def max_or_none(self) -> int | None:
-        return self.hi
-
     def condition(self, key):
         cond = F.lit(True)
         if self.lo is not None:

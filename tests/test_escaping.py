@@ -75,7 +75,7 @@ def test_golden_cases(spark):
     assert got[2].u == "C:q" and got[3].u is None and got[8].u is None
 
 
-def test_tables_match_reference(spark):
+def test_tables_match_specified_rules(spark):
     root = f"{os.environ['TEST_DATA_DIR'].rstrip('/')}/odd"
     esc = {(r.file_name, r.line_no): r.escaped for r in text.escape_text(spark, root).collect()}
     une = {(r.file_name, r.line_no): (r.unescaped, r.ok) for r in text.unescape_text(spark, root).collect()}

@@ -11,7 +11,7 @@ from tests.oracle import assert_same
 
 
 def java_hash(s: str) -> int:
-    """Reference String.hashCode over UTF-16 code units."""
+    """String.hashCode computed in Python over UTF-16 code units."""
     data = s.encode("utf-16-be")
     h = 0
     for i in range(0, len(data), 2):
