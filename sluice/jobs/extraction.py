@@ -110,8 +110,10 @@ def full_extract(spark: SparkSession, root: str) -> DataFrame:
     return extract.full_extract(wh, _source(spark, root, "accounts"), "accounts_target")
 
 
-def _empty_like(wh: Warehouse, name: str, df: DataFrame) -> None:
-    wh.create_if_missing(name, df.schema)
+def _empty_like(wh: Warehouse, name: str, df: DataFrame, key: str) -> None:
+    """An empty target partitioned by key range, unless it exists already."""
+    if not wh.exists(name):
+        wh.write_ranged(df.limit(0), name, key)
 
 
 def incremental_extract(spark: SparkSession, root: str, fail_before_commit: bool = False,
@@ -121,8 +123,8 @@ def incremental_extract(spark: SparkSession, root: str, fail_before_commit: bool
     wh = warehouse or _warehouse(spark, root, [extract.MARKS])
     accounts = _source(spark, root, "accounts")
     orders = _source(spark, root, "member_orders")
-    _empty_like(wh, "accounts_target", accounts.df)
-    _empty_like(wh, "orders_target", orders.df)
+    _empty_like(wh, "accounts_target", accounts.df, accounts.key)
+    _empty_like(wh, "orders_target", orders.df, orders.key)
     return extract.incremental_extract(
         wh, accounts, orders, "account_id", "accounts_target", "orders_target", fail_before_commit
     )

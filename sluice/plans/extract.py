@@ -65,6 +65,14 @@ def full_extract(wh: Warehouse, src: Source, target: str) -> DataFrame:
     return wh.read(target)
 
 
+def _upsert_into(wh: Warehouse, name: str, rows: DataFrame, key: str) -> None:
+    """Whole-row upsert by key; range-partitioned targets rewrite only touched ranges."""
+    if wh.range_width(name) is not None:
+        wh.merge_ranged(name, rows, key, lambda cur, new: merge.replace_rows(cur, new, key))
+    else:
+        wh.replace(name, lambda t: merge.replace_rows(t, rows, key))
+
+
 def incremental_extract(
     wh: Warehouse,
     src: Source,
@@ -89,8 +97,8 @@ def incremental_extract(
     else:
         new_rows = src.df.where(window.condition(F.col(src.key)))
     related_rows = joins.semi_join(related.df, related_fk, new_rows, src.key)
-    wh.replace(target, lambda t: merge.replace_rows(t, new_rows, src.key))
-    wh.replace(related_target, lambda t: merge.replace_rows(t, related_rows, related.key))
+    _upsert_into(wh, target, new_rows, src.key)
+    _upsert_into(wh, related_target, related_rows, related.key)
     if fail_before_commit:
         raise CommitSkipped("stopped after the writes, before the watermark commit")
     if hi is not None and (lo is None or hi >= lo):
@@ -99,7 +107,7 @@ def incremental_extract(
             keep_lo, _ = key_range(wh.read(target), src.key)
         new = _marks_row(wh.spark, src.db, src.table, keep_lo, hi)
         wh.replace(MARKS, lambda marks: upsert_marks(marks, new))
-    return wh.read(target).where(window.condition(F.col(src.key)))
+    return wh.read_plain(target).where(window.condition(F.col(src.key)))
 
 
 def cursor_log_extract(wh: Warehouse, src: Source, target: str, now: dt.datetime | None = None) -> DataFrame:

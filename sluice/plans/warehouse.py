@@ -20,6 +20,20 @@ from sluice.plans.workspace import new_run_dir, run_token
 
 WRITE_MODES = ("append", "overwrite")
 
+# Partition column of key-range partitioned tables, and the table property with its width.
+RANGE_COL = "key_range"
+WIDTH_PROPERTY = "sluice.key_range_width"
+# Keys per range partition of such tables.
+DEFAULT_RANGE_WIDTH = 1_000_000
+# Above this many touched ranges, pick them with a join instead of a literal list.
+RANGE_LIST_CAP = 10_000
+
+
+def key_range_of(key: str, width: int):
+    from pyspark.sql import functions as F
+
+    return F.floor(F.col(key) / F.lit(width)).cast("bigint")
+
 
 class Warehouse:
     def __init__(self, spark: SparkSession, location: str | None = None, name: str | None = None):
@@ -79,6 +93,53 @@ class Warehouse:
         rows.select(*cols).write.mode("overwrite").insertInto(self.fq(name))
         self.spark.sql(f"REFRESH TABLE {self.fq(name)}")
 
+    def write_ranged(self, df: DataFrame, name: str, key: str, width: int = DEFAULT_RANGE_WIDTH) -> None:
+        """Create or replace ``name`` partitioned by ranges of ``width`` keys."""
+        ranged = df.withColumn(RANGE_COL, key_range_of(key, width))
+        if self.exists(name):
+            self.spark.sql(f"DROP TABLE {self.fq(name)}")
+        (ranged.write.format("parquet").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(RANGE_COL).saveAsTable(self.fq(name)))
+        self.spark.sql(f"ALTER TABLE {self.fq(name)} SET TBLPROPERTIES ('{WIDTH_PROPERTY}' = '{width}')")
+
+    def range_width(self, name: str) -> int | None:
+        """Keys per range partition of ``name``, or None if it is not range partitioned."""
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.fq(name)}").where(f"key = '{WIDTH_PROPERTY}'").collect()
+        return int(rows[0]["value"]) if rows else None
+
+    def read_plain(self, name: str) -> DataFrame:
+        """The table without its range partition column."""
+        df = self.read(name)
+        return df.drop(RANGE_COL) if RANGE_COL in df.columns else df
+
+    def merge_ranged(self, name: str, changes: DataFrame, key: str,
+                     merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Merge ``changes`` into the key ranges they touch; other ranges are not read or written.
+
+        ``merge(current_rows, changes)`` returns the new rows of the touched
+        ranges. They are staged under the warehouse folder and then replace
+        exactly those partitions, so the cost follows the change set.
+        """
+        width = self.range_width(name)
+        staged_changes = f"{self.location}/_staging/{name}_{uuid.uuid4().hex[:12]}"
+        from sluice.plans.workspace import materialize
+        from pyspark.sql import functions as F
+
+        changes = materialize(changes.withColumn(RANGE_COL, key_range_of(key, width)), f"{staged_changes}/changes")
+        touched = changes.select(RANGE_COL).distinct()
+        few = touched.limit(RANGE_LIST_CAP + 1).collect()
+        if not few:
+            return
+        current = self.read(name)
+        if len(few) <= RANGE_LIST_CAP:
+            current = current.where(F.col(RANGE_COL).isin([r[0] for r in few]))
+        else:
+            current = current.join(touched, RANGE_COL, "left_semi")
+        merged = merge(current.drop(RANGE_COL), changes.drop(RANGE_COL)).withColumn(
+            RANGE_COL, key_range_of(key, width)
+        )
+        self.overwrite_partitions(name, materialize(merged, f"{staged_changes}/merged"))
+
     def insert(self, df: DataFrame, name: str) -> None:
         """Append rows by column position into an existing table."""
         df.write.insertInto(self.fq(name))

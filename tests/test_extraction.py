@@ -29,8 +29,9 @@ def _keys(df):
 def _incremental(spark, wh, accounts, orders, fail=False):
     src = extract.Source("db", "t", accounts, "incr_pk")
     rel = extract.Source("db", "o", orders, "incr_pk")
-    wh.create_if_missing("t_target", accounts.schema)
-    wh.create_if_missing("o_target", orders.schema)
+    if not wh.exists("t_target"):
+        wh.write_ranged(accounts.limit(0), "t_target", "incr_pk", width=4)
+        wh.create_if_missing("o_target", orders.schema)
     return extract.incremental_extract(wh, src, rel, "account_id", "t_target", "o_target", fail)
 
 
@@ -66,6 +67,7 @@ def test_failure_before_commit_then_rerun_equals_clean_run(spark):
         a = sorted(map(tuple, clean.read(name).collect()), key=str)
         b = sorted(map(tuple, failed.read(name).collect()), key=str)
         assert a == b
+    assert _keys(failed.read_plain("t_target")) == [7, 8, 9]
     assert _keys(failed.read("o_target")) == [100, 102]
 
 
@@ -75,6 +77,9 @@ def test_rows_after_the_bound_go_to_the_next_run(spark):
     _incremental(spark, wh, _table(spark, range(10)), orders)
     later = _incremental(spark, wh, _table(spark, range(11)), orders)
     assert _keys(later) == [10]
+    assert _keys(wh.read_plain("t_target")) == [7, 8, 9, 10]
+    parts = sorted(r.key_range for r in wh.read("t_target").select("key_range").distinct().collect())
+    assert parts == [1, 2]
 
 
 def test_cursor_log_uses_newest_entry_not_largest(spark):
