@@ -106,8 +106,13 @@ SELECT change_id, incr_pk, login_name, grade, points, is_vip, balance, data_stat
 
 
 def _target_copy(spark: SparkSession, root: str) -> Warehouse:
+    """A warehouse with a copy of accounts, partitioned by key range.
+
+    Keyed merges then read and rewrite only the key ranges their change
+    rows fall in.
+    """
     wh = Warehouse(spark)
-    wh.write(read_table(spark, root, "accounts"), "accounts", "overwrite")
+    wh.write_ranged(read_table(spark, root, "accounts"), "accounts", KEY)
     return wh
 
 
@@ -125,7 +130,8 @@ def upsert(spark: SparkSession, root: str) -> DataFrame:
     """
     wh = _target_copy(spark, root)
     changes = _last_changes(spark, root)
-    return wh.replace("accounts", lambda t: merge.upsert(t, changes, KEY, UPDATE_COLUMNS))
+    wh.merge_ranged("accounts", changes, KEY, lambda cur, ch: merge.upsert(cur, ch, KEY, UPDATE_COLUMNS))
+    return wh.read_plain("accounts")
 
 
 def insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
@@ -137,33 +143,37 @@ def insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
     wh = _target_copy(spark, root)
     updates = read_table(spark, root, "account_updates")
     candidates = merge.first_per_key(updates, KEY, ["change_id"], ["change_id"] + UPDATE_COLUMNS)
-    target = wh.read("accounts")
-    result, rejected = merge.insert_if_absent(target, candidates.drop("change_id"), KEY)
+    fresh = candidates.drop("change_id")
+    _, rejected = merge.insert_if_absent(wh.read_plain("accounts"), fresh, KEY)
     wh.write(rejected, "rejected_changes", "overwrite")
-    return wh.replace("accounts", result)
+    wh.merge_ranged("accounts", fresh, KEY, lambda cur, ch: merge.insert_if_absent(cur, ch, KEY)[0])
+    return wh.read_plain("accounts")
 
 
 def update_by_key(spark: SparkSession, root: str) -> DataFrame:
     """Replace the payload of accounts that have changes; list keys that matched nothing."""
     wh = _target_copy(spark, root)
     changes = _last_changes(spark, root)
-    result, misses = merge.update_by_key(wh.read("accounts"), changes, KEY, UPDATE_COLUMNS)
+    _, misses = merge.update_by_key(wh.read_plain("accounts"), changes, KEY, UPDATE_COLUMNS)
     wh.write(misses, "unmatched_keys", "overwrite")
-    return wh.replace("accounts", result)
+    wh.merge_ranged("accounts", changes, KEY, lambda cur, ch: merge.update_by_key(cur, ch, KEY, UPDATE_COLUMNS)[0])
+    return wh.read_plain("accounts")
 
 
 def delete_by_key(spark: SparkSession, root: str) -> DataFrame:
     """Remove accounts listed for removal; list removal keys that matched nothing."""
     wh = _target_copy(spark, root)
-    removals = read_table(spark, root, "account_removals")
-    result, misses = merge.delete_by_key(wh.read("accounts"), removals, KEY)
+    removals = read_table(spark, root, "account_removals").select(KEY)
+    _, misses = merge.delete_by_key(wh.read_plain("accounts"), removals, KEY)
     wh.write(misses, "unmatched_removals", "overwrite")
-    return wh.replace("accounts", result)
+    wh.merge_ranged("accounts", removals, KEY, lambda cur, ch: merge.delete_by_key(cur, ch, KEY)[0])
+    return wh.read_plain("accounts")
 
 
 def delete_where(spark: SparkSession, root: str, condition: str = "balance > 500") -> DataFrame:
     """Delete accounts where the condition is true; unknown (NULL) rows stay."""
-    wh = _target_copy(spark, root)
+    wh = Warehouse(spark)
+    wh.write(read_table(spark, root, "accounts"), "accounts", "overwrite")
     return wh.replace("accounts", lambda t: merge.delete_where(t, condition))
 
 

@@ -142,3 +142,17 @@ def test_rank_from_end(spark):
     assert [r.i for r in ranked.orderBy("r").collect()] == [6, 5, 4, 3, 2, 1]
     assert [r.i for r in ranked.where("r = 3").collect()] == [4]
     assert ranked.where("r = 7").count() == 0
+
+
+def test_ranged_upsert_is_idempotent_and_touches_only_changed_ranges(spark):
+    wh = Warehouse(spark)
+    target = spark.createDataFrame([(k, f"v{k}", "x") for k in range(20)], "k bigint, u string, o string")
+    wh.write_ranged(target, "t", "k", width=5)
+    changes = spark.createDataFrame([(3, None), (21, "new")], "k bigint, u string")
+    before = {r.key_range: r.n for r in wh.read("t").groupBy("key_range").count().withColumnRenamed("count", "n").collect()}
+    for _ in range(2):
+        wh.merge_ranged("t", changes, "k", lambda cur, ch: merge.upsert(cur, ch, "k", ["u"]))
+    got = {r.k: (r.u, r.o) for r in wh.read_plain("t").collect()}
+    assert len(got) == 21 and got[3] == (None, "x") and got[21] == ("new", None) and got[4] == ("v4", "x")
+    after = {r.key_range: r.n for r in wh.read("t").groupBy("key_range").count().withColumnRenamed("count", "n").collect()}
+    assert after == {**before, 4: 1}
