@@ -24,9 +24,10 @@ def semi_join(rows: DataFrame, row_key: Column | str, keys: DataFrame, key: Colu
     """
     row_key = F.col(row_key) if isinstance(row_key, str) else row_key
     key = F.col(key) if isinstance(key, str) else key
-    probe = keys.select(key.alias("__semi_key")).where(F.col("__semi_key").isNotNull())
+    # distinct first: partial aggregation sends a hot key across the shuffle once per task
+    probe = keys.select(key.alias("__semi_key")).where(F.col("__semi_key").isNotNull()).distinct()
     if key_list_cap is not None:
-        few = probe.distinct().limit(key_list_cap + 1).collect()
+        few = probe.limit(key_list_cap + 1).collect()
         if len(few) <= key_list_cap:
             return rows.where(row_key.isin([r[0] for r in few])) if few else rows.limit(0)
     return rows.join(probe, row_key == F.col("__semi_key"), "left_semi")

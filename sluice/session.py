@@ -16,7 +16,11 @@ def local_session(
     checkpoint_dir: str | None = None,
     app_name: str = "sluice",
 ) -> SparkSession:
-    """Build (or reuse) a local session configured like a production one."""
+    """Build (or reuse) a local session configured like a production one.
+
+    ``checkpoint_dir`` is only a fallback: when the session's configuration
+    already names ``spark.checkpoint.dir``, that folder is used.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
@@ -29,8 +33,9 @@ def local_session(
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.driver.memory", "8g")
     )
-    if checkpoint_dir:
-        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not configured and checkpoint_dir:
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
