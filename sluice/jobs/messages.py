@@ -41,6 +41,17 @@ SELECT r.* FROM r LEFT JOIN s ON s.topic = r.topic AND s."partition" = r."partit
 WHERE s.nxt IS NULL OR r."offset" >= s.nxt
 """
 
+# Replay start, last offset and records to read per partition.
+REPLAY_BACKLOG_SQL = """
+WITH r AS (SELECT DISTINCT * FROM topic_records),
+s AS (SELECT topic, "partition", max("offset") + 1 AS nxt FROM r
+      WHERE "timestamp" < TIMESTAMP '2026-04-01 00:00:00' GROUP BY topic, "partition")
+SELECT r.topic, r."partition", coalesce(max(s.nxt), min(r."offset")) AS start_offset, max(r."offset") AS last_offset,
+       count(*) FILTER (WHERE s.nxt IS NULL OR r."offset" >= s.nxt) AS n_backlog
+FROM r LEFT JOIN s ON s.topic = r.topic AND s."partition" = r."partition"
+GROUP BY r.topic, r."partition"
+"""
+
 DAY_COUNTS_SQL = """
 SELECT strftime("timestamp", '%Y-%m-%d') AS day, count(*) AS n_rows FROM topic_records GROUP BY 1
 """
@@ -76,6 +87,12 @@ def replay_from_offsets(spark: SparkSession, root: str) -> DataFrame:
     return messages.replay_from(records, starts)
 
 
+def replay_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """How much a replay from the stored offsets would read, per topic partition."""
+    records = _records(spark, root)
+    return messages.replay_backlog(records, messages.stored_offsets(records, ntz(REPLAY_BEFORE)))
+
+
 def route_partitions(spark: SparkSession, root: str) -> DataFrame:
     """Target partition of every member-signin record from its key's string hash."""
     records = _records(spark, root).where(F.col("topic") == ROUTE_TOPIC)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sluice.operators import text as ops
+from sluice.plans.warehouse import Warehouse
 from sluice.sources.tables import read_table
 
 # Files modified before this instant form the first source of the two-source count.
@@ -72,9 +73,16 @@ def escape_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unescape_text(spark: SparkSession, root: str) -> DataFrame:
-    """Every line decoded as escaped text; malformed values flagged, not raised."""
+    """Every line decoded as escaped text; malformed values flagged, not raised.
+
+    Lines with a malformed escape are also written, as they were, to the
+    ``malformed_lines`` quarantine table of a fresh warehouse.
+    """
     lines = read_table(spark, root, "text_lines")
-    return ops.unescape_lines(lines, "value", keep=["file_name", "line_no"])
+    decoded = ops.unescape_lines(lines, "value", keep=["file_name", "line_no", "value"])
+    wh = Warehouse(spark)
+    wh.write(decoded.where(~F.col("ok")).select("file_name", "line_no", "value"), "malformed_lines", "overwrite")
+    return decoded.drop("value")
 
 
 def text_export_round_trip(spark: SparkSession, root: str) -> DataFrame:

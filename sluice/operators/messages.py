@@ -93,3 +93,23 @@ def kafka_sink_options(servers: str, topic: str, acks: str = "all", security: di
     for k, v in (security or {}).items():
         opts[k if k.startswith("kafka.") else f"kafka.{k}"] = v
     return opts
+
+
+def replay_backlog(records: DataFrame, starts: DataFrame) -> DataFrame:
+    """Per topic partition: where a replay starts, the last offset, and records to read."""
+    offsets = records.groupBy("topic", "partition").agg(
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")
+    )
+    backlog = replay_from(records, starts).groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("n_backlog")
+    )
+    return (
+        offsets.join(F.broadcast(starts), ["topic", "partition"], "left")
+        .join(backlog, ["topic", "partition"], "left")
+        .select(
+            "topic", "partition",
+            F.coalesce("next_offset", "first_offset").alias("start_offset"),
+            "last_offset",
+            F.coalesce("n_backlog", F.lit(0)).alias("n_backlog"),
+        )
+    )

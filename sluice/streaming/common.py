@@ -41,3 +41,9 @@ def committed_versions(spark: SparkSession, folder: str, prefix: str = "v=") ->
         if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             out.append(int(name[len(prefix):]))
     return sorted(out)
+
+
+def console_preview(df, rows: int = 20, mode: str = "update", trigger: dict | None = None):
+    """Print each micro-batch's first ``rows`` rows, for watching a stream by hand."""
+    writer = df.writeStream.format("console").option("numRows", rows).option("truncate", "false")
+    return writer.outputMode(mode).trigger(**(trigger or {"processingTime": "2 seconds"})).start()

@@ -40,7 +40,8 @@ def test_route_null_and_negative(spark):
     (jobs.replay_from_offsets, jobs.REPLAY_SQL),
     (jobs.external_table, jobs.DAY_COUNTS_SQL),
     (jobs.publish_records, jobs.PUBLISHED_COPY_SQL),
-], ids=["dedupe", "offsets", "replay", "external", "publish"])
+    (jobs.replay_backlog, jobs.REPLAY_BACKLOG_SQL),
+], ids=["dedupe", "offsets", "replay", "external", "publish", "backlog"])
 def test_message_jobs(spark, job, sql, folder):
     root = f"{os.environ['TEST_DATA_DIR'].rstrip('/')}/{folder}"
     assert_same(job(spark, root), root, sql)
