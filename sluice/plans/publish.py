@@ -16,6 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from sluice.operators.messages import RECORD_COLUMNS, kafka_sink_options
 from sluice.operators.ordering import rank_within_groups
+from sluice.streaming.common import path_exists
+
+RECORD_SCHEMA = ("topic string, partition int, offset bigint, timestamp timestamp_ntz, "
+                 "timestamp_type int, key string, value string")
 
 
 @dataclass
@@ -38,12 +42,10 @@ class TopicFolder:
     partitions: int = 3
 
     def read(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self.path)
-        except Exception:
-            schema = ("topic string, partition int, offset bigint, timestamp timestamp_ntz, "
-                      "timestamp_type int, key string, value string")
-            return self.spark.createDataFrame([], schema)
+        """The topic's records so far (none before the first publish)."""
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], RECORD_SCHEMA)
+        return self.spark.read.schema(RECORD_SCHEMA).parquet(self.path)
 
     def publish(self, records: DataFrame, route: Column, order: list[str], when: dt.datetime) -> DataFrame:
         """Append records routed by ``route``; offsets continue each partition.

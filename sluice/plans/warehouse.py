@@ -59,10 +59,15 @@ class Warehouse:
         if mode not in WRITE_MODES:
             raise ValueError(f"unknown write mode {mode!r}; use one of {WRITE_MODES}")
         if mode == "overwrite" and self.exists(name):
+            if self.partition_columns(name):
+                raise ValueError(f"{name} is partitioned; use write_ranged or overwrite_partitions")
             self.replace(name, df)
             return
         df.write.format("parquet").mode(mode).saveAsTable(self.fq(name))
 
+    def partition_columns(self, name: str) -> list[str]:
+        return [c.name for c in self.spark.catalog.listColumns(f"{self.db}.{name}") if c.isPartition]
+
     def create_if_missing(self, name: str, schema: StructType) -> bool:
         """Create an empty table with ``schema``; return whether it was created."""
         if self.exists(name):
@@ -153,6 +158,8 @@ class Warehouse:
         The content is written to a new version folder first; only then is
         the table repointed, so readers never see a half-written table.
         """
+        if self.partition_columns(name):
+            raise ValueError(f"{name} is partitioned; use merge_ranged or overwrite_partitions")
         new_df = content(self.read(name)) if callable(content) else content
         target = f"{self.location}/{name}__v_{uuid.uuid4().hex[:12]}"
         new_df.write.format("parquet").save(target)
