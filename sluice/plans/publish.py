@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from sluice.operators.messages import RECORD_COLUMNS, kafka_sink_options
 from sluice.operators.ordering import rank_within_groups
-from sluice.streaming.common import path_exists
+from sluice.plans.workspace import path_exists
 
 RECORD_SCHEMA = ("topic string, partition int, offset bigint, timestamp timestamp_ntz, "
                  "timestamp_type int, key string, value string")

@@ -22,12 +22,6 @@ def drain(query: StreamingQuery, trigger: dict | None) -> None:
         raise query.exception()
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def committed_versions(spark: SparkSession, folder: str, prefix: str = "v=") -> list[int]:
     """Numbers of the ``<prefix><n>`` sub-folders of ``folder`` that hold a finished write."""
     jvm = spark.sparkContext._jvm

@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from sluice.jobs import text as jobs
 from sluice.operators import text as ops
