@@ -1,3 +1,4 @@
+from hypothesis import given, settings, strategies as st
 
 from sluice.jobs import text as jobs
 from sluice.operators import text as ops
@@ -28,3 +29,33 @@ def test_tokenize_matches_sql(spark, sf_mid):
 
 def test_round_trip(spark, sf_mid):
     assert_same(jobs.text_export_round_trip(spark, sf_mid), sf_mid, jobs.ROUND_TRIP_SQL)
+
+
+_LINES = st.lists(st.text(alphabet=st.sampled_from(["a", "B", " ", "é", "\t", "中", "\\"]), max_size=12),
+                  min_size=1, max_size=15)
+
+
+@settings(max_examples=20, deadline=None)
+@given(_LINES)
+def test_tokens_join_back_to_the_trimmed_line(spark, lines):
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i int, value string")
+    toks = ops.tokenize(df, "value", keep=["i"]).collect()
+    by_line = {}
+    for r in sorted(toks, key=lambda r: (r.i, r.pos)):
+        by_line.setdefault(r.i, []).append(r.word)
+    for i, line in enumerate(lines):
+        if line and not line.rstrip(" "):
+            assert i not in by_line
+        else:
+            assert " ".join(by_line[i]) == line.rstrip(" ")
+
+
+@settings(max_examples=10, deadline=None)
+@given(_LINES, st.integers(0, 15))
+def test_two_source_count_does_not_depend_on_the_split(spark, lines, cut):
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i int, value string")
+    a, b = df.where(df.i < cut), df.where(df.i >= cut)
+    split = {r.word: r.n for r in ops.multi_source_word_count(a, b).collect()}
+    whole = {r.word: r.n for r in ops.word_count(df).collect()}
+    assert split == whole
+    assert sum(whole.values()) == df.select(ops.split_tokens_col("value").alias("t")).selectExpr("sum(size(t))").collect()[0][0]
