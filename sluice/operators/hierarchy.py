@@ -2,10 +2,10 @@
 
 Following parents one level per join would take as many jobs as the tree
 is deep. Pointer jumping doubles the distance covered in every round
-instead, so a line of several hundred levels resolves in about ten rounds
-(``log2`` of the depth). Each round is one self-join of the node table,
+instead, so a line of several hundred levels resolves in a handful of
+rounds. Each round plans two doubling self-joins of the node table,
 written as Parquet to a run folder under the shared folder and read back,
-which cuts the lineage while running each plan once. The number of rows
+which cuts the lineage. The number of rows
 still moving is observed while the round is written, so no extra job is
 needed to decide whether to stop.
 
@@ -40,6 +40,29 @@ def _save(df: DataFrame, folder: str) -> tuple[DataFrame, int, int]:
     return df.sparkSession.read.parquet(folder), int(got["active"]), int(got["rows"])
 
 
+# Doubling steps planned into one written round: 2 covers four times the distance per job.
+STEPS_PER_ROUND = 2
+
+
+def _jump(state: DataFrame, total: int) -> DataFrame:
+    """One doubling step: every moving node takes over its pointer target's walk."""
+    s, t = state.alias("s"), state.alias("t")
+    moving = F.col("s.ptr").isNotNull()
+    dist = F.when(moving, F.col("s.dist") + F.col("t.dist")).otherwise(F.col("s.dist"))
+    new_term = F.when(moving, F.col("t.term")).otherwise(F.col("s.term"))
+    # back at itself, or longer than any simple path: the walk loops
+    looped = new_term.isNull() & ((F.col("t.ptr") == F.col("s.n")) | (dist > F.lit(total)))
+    return s.join(t, F.col("s.ptr") == F.col("t.n"), "left").select(
+        F.col("s.n").alias("n"),
+        F.when(looped, F.lit(CYCLE)).otherwise(new_term).alias("term"),
+        F.when(moving & F.col("t.term").isNull() & ~looped, F.col("t.ptr")).alias("ptr"),
+        dist.alias("dist"),
+        # a looping walk keeps no key, so its key stops growing
+        F.when(looped, F.lit(None)).when(moving, F.concat(F.col("t.key"), F.col("s.key")))
+        .otherwise(F.col("s.key")).alias("key"),
+    )
+
+
 def _step_key(sibling_pos, node_id):
     """12 bytes whose unsigned byte order is the order of (sibling_pos, node_id)."""
     pos = F.lpad(F.hex(sibling_pos.cast("bigint") + F.lit(1 << 31)), 8, "0")
@@ -70,21 +93,9 @@ def walk(nodes: DataFrame, node: str = "node_id", parent: str = "parent_id",
     rnd = 0
     while active > 0:
         rnd += 1
-        s, t = state.alias("s"), state.alias("t")
-        moving = F.col("s.ptr").isNotNull()
-        dist = F.when(moving, F.col("s.dist") + F.col("t.dist")).otherwise(F.col("s.dist"))
-        new_term = F.when(moving, F.col("t.term")).otherwise(F.col("s.term"))
-        # back at itself, or longer than any simple path: the walk loops
-        looped = new_term.isNull() & ((F.col("t.ptr") == F.col("s.n")) | (dist > F.lit(total)))
-        nxt = s.join(t, F.col("s.ptr") == F.col("t.n"), "left").select(
-            F.col("s.n").alias("n"),
-            F.when(looped, F.lit(CYCLE)).otherwise(new_term).alias("term"),
-            F.when(moving & F.col("t.term").isNull() & ~looped, F.col("t.ptr")).alias("ptr"),
-            dist.alias("dist"),
-            # a looping walk keeps no key, so its key stops growing
-            F.when(looped, F.lit(None)).when(moving, F.concat(F.col("t.key"), F.col("s.key")))
-            .otherwise(F.col("s.key")).alias("key"),
-        )
+        nxt = state
+        for _ in range(STEPS_PER_ROUND):
+            nxt = _jump(nxt, total)
         state, active, _ = _save(nxt, f"{folder}/round={rnd}")
     reached = F.col("term") == ROOT
     return state.select(
