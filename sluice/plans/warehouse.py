@@ -41,6 +41,8 @@ class Warehouse:
         self.location = (location or new_run_dir(spark, "warehouse")).rstrip("/")
         self.db = name or f"sluice_{run_token()}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.db}` LOCATION '{self.location}'")
+        # partition columns and range widths of tables, looked up once per table
+        self._layout: dict[str, tuple[list[str], int | None]] = {}
 
     def fq(self, name: str) -> str:
         return f"`{self.db}`.`{name}`"
@@ -65,8 +67,16 @@ class Warehouse:
             return
         df.write.format("parquet").mode(mode).saveAsTable(self.fq(name))
 
+    def _table_layout(self, name: str) -> tuple[list[str], int | None]:
+        if name not in self._layout:
+            parts = [c.name for c in self.spark.catalog.listColumns(f"{self.db}.{name}") if c.isPartition]
+            props = self.spark.sql(f"SHOW TBLPROPERTIES {self.fq(name)}").where(f"key = '{WIDTH_PROPERTY}'")
+            rows = props.collect()
+            self._layout[name] = (parts, int(rows[0]["value"]) if rows else None)
+        return self._layout[name]
+
     def partition_columns(self, name: str) -> list[str]:
-        return [c.name for c in self.spark.catalog.listColumns(f"{self.db}.{name}") if c.isPartition]
+        return self._table_layout(name)[0]
 
     def create_if_missing(self, name: str, schema: StructType) -> bool:
         """Create an empty table with ``schema``; return whether it was created."""
@@ -86,6 +96,7 @@ class Warehouse:
         empty = self.spark.createDataFrame([], schema)
         (empty.write.format("parquet").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).saveAsTable(self.fq(name)))
+        self._layout[name] = ([partition_col], None)
         return True
 
     def overwrite_partitions(self, name: str, rows: DataFrame) -> None:
@@ -95,22 +106,24 @@ class Warehouse:
         not read the table itself (materialize it first).
         """
         cols = self.read(name).columns
-        rows.select(*cols).write.mode("overwrite").insertInto(self.fq(name))
+        parts = self.partition_columns(name)
+        # rebalance: one task per partition value unless it is large, so files stay few and sized
+        rows.select(*cols).hint("rebalance", *parts).write.mode("overwrite").insertInto(self.fq(name))
         self.spark.sql(f"REFRESH TABLE {self.fq(name)}")
 
     def write_ranged(self, df: DataFrame, name: str, key: str, width: int = DEFAULT_RANGE_WIDTH) -> None:
         """Create or replace ``name`` partitioned by ranges of ``width`` keys."""
-        ranged = df.withColumn(RANGE_COL, key_range_of(key, width))
+        ranged = df.withColumn(RANGE_COL, key_range_of(key, width)).hint("rebalance", RANGE_COL)
         if self.exists(name):
             self.spark.sql(f"DROP TABLE {self.fq(name)}")
         (ranged.write.format("parquet").option("partitionOverwriteMode", "dynamic")
          .partitionBy(RANGE_COL).saveAsTable(self.fq(name)))
         self.spark.sql(f"ALTER TABLE {self.fq(name)} SET TBLPROPERTIES ('{WIDTH_PROPERTY}' = '{width}')")
+        self._layout[name] = ([RANGE_COL], width)
 
     def range_width(self, name: str) -> int | None:
         """Keys per range partition of ``name``, or None if it is not range partitioned."""
-        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.fq(name)}").where(f"key = '{WIDTH_PROPERTY}'").collect()
-        return int(rows[0]["value"]) if rows else None
+        return self._table_layout(name)[1]
 
     def read_plain(self, name: str) -> DataFrame:
         """The table without its range partition column."""
@@ -174,4 +187,5 @@ class Warehouse:
         """
         existed = self.exists(name)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.fq(name)}")
+        self._layout.pop(name, None)
         return existed, self.exists(name)
