@@ -107,7 +107,9 @@ def incremental_extract(
             keep_lo, _ = key_range(wh.read(target), src.key)
         new = _marks_row(wh.spark, src.db, src.table, keep_lo, hi)
         wh.replace(MARKS, lambda marks: upsert_marks(marks, new))
-    return wh.read_plain(target).where(window.condition(F.col(src.key)))
+    if hi is None:
+        return wh.read_plain(target).limit(0)
+    return wh.read_key_window(target, src.key, lo, hi)
 
 
 def cursor_log_extract(wh: Warehouse, src: Source, target: str, now: dt.datetime | None = None) -> DataFrame:

@@ -130,6 +130,24 @@ class Warehouse:
         df = self.read(name)
         return df.drop(RANGE_COL) if RANGE_COL in df.columns else df
 
+    def read_key_window(self, name: str, key: str, lo: int | None, hi: int | None) -> DataFrame:
+        """Rows with ``lo <= key <= hi`` (None leaves a side open), pruning range partitions."""
+        from pyspark.sql import functions as F
+
+        df = self.read(name)
+        width = self.range_width(name)
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col(key) >= F.lit(lo))
+            if width:
+                cond = cond & (F.col(RANGE_COL) >= F.lit(lo // width))
+        if hi is not None:
+            cond = cond & (F.col(key) <= F.lit(hi))
+            if width:
+                cond = cond & (F.col(RANGE_COL) <= F.lit(hi // width))
+        out = df.where(cond)
+        return out.drop(RANGE_COL) if width else out
+
     def merge_ranged(self, name: str, changes: DataFrame, key: str,
                      merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Merge ``changes`` into the key ranges they touch; other ranges are not read or written.
