@@ -26,6 +26,7 @@ CASES = [
     (related.related_rows_prefixed, related.ORDERS_OF_ACTIVE_COURIERS_SQL),
     (related.common_values, related.UPDATE_REMOVAL_PAIRS_SQL),
     (related.intersect, related.UPDATE_REMOVAL_COMMON_SQL),
+    (related.courier_code_repair, related.COURIER_CODE_REPAIR_SQL),
 ]
 
 
