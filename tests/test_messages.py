@@ -67,3 +67,42 @@ def test_delivery_report_places_every_record(spark, sf_mid):
 def test_catalog_lists_databases(spark, sf_small):
     rows = {r.namespace: r.n_tables for r in jobs.catalog_query(spark, sf_small).collect()}
     assert "default" in rows and max(rows.values()) >= 6
+
+
+def test_kafka_options_and_decoding(spark):
+    import datetime as dt
+    import json
+
+    from sluice.operators import messages
+
+    opts = messages.kafka_source_options("b1:9092,b2:9092", ["a", "b"], "earliest",
+                                         security={"security.protocol": "SASL_PLAINTEXT"})
+    assert opts == {"kafka.bootstrap.servers": "b1:9092,b2:9092", "startingOffsets": "earliest",
+                    "subscribe": "a,b", "kafka.security.protocol": "SASL_PLAINTEXT"}
+    starts = messages.starting_offsets_json([("a", 0, 5), ("a", 1, 7)])
+    assert json.loads(starts) == {"a": {"0": 5, "1": 7}}
+    assign = messages.kafka_source_options("b1:9092", assign=json.dumps({"a": [0, 1]}), starting=starts)
+    assert "subscribe" not in assign and assign["startingOffsets"] == starts
+    assert messages.kafka_sink_options("b1:9092", "t")["kafka.acks"] == "all"
+    raw = spark.createDataFrame(
+        [(bytearray(b"k"), bytearray("vé".encode()), "t", 0, 4, dt.datetime(2026, 1, 1), 0),
+         (None, None, "t", 0, 5, dt.datetime(2026, 1, 1), 0)],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int",
+    )
+    rows = sorted(messages.decode(raw).collect(), key=lambda r: r.offset)
+    assert (rows[0].key, rows[0].value, rows[1].key, rows[1].value) == ("k", "vé", None, None)
+
+
+def test_offsets_next_offset_and_replay(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from sluice.operators import messages
+
+    schema = "topic string, partition int, offset bigint, timestamp timestamp_ntz"
+    recs = spark.createDataFrame([("t", 0, o, dt.datetime(2026, 1, 1 + o)) for o in range(5)], schema)
+    off = messages.partition_offsets(recs).collect()[0]
+    assert (off.last_offset, off.next_offset, off.n_records) == (4, 5, 5)
+    starts = messages.stored_offsets(recs, F.lit("2026-01-03 00:00:00").cast("timestamp_ntz"))
+    assert sorted(r.offset for r in messages.replay_from(recs, starts).collect()) == [2, 3, 4]
