@@ -83,10 +83,7 @@ def reverse_order(spark: SparkSession, root: str) -> DataFrame:
 def kth_from_end(spark: SparkSession, root: str, k: int = KTH) -> DataFrame:
     """Each file's k-th line counted from the end; files shorter than k give nothing."""
     lines = read_table(spark, root, "text_lines").select("file_name", "line_no", "value")
-    if k <= 0:
-        return lines.limit(0)
-    ranked = ordering.rank_within_groups(lines, ["file_name"], [F.col("line_no").desc()], "__r")
-    return ranked.where(F.col("__r") == k).select("file_name", "line_no", "value")
+    return ordering.kth_in_groups(lines, ["file_name"], [F.col("line_no").desc()], k)
 
 
 def level_order(spark: SparkSession, root: str) -> DataFrame:

@@ -156,3 +156,13 @@ def test_ranged_upsert_is_idempotent_and_touches_only_changed_ranges(spark):
     assert len(got) == 21 and got[3] == (None, "x") and got[21] == ("new", None) and got[4] == ("v4", "x")
     after = {r.key_range: r.n for r in wh.read("t").groupBy("key_range").count().withColumnRenamed("count", "n").collect()}
     assert after == {**before, 4: 1}
+
+
+def test_kth_in_groups(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([("f", i) for i in range(1, 7)] + [("g", 1)], "g string, i int")
+    got = ordering.kth_in_groups(df, ["g"], [F.col("i").desc()], 3).collect()
+    assert [(r.g, r.i) for r in got] == [("f", 4)]
+    assert ordering.kth_in_groups(df, ["g"], [F.col("i").desc()], 0).count() == 0
+    assert ordering.kth_in_groups(df, ["g"], [F.col("i").desc()], 7).count() == 0
