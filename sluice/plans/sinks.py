@@ -12,7 +12,14 @@ REPORT_SCHEMA = "position int, target_column string, source_column string, same
 
 
 class SchemaMismatch(ValueError):
-    """The frame's columns do not match the target's by count, order and name."""
+    """The frame's columns do not match the target's by count, order and name.
+
+    ``report`` holds the full position-by-position comparison.
+    """
+
+    def __init__(self, message: str, report: list[tuple] | None = None):
+        super().__init__(message)
+        self.report = report or []
 
 
 def verify_schema(spark: SparkSession, target: StructType, source: StructType, strict: bool = True) -> DataFrame:
@@ -25,7 +32,7 @@ def verify_schema(spark: SparkSession, target: StructType, source: StructType, s
     report = spark.createDataFrame(rows, REPORT_SCHEMA)
     if strict and not all(r[3] for r in rows):
         bad = [r for r in rows if not r[3]]
-        raise SchemaMismatch(f"schema differs at positions {[r[0] for r in bad]}: {bad[:5]}")
+        raise SchemaMismatch(f"schema differs at positions {[r[0] for r in bad]}: {bad[:5]}", rows)
     return report
 
 

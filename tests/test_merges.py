@@ -64,6 +64,9 @@ def test_schema_mismatches_fail(spark):
     for other in ["b string, a int", "a int", "A int, b string"]:
         with pytest.raises(sinks.SchemaMismatch):
             sinks.verify_schema(spark, base.schema, spark.createDataFrame([], other).schema, strict=True)
+    with pytest.raises(sinks.SchemaMismatch) as failure:
+        sinks.verify_schema(spark, base.schema, spark.createDataFrame([], "a int").schema, strict=True)
+    assert failure.value.report == [(1, "a", "a", True), (2, "b", None, False)]
     report = sinks.verify_schema(spark, base.schema, spark.createDataFrame([], "a int").schema, strict=False)
     assert rows(report, "position", "target_column", "source_column", "same") == [
         (1, "a", "a", True), (2, "b", None, False)

@@ -16,3 +16,14 @@ from tests.oracle import assert_same
 def test_stream_jobs(spark, job, sql, folder):
     root = f"{os.environ['TEST_DATA_DIR'].rstrip('/')}/{folder}"
     assert_same(job(spark, root), root, sql)
+
+
+def test_rerun_on_same_checkpoint_adds_nothing(spark):
+    import tempfile
+
+    root = f"{os.environ['TEST_DATA_DIR'].rstrip('/')}/odd"
+    for job in (streams.consume_and_commit, streams.archive_topic_records):
+        run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        first = job(spark, root, run_dir=run).count()
+        again = job(spark, root, run_dir=run)
+        assert again.count() == first == again.select("topic", "partition", "offset").distinct().count()
