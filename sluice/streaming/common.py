@@ -41,3 +41,14 @@ def console_preview(df, rows: int = 20, mode: str = "update", trigger: dict | No
     """Print each micro-batch's first ``rows`` rows, for watching a stream by hand."""
     writer = df.writeStream.format("console").option("numRows", rows).option("truncate", "false")
     return writer.outputMode(mode).trigger(**(trigger or {"processingTime": "2 seconds"})).start()
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_state_store(spark: SparkSession, store: str | None) -> None:
+    """Choose the state store for queries started next (``"rocksdb"`` keeps state off-heap)."""
+    if store == "rocksdb":
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    elif store is not None:
+        raise ValueError(f"unknown state store {store!r}")

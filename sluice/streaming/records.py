@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice.operators.messages import RECORD_COLUMNS, RECORD_ID
-from sluice.streaming.common import drain, with_trigger
+from sluice.streaming.common import drain, use_state_store, with_trigger
 
 
 # Files written per day folder and micro-batch, at most.
@@ -45,12 +45,14 @@ def _prepared(records: DataFrame, dedupe: bool) -> DataFrame:
 
 
 def archive_records(records: DataFrame, path: str, checkpoint: str, by_day: bool = False,
-                    dedupe: bool = True, trigger: dict | None = None, run: bool = True) -> StreamingQuery:
+                    dedupe: bool = True, trigger: dict | None = None, run: bool = True,
+                    state_store: str | None = None) -> StreamingQuery:
     """Append every record once to a Parquet folder, optionally partitioned by day.
 
     ``day`` is the calendar date of ``timestamp`` as ``yyyy-MM-dd`` text,
     taken as written (no time-zone shift); late records go to their own day.
     """
+    use_state_store(records.sparkSession, state_store)
     rows = _prepared(records, dedupe).select(*RECORD_COLUMNS)
     if by_day:
         rows = cluster_by_day(rows.withColumn("day", day_text(F.col("timestamp"))))
