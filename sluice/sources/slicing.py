@@ -61,10 +61,12 @@ class StepPlan:
         n = self.last_slice
         ids = spark.range(0, n + 1).withColumnRenamed("id", "slice_no")
         if n == 0:
-            return ids.select("slice_no", F.lit(self.lo).alias("lo"), F.lit(self.hi).alias("hi"))
-        start = F.lit(self.lo) + F.col("slice_no") * F.lit(self.step)
-        end = F.when(F.col("slice_no") == n, F.lit(self.hi)).otherwise(start + F.lit(self.step - 1))
-        return ids.select("slice_no", start.alias("lo"), end.alias("hi"))
+            return ids.select(
+                "slice_no", F.lit(self.lo).cast("bigint").alias("lo"), F.lit(self.hi).cast("bigint").alias("hi")
+            )
+        start = F.lit(self.lo).cast("bigint") + F.col("slice_no") * F.lit(self.step)
+        end = F.when(F.col("slice_no") == n, F.lit(self.hi).cast("bigint")).otherwise(start + F.lit(self.step - 1))
+        return ids.select("slice_no", start.cast("bigint").alias("lo"), end.cast("bigint").alias("hi"))
 
     def predicates(self, column: str, max_parts: int = 10_000) -> list[str]:
         """WHERE fragments for a JDBC read, one per part.

@@ -85,3 +85,8 @@ def test_date_filter_reaches_the_scan(spark, sf_small):
 
     plan = scans.date_split_scan(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(created_at), GreaterThanOrEqual(created_at" in plan
+
+
+def test_slice_table_types(spark):
+    for plan in (slicing.StepPlan(1, 20, 10), slicing.StepPlan(1, 25, 10)):
+        assert [f.dataType.simpleString() for f in plan.slices(spark).schema.fields] == ["bigint"] * 3
