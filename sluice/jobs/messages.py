@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sluice.functions.routing import route_by_key
 from sluice.operators import messages
-from sluice.plans.publish import TopicFolder
+from sluice.plans.publish import TopicArchive
 from sluice.plans.warehouse import Warehouse
 from sluice.sources.slicing import ntz
 from sluice.sources.tables import read_table, table_path
@@ -142,7 +142,7 @@ def catalog_query(spark: SparkSession, root: str) -> DataFrame:
 def publish_records(spark: SparkSession, root: str) -> DataFrame:
     """Copy every order-status record to order-status-copy and read the topic back."""
     wh = Warehouse(spark)
-    topic = TopicFolder(spark, f"{wh.location}/topics/{COPY_TARGET}", COPY_TARGET)
+    topic = TopicArchive(spark, f"{wh.location}/topics/{COPY_TARGET}", COPY_TARGET)
     records = _records(spark, root).where(F.col("topic") == COPY_SOURCE).select(
         F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"), "key", "value"
     )
@@ -159,7 +159,7 @@ def delivery_report(spark: SparkSession, root: str) -> DataFrame:
     found there carries an error instead.
     """
     wh = Warehouse(spark)
-    topic = TopicFolder(spark, f"{wh.location}/topics/{KEYLESS_TARGET}", KEYLESS_TARGET)
+    topic = TopicArchive(spark, f"{wh.location}/topics/{KEYLESS_TARGET}", KEYLESS_TARGET)
     sent = _records(spark, root).where(F.col("topic") == KEYLESS_SOURCE).select(
         F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"), "value"
     )

@@ -1,10 +1,12 @@
-"""Publishing records to a topic: a Kafka topic, or a folder kept as a topic log.
+"""Publishing records to a topic: a Kafka topic, or a topic archive.
 
 ``KafkaTopic`` hands the frame to Spark's Kafka sink with every replica
 acknowledging each record; a failed send fails the write task and the job.
-``TopicFolder`` keeps a topic as Parquet in the record schema, assigning
-each new record a partition and the next offsets of that partition, so a
-published batch can be read back and checked record by record.
+``TopicArchive`` appends to a topic archive in the same layout as the
+message archive (topic, partition, offset, timestamp, key, value),
+assigning each new record a partition and the next offsets of that
+partition, so a published batch can be read back and checked record by
+record.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ class KafkaTopic:
 
 
 @dataclass
-class TopicFolder:
+class TopicArchive:
     spark: SparkSession
     path: str
     topic: str
