@@ -5,6 +5,7 @@ from sluice.plans.jdbc import column_types, merge_statement
 
 
 def test_merge_statement_ansi():
+    # table names are made up for the test
     sql = merge_statement("crm.accounts", "crm.stage", ["id"], ["id", "a", "b"], ["a"])
     assert sql == ('MERGE INTO crm.accounts t USING crm.stage s ON t."id" = s."id" '
                    'WHEN MATCHED THEN UPDATE SET "a" = s."a" '

@@ -75,6 +75,7 @@ def test_kafka_options_and_decoding(spark):
 
     from sluice.operators import messages
 
+    # broker addresses and security settings are made up for the test
     opts = messages.kafka_source_options("b1:9092,b2:9092", ["a", "b"], "earliest",
                                          security={"security.protocol": "SASL_PLAINTEXT"})
     assert opts == {"kafka.bootstrap.servers": "b1:9092,b2:9092", "startingOffsets": "earliest",
