@@ -96,6 +96,6 @@ def level_order(spark: SparkSession, root: str) -> DataFrame:
 
 def unreached_nodes(spark: SparkSession, root: str) -> DataFrame:
     """Organisation units no root reaches, with the reason (cycle or missing parent)."""
-    units = read_table(spark, root, "org_units").select("node_id", "parent_id", "sibling_pos")
-    resolved = hierarchy.walk(units)
+    units = read_table(spark, root, "org_units").select("node_id", "parent_id")
+    resolved = hierarchy.walk(units, with_keys=False)
     return resolved.where(F.col("status") != hierarchy.ROOT).select("node_id", F.col("status").alias("reason"))

@@ -10,9 +10,10 @@ still moving is observed while the round is written, so no extra job is
 needed to decide whether to stop.
 
 Each node carries the steps walked so far, from just below its current
-ancestor pointer down to itself, as one binary key: every step is 12 bytes
-(sibling position, then node id, both sign-flipped big-endian), so byte
-order equals step-by-step order. When the walk ends at a root the key is
+ancestor pointer down to itself, as one binary key. A step is the node's
+rank among its siblings (by sibling position, then node id), written as a
+length byte followed by the rank in big-endian bytes: usually two bytes, and
+byte order of the concatenation equals step-by-step order. When the walk ends at a root the key is
 the full path from the root, which also orders the level listing. A walk
 that comes back to its own node, or grows longer than the number of
 nodes, has revisited a node: a cycle.
@@ -26,6 +27,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, functions as F
 
+from sluice.operators.ordering import rank_within_groups
 from sluice.plans.workspace import new_run_dir
 
 ROOT, MISSING, CYCLE = "root", "missing_parent", "cycle"
@@ -63,25 +65,30 @@ def _jump(state: DataFrame, total: int) -> DataFrame:
     )
 
 
-def _step_key(sibling_pos, node_id):
-    """12 bytes whose unsigned byte order is the order of (sibling_pos, node_id)."""
-    pos = F.lpad(F.hex(sibling_pos.cast("bigint") + F.lit(1 << 31)), 8, "0")
-    nid = F.lpad(F.hex(node_id.cast("bigint").bitwiseXOR(F.lit(-(1 << 63)))), 16, "0")
-    return F.unhex(F.concat(pos, nid))
+def _step_key(rank):
+    """Prefix-free, order-preserving bytes of a positive rank: length byte, then big-endian."""
+    digits = F.hex(rank.cast("bigint"))
+    even = F.lpad(digits, (F.ceil(F.length(digits) / 2) * 2).cast("int"), "0")
+    length = F.lpad(F.hex((F.length(even) / 2).cast("int")), 2, "0")
+    return F.unhex(F.concat(length, even))
 
 
 def walk(nodes: DataFrame, node: str = "node_id", parent: str = "parent_id",
-         order: str = "sibling_pos") -> DataFrame:
+         order: str = "sibling_pos", with_keys: bool = True) -> DataFrame:
     """One row per node: ``node_id``, ``status``, ``depth`` and ``path_key``.
 
     ``status`` is ``root`` for reached nodes, else ``missing_parent`` or
-    ``cycle``; ``depth`` (roots 0) and ``path_key`` (binary, ordered like
-    the path of ``(order, node)`` steps from the root) are set for reached
-    nodes only.
+    ``cycle``; ``depth`` (roots 0) is set for reached nodes only, and so is
+    ``path_key`` (binary, ordered like the path of ``(order, node)`` steps
+    from the root) when ``with_keys`` is set.
     """
-    base = nodes.select(
-        F.col(node).alias("n"), F.col(parent).alias("p"), _step_key(F.col(order), F.col(node)).alias("key")
-    )
+    if with_keys:
+        ranked = rank_within_groups(nodes.select(node, parent, order), [parent], [order, node], "__sib")
+        key = _step_key(F.col("__sib"))
+    else:
+        ranked = nodes.select(node, parent)
+        key = F.lit(None).cast("binary")
+    base = ranked.select(F.col(node).alias("n"), F.col(parent).alias("p"), key.alias("key"))
     ids = base.select(F.col("n").alias("m"))
     term = F.when(F.col("p").isNull(), F.lit(ROOT)).when(F.col("m").isNull(), F.lit(MISSING))
     start = base.join(ids, base.p == ids.m, "left").select(
