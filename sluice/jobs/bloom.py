@@ -28,13 +28,13 @@ SELECT * FROM c WHERE EXISTS (
 """
 
 
-def account_names(spark: SparkSession, root: str) -> DataFrame:
+def _account_names(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "accounts").select(*NAME_FIELDS).where(
         F.col("first_name").isNotNull() & F.col("last_name").isNotNull()
     )
 
 
-def courier_names(spark: SparkSession, root: str) -> DataFrame:
+def _courier_names(spark: SparkSession, root: str) -> DataFrame:
     """Couriers with their name split at the first space (no space: no last name)."""
     parts = F.split(F.col("courier_name"), " ", 2)
     return read_table(spark, root, "couriers").select(
@@ -42,8 +42,8 @@ def courier_names(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def name_filter(spark: SparkSession, root: str) -> tuple[DataFrame, bloom.BloomSpec]:
-    names = account_names(spark, root)
+def _name_filter(spark: SparkSession, root: str) -> tuple[DataFrame, bloom.BloomSpec]:
+    names = _account_names(spark, root)
     n = names.distinct().count()
     spec = bloom.BloomSpec.sized(n, ERROR_RATE)
     return bloom.build(names, NAME_FIELDS, spec), spec
@@ -51,23 +51,23 @@ def name_filter(spark: SparkSession, root: str) -> tuple[DataFrame, bloom.BloomS
 
 def bloom_build(spark: SparkSession, root: str) -> DataFrame:
     """The filter over account holder names, sized for their distinct count at 1%."""
-    filt, _ = name_filter(spark, root)
+    filt, _ = _name_filter(spark, root)
     return filt
 
 
 def bloom_probe(spark: SparkSession, root: str) -> DataFrame:
     """Every courier tested against the account-name filter."""
-    filt, spec = name_filter(spark, root)
-    return bloom.probe(courier_names(spark, root), NAME_FIELDS, ["courier_id"], filt, spec)
+    filt, spec = _name_filter(spark, root)
+    return bloom.probe(_courier_names(spark, root), NAME_FIELDS, ["courier_id"], filt, spec)
 
 
 def bloom_filtered_join(spark: SparkSession, root: str) -> DataFrame:
     """Couriers whose name matches an account holder: Bloom pre-filter, then exact check."""
-    filt, spec = name_filter(spark, root)
-    couriers = courier_names(spark, root)
+    filt, spec = _name_filter(spark, root)
+    couriers = _courier_names(spark, root)
     maybe = bloom.probe(couriers, NAME_FIELDS, ["courier_id"], filt, spec).where("might_contain")
     candidates = couriers.join(maybe.select("courier_id"), "courier_id", "left_semi")
-    names = account_names(spark, root)
+    names = _account_names(spark, root)
     exact = candidates.join(
         names.select(F.col("first_name").alias("__f"), F.col("last_name").alias("__l")),
         (F.col("first_name") == F.col("__f")) & (F.col("last_name") == F.col("__l")),

@@ -32,8 +32,8 @@ def test_fields_kept_apart(spark):
 
 
 def test_filter_laws(spark, sf_mid):
-    filt, spec = jobs.name_filter(spark, sf_mid)
-    names = jobs.account_names(spark, sf_mid).distinct()
+    filt, spec = jobs._name_filter(spark, sf_mid)
+    names = jobs._account_names(spark, sf_mid).distinct()
     n = names.count()
     assert filt.count() == spec.words
     set_bits = filt.select(F.bit_count("bits").alias("c")).agg(F.sum("c")).collect()[0][0]
@@ -54,7 +54,7 @@ def test_probe_has_no_false_negatives(spark, sf_mid):
     exact = jobs.bloom_filtered_join(spark, sf_mid).select("courier_id")
     missed = exact.join(probed.where("might_contain"), "courier_id", "left_anti").count()
     assert missed == 0
-    assert probed.count() == jobs.courier_names(spark, sf_mid).count()
+    assert probed.count() == jobs._courier_names(spark, sf_mid).count()
 
 
 def test_filtered_join_is_exact(spark, sf_mid):
