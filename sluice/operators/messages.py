@@ -51,10 +51,10 @@ def replay_from(records: DataFrame, starts: DataFrame) -> DataFrame:
     """Records at or after their partition's stored ``next_offset``.
 
     Position is decided by offset only. ``starts`` has one row per topic
-    partition, a size set by the topics' configuration rather than the
-    data, so it is broadcast.
+    partition; adaptive execution measures it after it is computed and
+    broadcasts it when it is under the broadcast threshold.
     """
-    joined = records.join(F.broadcast(starts), ["topic", "partition"], "left")
+    joined = records.join(starts, ["topic", "partition"], "left")
     keep = F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))
     return joined.where(keep).select(*records.columns)
 
@@ -104,7 +104,7 @@ def replay_backlog(records: DataFrame, starts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_backlog")
     )
     return (
-        offsets.join(F.broadcast(starts), ["topic", "partition"], "left")
+        offsets.join(starts, ["topic", "partition"], "left")
         .join(backlog, ["topic", "partition"], "left")
         .select(
             "topic", "partition",

@@ -60,6 +60,7 @@ class TopicArchive:
         ranked = rank_within_groups(routed, ["__partition"], order, "__seq")
         tops = self.read().groupBy(F.col("partition").alias("__partition")).agg(F.max("offset").alias("__top"))
         stamp = F.lit(when.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+        # one row per partition of this topic, so at most ``partitions`` rows are broadcast
         placed = ranked.join(F.broadcast(tops), "__partition", "left").select(
             *records.columns,
             F.col("__partition").alias("partition"),
