@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sluice.plans.watermarks import control_row, key_range
 from sluice.sources import slicing
-from sluice.sources.handles import ParquetSource
+from sluice.sources.handles import ParquetSource, read_step_slices
 
 SOURCE_DB = "crm_src"
 SLICE_STEP = 100_000
@@ -152,12 +152,13 @@ def source_query(spark: SparkSession, root: str) -> DataFrame:
     return ParquetSource(spark, root).query(sql, ["member_orders"])
 
 
-def _accounts_with_slices(df: DataFrame, lo: int | None, hi: int | None, step: int) -> DataFrame:
+def _accounts_with_slices(src: ParquetSource, lo: int | None, hi: int | None, step: int,
+                          cols: list[str] | None = None) -> DataFrame:
     if lo is None or hi is None:
+        df = src.table("accounts")
         return df.select("*", F.lit(None).cast("bigint").alias("slice_no")).limit(0)
-    plan = slicing.StepPlan(lo, hi, step)
-    key = F.col("incr_pk")
-    return df.where(plan.in_range(key)).withColumn("slice_no", plan.slice_no(key))
+    out = read_step_slices(src, "accounts", "incr_pk", slicing.StepPlan(lo, hi, step))
+    return out.select(*cols, "slice_no") if cols else out
 
 
 def _stored_account_bounds(src: ParquetSource) -> tuple[int | None, int | None]:
@@ -174,15 +175,14 @@ def range_scan(spark: SparkSession, root: str, step: int = SLICE_STEP) -> DataFr
     """Accounts within the stored bounds of crm_src.accounts, in step slices."""
     src = ParquetSource(spark, root)
     lo, hi = _stored_account_bounds(src)
-    return _accounts_with_slices(src.table("accounts"), lo, hi, step)
+    return _accounts_with_slices(src, lo, hi, step)
 
 
 def auto_range_scan(spark: SparkSession, root: str, step: int = SLICE_STEP) -> DataFrame:
     """All accounts in step slices between the current smallest and largest key."""
     src = ParquetSource(spark, root)
-    accounts = src.table("accounts")
-    lo, hi = key_range(accounts, "incr_pk")
-    return _accounts_with_slices(accounts, lo, hi, step)
+    lo, hi = key_range(src.table("accounts"), "incr_pk")
+    return _accounts_with_slices(src, lo, hi, step)
 
 
 def count_split_scan(spark: SparkSession, root: str, parts: int = 16) -> DataFrame:
@@ -223,7 +223,7 @@ def slice_plan(spark: SparkSession, root: str, step: int = SLICE_STEP) -> DataFr
             [], "slice_no bigint, lo bigint, hi bigint, n_rows bigint, min_key bigint, max_key bigint"
         )
     plan = slicing.StepPlan(lo, hi, step)
-    rows = _accounts_with_slices(src.table("accounts").select("incr_pk"), lo, hi, step)
+    rows = _accounts_with_slices(src, lo, hi, step, cols=["incr_pk"])
     stats = rows.groupBy("slice_no").agg(
         F.count(F.lit(1)).alias("n_rows"), F.min("incr_pk").alias("min_key"), F.max("incr_pk").alias("max_key")
     )

@@ -45,6 +45,11 @@ class ParquetSource:
     def by_predicates(self, name: str, predicates: list[str], tag: str = "pred_no") -> DataFrame:
         return _tag_predicates(self.table(name), predicates, tag)
 
+    def partitioned(self, name: str, predicates: list[str]) -> DataFrame:
+        """Rows matching any of the (disjoint) predicates, in one scan with the filter pushed."""
+        cond = " OR ".join(f"({p})" for p in predicates)
+        return self.table(name).where(F.expr(cond))
+
     def strided(self, name: str, column: str, lower: int, upper: int, parts: int) -> DataFrame:
         """The whole table; Parquet splits already give parallel parts.
 
@@ -94,6 +99,10 @@ class JdbcSource:
             out = out.unionByName(p)
         return out
 
+    def partitioned(self, name: str, predicates: list[str]) -> DataFrame:
+        """One relation with one partition (and one database query) per predicate."""
+        return self.spark.read.jdbc(self.url, name, predicates=predicates, properties=self.properties)
+
     def strided(self, name: str, column: str, lower: int, upper: int, parts: int) -> DataFrame:
         """Whole table in ``parts`` strides over ``column``; bounds do not filter."""
         return self.spark.read.jdbc(
@@ -127,3 +136,18 @@ class JdbcSource:
                 stmt.close()
         finally:
             conn.close()
+
+
+def read_step_slices(handle, name: str, key: str, plan, max_parts: int = 10_000) -> DataFrame:
+    """Rows of ``name`` within ``plan``'s bounds, with their ``slice_no``.
+
+    A JDBC handle reads one partition per slice (neighbouring slices merged
+    above ``max_parts``); a Parquet handle reads once with the range pushed.
+    """
+    if plan.empty:
+        base = handle.table(name).limit(0)
+    elif isinstance(handle, JdbcSource):
+        base = handle.partitioned(name, plan.predicates(key, max_parts))
+    else:
+        base = handle.partitioned(name, [f"{key} >= {plan.lo} AND {key} <= {plan.hi}"])
+    return base.withColumn("slice_no", plan.slice_no(F.col(key)))
