@@ -92,6 +92,15 @@ GROUP BY m.db_name, m.tbl_name, m.known
 """
 
 
+# Accounts at or below the stored maximum key but created after that key's row.
+LATE_COMMITTED_SQL = """
+WITH m AS (SELECT max_incr_pk AS hi FROM pk_marks WHERE db_name = 'crm_src' AND tbl_name = 'accounts'),
+a AS (SELECT incr_pk AS k, create_time AS t FROM accounts, m WHERE incr_pk <= m.hi ORDER BY incr_pk DESC LIMIT 1)
+SELECT x.*, a.k AS watermark_key, a.t AS watermark_time
+FROM accounts x, m, a WHERE x.incr_pk <= m.hi AND x.create_time > a.t
+"""
+
+
 def _warehouse(spark: SparkSession, root: str, control: list[str]) -> Warehouse:
     wh = Warehouse(spark)
     for name in control:
@@ -163,3 +172,10 @@ def snapshot_views(spark: SparkSession, root: str) -> DataFrame:
 def incremental_views(spark: SparkSession, root: str) -> DataFrame:
     """An increment view per watermark row, with the upper bound to commit later."""
     return views.incremental_views(spark, read_table(spark, root, "pk_marks"), _known(spark, root))
+
+
+def late_committed_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts an increment by key never reads: key at or below the stored
+    maximum of crm_src.accounts, but created after the row at that maximum."""
+    marks = read_table(spark, root, "pk_marks")
+    return extract.late_committed(_source(spark, root, "accounts"), marks, "create_time")

@@ -156,3 +156,28 @@ def append_cursors(wh: Warehouse, sources: list[Source], now: dt.datetime | None
     for db, t in listed:
         pick = pick | ((F.col("db_name") == db) & (F.col("tbl_name") == t))
     return log.where(pick & (F.col("data_createtime") == stamp))
+
+
+def late_committed(src: Source, marks: DataFrame, time_col: str) -> DataFrame:
+    """Rows a key cursor skipped: key at or below the stored maximum, created after it.
+
+    The stored maximum's own row (or the greatest key below it) gives the
+    time of the last load; rows with a smaller key but a later ``time_col``
+    committed after that load, so no increment by key will ever read them.
+    Adds ``watermark_key`` and ``watermark_time``.
+    """
+    bounds = control_row(marks, src.db, src.table)
+    empty = src.df.limit(0).select(
+        *src.df.columns, F.lit(None).cast("bigint").alias("watermark_key"),
+        F.lit(None).cast(dict(src.df.dtypes)[time_col]).alias("watermark_time"),
+    )
+    if bounds.hi is None:
+        return empty
+    anchor = (src.df.where(F.col(src.key) <= F.lit(bounds.hi))
+              .select(src.key, time_col).orderBy(F.col(src.key).desc()).limit(1).collect())
+    if not anchor or anchor[0][1] is None:
+        return empty
+    key, when = anchor[0][0], anchor[0][1]
+    stamp = F.lit(when).cast(dict(src.df.dtypes)[time_col])
+    late = src.df.where((F.col(src.key) <= F.lit(bounds.hi)) & (F.col(time_col) > stamp))
+    return late.select("*", F.lit(key).cast("bigint").alias("watermark_key"), stamp.alias("watermark_time"))
