@@ -100,3 +100,15 @@ def test_capture_is_idempotent_and_keyed_on_database(spark):
     once = sorted(map(tuple, extract.capture_watermarks(wh, src).collect()), key=str)
     twice = sorted(map(tuple, extract.capture_watermarks(wh, src).collect()), key=str)
     assert once == twice == sorted([("db", "t", 3, 4), ("bak", "t", 7, 7), ("db", "empty", None, None)], key=str)
+
+
+def test_late_committed_rows_are_reported(spark):
+    schema = "incr_pk bigint, create_time timestamp_ntz"
+    rows = [(1, dt.datetime(2026, 1, 1)), (2, dt.datetime(2026, 1, 5)), (3, dt.datetime(2026, 1, 2)),
+            (4, dt.datetime(2026, 1, 3)), (5, dt.datetime(2026, 1, 1))]
+    accounts = spark.createDataFrame(rows, schema)
+    marks = spark.createDataFrame([("db", "t", 1, 4), ("db", "u", 1, 1)], WATERMARK_SCHEMA)
+    late = extract.late_committed(extract.Source("db", "t", accounts, "incr_pk"), marks, "create_time").collect()
+    assert [(r.incr_pk, r.watermark_key) for r in late] == [(2, 4)]
+    none = spark.createDataFrame([], WATERMARK_SCHEMA)
+    assert extract.late_committed(extract.Source("db", "t", accounts, "incr_pk"), none, "create_time").count() == 0

@@ -110,3 +110,17 @@ def test_upsert_stream_touches_only_batch_buckets_and_replays_cleanly(spark):
         upserts.upsert_stream(stream, wh, "latest", "k", "seq", f"{base}/ck", buckets=4)
     got = sorted((r.k, r.seq, r.v) for r in wh.read("latest").collect())
     assert got == [(1, 3, None), (2, 2, "b"), (3, 4, "c")]
+
+
+def test_updated_counts_merge_only_changed_words(spark):
+    from sluice.plans.warehouse import Warehouse
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    wh = Warehouse(spark)
+    drop_file(f"{base}/in", "f1", ["a b a"], 1)
+    stream = line_stream(spark, f"{base}/in", LINE_SCHEMA, files_per_batch=1)
+    wordcounts.updated_word_count(stream, wh, "counts", f"{base}/ck", buckets=4)
+    drop_file(f"{base}/in", "f2", ["b c"], 2)
+    stream = line_stream(spark, f"{base}/in", LINE_SCHEMA, files_per_batch=1)
+    wordcounts.updated_word_count(stream, wh, "counts", f"{base}/ck", buckets=4)
+    assert {r.word: r.n for r in wh.read("counts").collect()} == {"a": 2, "b": 2, "c": 1}
