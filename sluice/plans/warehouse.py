@@ -6,6 +6,13 @@ are being read: a rewrite (upsert, delete, merge) writes the new content
 to a fresh version folder and then repoints the table with
 ``ALTER TABLE ... SET LOCATION``. A failed write therefore leaves the
 previous version in place, and a rerun starts from it.
+
+Large keyed targets are partitioned instead, by ranges of their key
+(``write_ranged``) or by hash buckets. A keyed merge then reads and
+rewrites only the partitions its change rows fall in, staging the merged
+partitions first and replacing them with a dynamic partition overwrite,
+so its cost follows the change set rather than the target. With
+auto-increment keys, new rows land in the last few ranges.
 """
 
 from __future__ import annotations
@@ -30,12 +37,15 @@ RANGE_LIST_CAP = 10_000
 
 
 def key_range_of(key: str, width: int):
+    """Range partition number of a key: ``floor(key / width)``."""
     from pyspark.sql import functions as F
 
     return F.floor(F.col(key) / F.lit(width)).cast("bigint")
 
 
 class Warehouse:
+    """A catalog database of target tables under one shared folder."""
+
     def __init__(self, spark: SparkSession, location: str | None = None, name: str | None = None):
         self.spark = spark
         self.location = (location or new_run_dir(spark, "warehouse")).rstrip("/")
