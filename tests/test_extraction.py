@@ -112,3 +112,28 @@ def test_late_committed_rows_are_reported(spark):
     assert [(r.incr_pk, r.watermark_key) for r in late] == [(2, 4)]
     none = spark.createDataFrame([], WATERMARK_SCHEMA)
     assert extract.late_committed(extract.Source("db", "t", accounts, "incr_pk"), none, "create_time").count() == 0
+
+
+def test_cursor_append_adds_next_keys_and_keeps_history(spark):
+    log = [("db", "t", 3, "2026-01-01 00:00:00")]
+    wh = _wh(spark, log=log)
+    sources = [extract.Source("db", "t", _table(spark, [1, 5, 9]), "incr_pk"),
+               extract.Source("db", "u", _table(spark, [2]), "incr_pk")]
+    first = extract.append_cursors(wh, sources, now=dt.datetime(2026, 3, 1, 8, 0, 0))
+    assert sorted((r.tbl_name, r.incr_pk, r.data_createtime) for r in first.collect()) == [
+        ("t", 10, "2026-03-01 08:00:00"), ("u", 3, "2026-03-01 08:00:00")]
+    extract.append_cursors(wh, sources, now=dt.datetime(2026, 3, 1, 9, 0, 0))
+    history = sorted((r.tbl_name, r.incr_pk, r.data_createtime) for r in wh.read(extract.CURSOR_LOG).collect())
+    assert history[0] == ("t", 3, "2026-01-01 00:00:00") and len(history) == 5
+
+
+def test_cursor_append_job_matches_table_maxima(spark, sf_mid):
+    import duckdb
+
+    from sluice.jobs import extraction
+
+    got = {(r.tbl_name, r.incr_pk) for r in extraction.cursor_log_append(spark, sf_mid).collect()}
+    con = duckdb.connect()
+    want = {(t, con.execute(f"SELECT max(incr_pk) + 1 FROM '{sf_mid}/{t}.parquet'").fetchall()[0][0])
+            for t in ("accounts", "member_orders")}
+    assert got == want
