@@ -178,6 +178,7 @@ def late_committed(src: Source, marks: DataFrame, time_col: str) -> DataFrame:
     if not anchor or anchor[0][1] is None:
         return empty
     key, when = anchor[0][0], anchor[0][1]
-    stamp = F.lit(when).cast(dict(src.df.dtypes)[time_col])
+    # exact text of the time, so no session or machine time zone shifts it
+    stamp = F.lit(when.isoformat(sep=" ")).cast(dict(src.df.dtypes)[time_col])
     late = src.df.where((F.col(src.key) <= F.lit(bounds.hi)) & (F.col(time_col) > stamp))
     return late.select("*", F.lit(key).cast("bigint").alias("watermark_key"), stamp.alias("watermark_time"))
