@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, functions as F
 
 from sluice.operators.ordering import rank_within_groups
-from sluice.plans.workspace import new_run_dir
+from sluice.plans.workspace import new_run_dir, remove_own_folder
 
 ROOT, MISSING, CYCLE = "root", "missing_parent", "cycle"
 
@@ -104,6 +104,8 @@ def walk(nodes: DataFrame, node: str = "node_id", parent: str = "parent_id",
         for _ in range(STEPS_PER_ROUND):
             nxt = _jump(nxt, total)
         state, active, _ = _save(nxt, f"{folder}/round={rnd}")
+        # the previous round was only input to this one
+        remove_own_folder(nodes.sparkSession, f"{folder}/round={rnd - 1}")
     reached = F.col("term") == ROOT
     return state.select(
         F.col("n").alias(node),

@@ -23,7 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sluice.plans.workspace import new_run_dir, run_token
+from sluice.plans.workspace import new_run_dir, remove_own_folder, run_token
 
 WRITE_MODES = ("append", "overwrite")
 
@@ -175,6 +175,7 @@ class Warehouse:
         touched = changes.select(RANGE_COL).distinct()
         few = touched.limit(RANGE_LIST_CAP + 1).collect()
         if not few:
+            remove_own_folder(self.spark, staged_changes)
             return
         current = self.read(name)
         if len(few) <= RANGE_LIST_CAP:
@@ -185,6 +186,7 @@ class Warehouse:
             RANGE_COL, key_range_of(key, width)
         )
         self.overwrite_partitions(name, materialize(merged, f"{staged_changes}/merged"))
+        remove_own_folder(self.spark, staged_changes)
 
     def insert(self, df: DataFrame, name: str) -> None:
         """Append rows by column position into an existing table."""
