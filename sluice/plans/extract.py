@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from sluice.operators import joins, merge
 from sluice.plans.warehouse import Warehouse
 from sluice.plans.watermarks import (
+    CURSOR_SCHEMA,
     WATERMARK_SCHEMA,
     Bounds,
     control_row,
@@ -49,6 +50,17 @@ class Source:
     key: str
 
 
+def ensure_control_tables(wh: Warehouse) -> None:
+    """Create empty watermark and cursor-log tables when the warehouse has none.
+
+    An empty watermark table means nothing has been read yet, so the first
+    run reads everything.
+    """
+    for name, ddl in ((MARKS, WATERMARK_SCHEMA), (CURSOR_LOG, CURSOR_SCHEMA)):
+        if not wh.exists(name):
+            wh.create_if_missing(name, wh.spark.createDataFrame([], ddl).schema)
+
+
 def _marks_row(spark: SparkSession, db: str, table: str, lo, hi) -> DataFrame:
     return spark.createDataFrame([(db, table, lo, hi)], WATERMARK_SCHEMA)
 
@@ -56,6 +68,7 @@ def _marks_row(spark: SparkSession, db: str, table: str, lo, hi) -> DataFrame:
 def full_extract(wh: Warehouse, src: Source, target: str) -> DataFrame:
     """Load the source rows within the stored bounds into ``target``, then record
     the written target's key bounds in the watermark table."""
+    ensure_control_tables(wh)
     bounds = control_row(wh.read(MARKS), src.db, src.table)
     rows = src.df.where(bounds.condition(F.col(src.key)))
     wh.write(rows, target, "overwrite")
@@ -88,6 +101,7 @@ def incremental_extract(
     No control row (or a NULL maximum) means no lower bound. The upper bound
     is the largest key when the run starts; ``hi < lo`` reads nothing.
     """
+    ensure_control_tables(wh)
     stored = control_row(wh.read(MARKS), src.db, src.table)
     lo = None if stored.hi is None else stored.hi + 1
     _, hi = key_range(src.df, src.key)
@@ -115,6 +129,7 @@ def incremental_extract(
 def cursor_log_extract(wh: Warehouse, src: Source, target: str, now: dt.datetime | None = None) -> DataFrame:
     """Read from the newest logged cursor to the current largest key, write the
     rows, then append the next cursor (``hi + 1``) to the log."""
+    ensure_control_tables(wh)
     cursor = current_cursor(wh.read(CURSOR_LOG), src.db, src.table)
     _, hi = key_range(src.df, src.key)
     window = Bounds(cursor, hi)
@@ -129,6 +144,7 @@ def cursor_log_extract(wh: Warehouse, src: Source, target: str, now: dt.datetime
 def capture_watermarks(wh: Warehouse, sources: list[Source]) -> DataFrame:
     """Upsert each source's current smallest and largest key into the watermark
     table, keyed on (database, table). Empty tables get NULL bounds."""
+    ensure_control_tables(wh)
     bounds = None
     for s in sources:
         one = s.df.agg(
@@ -141,6 +157,7 @@ def capture_watermarks(wh: Warehouse, sources: list[Source]) -> DataFrame:
 
 def append_cursors(wh: Warehouse, sources: list[Source], now: dt.datetime | None = None) -> DataFrame:
     """Append ``max key + 1`` with the run time for each source; return the new rows."""
+    ensure_control_tables(wh)
     when = now or dt.datetime.now()
     tops = []
     for s in sources:

@@ -51,11 +51,36 @@ def materialize(df, folder: str):
     return df.sparkSession.read.parquet(folder)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+def _fs(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` and the path object itself."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system's scheme, as Spark reports file locations."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toString().rstrip("/")
+
+
+def finished_subfolders(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """Names of the sub-folders of ``folder`` starting with ``prefix`` that hold a finished write."""
+    fs, root = _fs(spark, folder)
+    if not fs.exists(root):
+        return []
+    names = []
+    for status in fs.listStatus(root):
+        child = status.getPath()
+        if child.getName().startswith(prefix) and fs.exists(child.suffix("/_SUCCESS")):
+            names.append(child.getName())
+    return names
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
@@ -64,8 +89,6 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     Only for folders the caller made in the same run; never for paths that
     came from arguments, settings or the data.
     """
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)

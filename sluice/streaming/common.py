@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from sluice.plans.workspace import finished_subfolders
+
 
 def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWriter:
     """Apply a trigger such as ``{"availableNow": True}`` or ``{"processingTime": "2 seconds"}``."""
@@ -24,17 +26,7 @@ def drain(query: StreamingQuery, trigger: dict | None) -> None:
 
 def committed_versions(spark: SparkSession, folder: str, prefix: str = "v=") -> list[int]:
     """Numbers of the ``<prefix><n>`` sub-folders of ``folder`` that hold a finished write."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[len(prefix):]))
-    return sorted(out)
+    return sorted(int(name[len(prefix):]) for name in finished_subfolders(spark, folder, prefix))
 
 
 def console_preview(df, rows: int = 20, mode: str = "update", trigger: dict | None = None):

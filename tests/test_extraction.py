@@ -137,3 +137,13 @@ def test_cursor_append_job_matches_table_maxima(spark, sf_mid):
     want = {(t, con.execute(f"SELECT max(incr_pk) + 1 FROM '{sf_mid}/{t}.parquet'").fetchall()[0][0])
             for t in ("accounts", "member_orders")}
     assert got == want
+
+
+def test_fresh_warehouse_reads_everything_then_continues(spark):
+    wh = Warehouse(spark)
+    accounts = _table(spark, range(5))
+    orders = spark.createDataFrame([], ORDER_SCHEMA)
+    first = _incremental(spark, wh, accounts, orders)
+    assert _keys(first) == [0, 1, 2, 3, 4]
+    again = _incremental(spark, wh, _table(spark, range(8)), orders)
+    assert _keys(again) == [5, 6, 7]
