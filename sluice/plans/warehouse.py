@@ -20,10 +20,10 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
-from sluice.plans.workspace import new_run_dir, remove_own_folder, run_token
+from sluice.plans.workspace import materialize, new_run_dir, remove_own_folder, run_token
 
 WRITE_MODES = ("append", "overwrite")
 
@@ -38,8 +38,6 @@ RANGE_LIST_CAP = 10_000
 
 def key_range_of(key: str, width: int):
     """Range partition number of a key: ``floor(key / width)``."""
-    from pyspark.sql import functions as F
-
     return F.floor(F.col(key) / F.lit(width)).cast("bigint")
 
 
@@ -142,8 +140,6 @@ class Warehouse:
 
     def read_key_window(self, name: str, key: str, lo: int | None, hi: int | None) -> DataFrame:
         """Rows with ``lo <= key <= hi`` (None leaves a side open), pruning range partitions."""
-        from pyspark.sql import functions as F
-
         df = self.read(name)
         width = self.range_width(name)
         cond = F.lit(True)
@@ -168,9 +164,6 @@ class Warehouse:
         """
         width = self.range_width(name)
         staged_changes = f"{self.location}/_staging/{name}_{uuid.uuid4().hex[:12]}"
-        from sluice.plans.workspace import materialize
-        from pyspark.sql import functions as F
-
         changes = materialize(changes.withColumn(RANGE_COL, key_range_of(key, width)), f"{staged_changes}/changes")
         touched = changes.select(RANGE_COL).distinct()
         few = touched.limit(RANGE_LIST_CAP + 1).collect()
