@@ -71,9 +71,20 @@ def full_extract(wh: Warehouse, src: Source, target: str) -> DataFrame:
     ensure_control_tables(wh)
     bounds = control_row(wh.read(MARKS), src.db, src.table)
     rows = src.df.where(bounds.condition(F.col(src.key)))
-    wh.write(rows, target, "overwrite")
-    lo, hi = key_range(wh.read(target), src.key)
-    new = _marks_row(wh.spark, src.db, src.table, lo, hi)
+    return write_and_mark(wh, rows, target, src.db, src.table, src.key)
+
+
+def write_and_mark(wh: Warehouse, rows: DataFrame, target: str, db: str, table: str, key: str,
+                   mode: str = "overwrite") -> DataFrame:
+    """Write ``rows`` to ``target``, then record the written target's key bounds.
+
+    The bounds are measured on the target after the write succeeded, so a
+    failed write never moves the watermark of ``db.table``.
+    """
+    ensure_control_tables(wh)
+    wh.write(rows, target, mode)
+    lo, hi = key_range(wh.read(target), key)
+    new = _marks_row(wh.spark, db, table, lo, hi)
     wh.replace(MARKS, lambda marks: upsert_marks(marks, new))
     return wh.read(target)
 
