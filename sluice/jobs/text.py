@@ -79,8 +79,10 @@ def unescape_text(spark: SparkSession, root: str) -> DataFrame:
     ``malformed_lines`` quarantine table of a fresh warehouse.
     """
     lines = read_table(spark, root, "text_lines")
-    decoded = ops.unescape_lines(lines, "value", keep=["file_name", "line_no", "value"])
     wh = Warehouse(spark)
+    # decode once: both the result and the quarantine read the written table
+    wh.write(ops.unescape_lines(lines, "value", keep=["file_name", "line_no", "value"]), "decoded_lines", "overwrite")
+    decoded = wh.read("decoded_lines")
     wh.write(decoded.where(~F.col("ok")).select("file_name", "line_no", "value"), "malformed_lines", "overwrite")
     return decoded.drop("value")
 
