@@ -101,6 +101,18 @@ FROM accounts x, m, a WHERE x.incr_pk <= m.hi AND x.create_time > a.t
 """
 
 
+# Snapshot keys of crm_src.accounts with a removal request, and the first request time.
+SNAPSHOT_DELETES_SQL = """
+WITH m AS (SELECT min_incr_pk AS lo, max_incr_pk AS hi FROM pk_marks
+           WHERE db_name = 'crm_src' AND tbl_name = 'accounts'),
+s AS (SELECT a.incr_pk FROM accounts a LEFT JOIN m ON true
+      WHERE (m.lo IS NULL OR a.incr_pk >= m.lo) AND (m.hi IS NULL OR a.incr_pk <= m.hi))
+SELECT s.incr_pk, min(r.removed_at) AS removed_at
+FROM s JOIN account_removals r ON r.incr_pk = s.incr_pk
+GROUP BY s.incr_pk
+"""
+
+
 def _warehouse(spark: SparkSession, root: str, control: list[str]) -> Warehouse:
     wh = Warehouse(spark)
     for name in control:
@@ -179,3 +191,10 @@ def late_committed_keys(spark: SparkSession, root: str) -> DataFrame:
     maximum of crm_src.accounts, but created after the row at that maximum."""
     marks = read_table(spark, root, "pk_marks")
     return extract.late_committed(_source(spark, root, "accounts"), marks, "create_time")
+
+
+def snapshot_deletes(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts of the loaded snapshot that have since been removed, with the first removal time."""
+    marks = read_table(spark, root, "pk_marks")
+    removals = read_table(spark, root, "account_removals")
+    return extract.snapshot_deletes(_source(spark, root, "accounts"), marks, removals, "removed_at")

@@ -210,3 +210,18 @@ def late_committed(src: Source, marks: DataFrame, time_col: str) -> DataFrame:
     stamp = F.lit(when.isoformat(sep=" ")).cast(dict(src.df.dtypes)[time_col])
     late = src.df.where((F.col(src.key) <= F.lit(bounds.hi)) & (F.col(time_col) > stamp))
     return late.select("*", F.lit(key).cast("bigint").alias("watermark_key"), stamp.alias("watermark_time"))
+
+
+def snapshot_deletes(src: Source, marks: DataFrame, removals: DataFrame, time_col: str) -> DataFrame:
+    """Keys of the loaded snapshot that a removal log says are gone.
+
+    The snapshot is the source rows within the stored bounds; a key cursor
+    never notices their deletion, so these keys must be deleted from the
+    targets explicitly. Returns ``key`` and the first removal time. The log
+    is reduced to one row per key before the join, so a key removed many
+    times costs one row.
+    """
+    bounds = control_row(marks, src.db, src.table)
+    snapshot = src.df.where(bounds.condition(F.col(src.key))).select(src.key)
+    first = removals.where(F.col(src.key).isNotNull()).groupBy(src.key).agg(F.min(time_col).alias(time_col))
+    return snapshot.join(first, src.key, "inner")

@@ -56,6 +56,7 @@ SINK_CASES = [
     (extraction.snapshot_views, extraction.SNAPSHOT_VIEWS_SQL),
     (extraction.incremental_views, extraction.INCREMENTAL_VIEWS_SQL),
     (extraction.late_committed_keys, extraction.LATE_COMMITTED_SQL),
+    (extraction.snapshot_deletes, extraction.SNAPSHOT_DELETES_SQL),
     (ordering.merge_sorted, ordering.MERGE_SORTED_SQL),
     (ordering.sort_rows, ordering.SORT_ROWS_SQL),
     (ordering.reverse_order, ordering.REVERSE_ORDER_SQL),
