@@ -187,8 +187,11 @@ def incremental_views(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_committed_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Accounts an increment by key never reads: key at or below the stored
-    maximum of crm_src.accounts, but created after the row at that maximum."""
+    """Accounts an increment by key never reads, created late below the watermark.
+
+    Their key is at or below the stored maximum of crm_src.accounts, but they
+    were created after the row at that maximum.
+    """
     marks = read_table(spark, root, "pk_marks")
     return extract.late_committed(_source(spark, root, "accounts"), marks, "create_time")
 
