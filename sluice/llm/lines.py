@@ -10,6 +10,8 @@ band around the diagonal.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +29,9 @@ def within_edits(left: Column, right: Column, max_edits: int) -> Column:
     """
     width = 2 * max_edits + 1
     full = (1 << width) - 1
-    a, b = (F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0)) for text in (left, right))
+    chars = [F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0)) for text in (left, right)]
 
-    def matches(char: Column, j: Column) -> Column:
+    def matches(a: Column, char: Column, j: Column) -> Column:
         bits = F.lit(0).cast("bigint")
         for d in range(width):
             same = F.coalesce(F.get(a, j + (d - max_edits)) == char, F.lit(False))
@@ -48,36 +50,56 @@ def within_edits(left: Column, right: Column, max_edits: int) -> Column:
         return packed
 
     start = sum(((1 << (e + 1)) - 1) << (max_edits + width * e) for e in range(max_edits + 1))
-    lanes = F.aggregate(F.transform(b, matches), F.lit(start).cast("bigint"), step)
+    # one-element arrays bind the characters and the matches, so that each is worked out once
+    pair = F.array(F.struct(chars[0].alias("a"), chars[1].alias("b")))
+    found = F.transform(pair, lambda p: F.transform(p["b"], lambda char, j: matches(p["a"], char, j)))
+    lanes = F.get(F.transform(found, lambda m: F.aggregate(m, F.lit(start).cast("bigint"), step)), F.lit(0))
     apart = F.char_length(left) - F.char_length(right)
     place = F.greatest(F.lit(0), apart + (max_edits + width * max_edits))
     reached = F.call_function("shiftright", lanes, place)
     return F.when(F.abs(apart) <= max_edits, reached.bitwiseAND(1) == 1).otherwise(False)
 
 
-def segment_keys(line: Column, max_edits: int, least_chars: int, look_up: bool) -> Column:
-    """Keys a line is filed under or, with ``look_up``, those under which a partner may be filed.
+def with_segment_keys(lines: DataFrame, max_edits: int, least_chars: int, look_up: bool) -> DataFrame:
+    """One row per ``key`` a line is filed under or, with ``look_up``, under which a partner may be filed.
 
-    Lines of one length range have segments of the same length. Segment i is
-    placed from the nearer end of the line; if it is the first one that the
-    edits left whole in a suitable way, i edits at most lie before it and
-    ``max_edits - i`` behind it, which bounds how far it has moved.
+    ``lines`` has a ``line`` and its length in ``chars``. Lines of one length
+    range have segments of the same length. Segment i is placed from the
+    nearer end of the line; if it is the first one that the edits left whole
+    in a suitable way, i edits at most lie before it and ``max_edits - i``
+    behind it, which bounds how far it has moved.
     """
-    length = F.char_length(line)
-    own = F.floor(length / LENGTH_RANGE)
-    below, above = F.floor((length - max_edits) / LENGTH_RANGE), F.floor((length + max_edits) / LENGTH_RANGE)
-    ranges = [own, F.when(below != own, below).when(above != own, above)] if look_up else [own]
-    keys = []
-    for at in ranges:
-        size = F.floor(at * LENGTH_RANGE / (max_edits + 1)).cast("int")
-        for i in range(max_edits + 1):
-            moved = min(i, max_edits - i) if look_up else 0
-            for shift in range(-moved, moved + 1):
-                start = size * i if 2 * i <= max_edits else length - size * (max_edits + 1 - i)
-                start = (start + shift).cast("int")
-                key = F.xxhash64(at, F.lit(i), F.substring(line, start + 1, size))
-                keys.append(F.when((at * LENGTH_RANGE >= least_chars) & (start >= 0), key))
-    return F.array_distinct(F.array_compact(F.array(*keys)))
+    spots = []
+    for i in range(max_edits + 1):
+        moved = min(i, max_edits - i) if look_up else 0
+        for shift in range(-moved, moved + 1):
+            for longer in (0, -max_edits, max_edits) if look_up else (0,):
+                spots.append(F.struct(F.lit(i).alias("segment"), F.lit(shift).alias("shift"),
+                                      F.lit(longer).alias("longer")))
+    range_of = lambda length: F.floor(length / LENGTH_RANGE).cast("int")
+    segment, shift, longer = (F.col(f"spot.{name}") for name in ("segment", "shift", "longer"))
+    # a small expression per row, as the compiler gives up on one for all spots
+    rows = lines.withColumn("spot", F.explode(F.array(*spots))).withColumn("range", range_of(F.col("chars") + longer))
+    rows = rows.where((F.col("range") * LENGTH_RANGE >= least_chars)
+                      & ((longer == 0) | (F.col("range") != range_of(F.col("chars")))))
+    rows = rows.withColumn("size", F.floor(F.col("range") * LENGTH_RANGE / (max_edits + 1)).cast("int"))
+    start = F.when(2 * segment <= max_edits, F.col("size") * segment).otherwise(
+        F.col("chars") - F.col("size") * (max_edits + 1 - segment)) + shift
+    rows = rows.withColumn("start", start).where("start >= 0")
+    key = F.xxhash64("range", segment, F.call_function("substring", "line", F.col("start") + 1, F.col("size")))
+    return rows.withColumn("key", key).drop("spot", "range", "size", "start")
+
+
+def letter_counts(line: Column) -> Column:
+    """How often each letter a to z and the space occur."""
+    without = lambda letter: F.length(line) - F.length(F.replace(line, letter, F.lit("")))
+    return F.transform(F.array(*(F.lit(c) for c in string.ascii_lowercase + " ")), without)
+
+
+def counts_apart(left: Column, right: Column) -> Column:
+    """Sum of the differences of two letter counts; one edit changes it by 2 at most."""
+    gaps = F.zip_with(left, right, lambda a, b: F.abs(a - b))
+    return F.aggregate(gaps, F.lit(0), lambda total, gap: total + gap)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -88,11 +110,10 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _near_lines(texts: DataFrame, folder: str, max_edits: int, least_chars: int) -> DataFrame:
     """``id, no`` of the lines that are within ``max_edits`` edits of a different, earlier line."""
-    lines = _lines(texts)
-    own = F.xxhash64("line").alias("own")
-    keys = lambda look_up: F.explode(segment_keys(F.col("line"), max_edits, least_chars, look_up)).alias("key")
-    filed = lines.select(keys(False), own.alias("other")).repartition("key").distinct()
-    asked = lines.select(keys(True), own, "id", "no")
+    lines = _lines(texts).select("id", "no", "line", F.char_length("line").alias("chars"), F.xxhash64("line").alias("own"))
+    keyed = lambda lines, look_up: with_segment_keys(lines, max_edits, least_chars, look_up)
+    filed = keyed(lines, False).select("key", F.col("own").alias("other")).repartition("key").distinct()
+    asked = keyed(lines, True).select("key", "own", "id", "no")
     same = (asked["key"] == filed["key"]) & (asked["own"] != filed["other"])
     able = asked.join(filed, same, "left_semi").select("id", "no").distinct()
     able = materialize(able.groupBy("id").agg(F.collect_list("no").alias("nos")), f"{folder}/able")
@@ -101,10 +122,14 @@ def _near_lines(texts: DataFrame, folder: str, max_edits: int, least_chars: int)
     picked = texts.join(able, "id").select("id", F.split("text", "\n").alias("lines"), F.explode("nos").alias("no"))
     picked = materialize(picked.select("id", "no", F.get("lines", F.col("no")).alias("line")), f"{folder}/picked")
     firsts = picked.groupBy("line").agg(F.min(F.struct("id", "no")).alias("first"))
-    later = firsts.select("line", "first", keys(True))
-    earlier = firsts.select(F.col("line").alias("line_"), F.col("first").alias("first_"),
-                            keys(False).alias("key_"))
-    near = later.join(earlier, (F.col("key") == F.col("key_")) & (F.col("first_") < F.col("first"))
+    firsts = firsts.select("*", F.char_length("line").alias("chars"), letter_counts(F.col("line")).alias("counts"))
+    firsts = materialize(firsts, f"{folder}/firsts")
+    later = keyed(firsts, True)
+    earlier = keyed(firsts, False)
+    earlier = earlier.select(*(F.col(c).alias(f"{c}_") for c in ("key", "line", "first", "counts")))
+    # letter counts rule most pairs out before their characters are compared
+    close = counts_apart(F.col("counts"), F.col("counts_")) <= 2 * max_edits
+    near = later.join(earlier, (F.col("key") == F.col("key_")) & (F.col("first_") < F.col("first")) & close
                       & within_edits(F.col("line"), F.col("line_"), max_edits), "left_semi")
     return picked.join(near.select("line").distinct(), "line", "left_semi").select("id", "no")
 
@@ -133,7 +158,8 @@ def remove_repeated_lines(docs: DataFrame, folder: str, id_col: str = "doc_id",
     gone = gone.groupBy(F.col("id").alias("gone_id")).agg(
         F.collect_list("no").alias("gone"), F.sum("near").alias("n_near"))
     gone = materialize(gone, f"{folder}/gone")
-    both = docs.join(gone, docs[id_col] == gone["gone_id"], "left")
+    # merged at any size, so that needs measured on little data hold for much
+    both = docs.join(gone.hint("merge"), docs[id_col] == gone["gone_id"], "left")
     own = F.split(text_col, "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(own) - 1), F.col("gone"))
     left = F.when(F.col("gone").isNull(), docs[text_col]).otherwise(
