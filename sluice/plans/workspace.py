@@ -41,13 +41,13 @@ def run_token() -> str:
     return uuid.uuid4().hex[:10]
 
 
-def materialize(df, folder: str):
-    """Write ``df`` as Parquet under ``folder`` and read it back.
+def materialize(df, folder: str, **options: str):
+    """Write ``df`` as Parquet under ``folder`` and read it back; ``options`` go to the writer.
 
     This cuts the lineage like a checkpoint but runs the plan once; the
     folder lives in the shared folder, so a lost executor costs nothing.
     """
-    df.write.mode("overwrite").parquet(folder)
+    df.write.mode("overwrite").options(**options).parquet(folder)
     return df.sparkSession.read.parquet(folder)
 
 
