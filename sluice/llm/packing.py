@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sluice.llm.words import PartTable, encode_texts, in_chunks
+from sluice.plans.workspace import materialize
 
 #: Rows handed on at once, and partitions whose open sequences are joined by one task.
 ROWS_AT_ONCE, JOINED_PARTITIONS = 512, 16
@@ -176,8 +177,7 @@ def pack(docs: DataFrame, build_encoder: Callable, folder: str, id_col: str = "d
     rows = rows.withColumn("doc_id", F.col("doc_id").cast("string"))
     packed = rows.mapInPandas(lambda batches: _pack_partition(batches, build_encoder, capacity, most_open, end_id),
                               PIECES.replace("doc_id bigint", "doc_id string") + ", open boolean")
-    packed.write.option("compression", "zstd").parquet(f"{folder}/pieces")
-    packed = docs.sparkSession.read.parquet(f"{folder}/pieces")
+    packed = materialize(packed, f"{folder}/pieces", compression="zstd")
     group = F.floor(F.shiftright("sequence_id", 33) / JOINED_PARTITIONS).alias("group")
     joined = packed.where("open").groupBy(group).applyInPandas(
         lambda rows: _join_open(rows, capacity), PIECES.replace("doc_id bigint", "doc_id string"))

@@ -17,7 +17,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -149,14 +149,16 @@ def remove_repeats(docs: DataFrame, folder: str, id_col: str = "doc_id", text_co
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     texts = texts.where("id IS NOT NULL AND text IS NOT NULL")
     runs = texts.mapInArrow(lambda batches: _anchor_rows(batches, window),
-                            "anchor bigint, id bigint, start int, windows int").repartition("anchor")
-    shared = runs.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    runs = runs.join(shared.select("anchor"), "anchor", "left_semi")
+                            "anchor bigint, id bigint, start int, windows int")
+    # a document has few rows for one anchor, and the window spills a group that is larger than memory
+    same = Window.partitionBy("anchor")
+    runs = runs.select("*", F.min("id").over(same).alias("low"), F.max("id").over(same).alias("high"))
+    runs = runs.where("low < high")
     runs = runs.groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("runs"))
     cut = texts.join(runs, "id").mapInPandas(
         lambda batches: _stretches(batches, window),
         "anchor bigint, content bigint, stretch binary, id bigint, start int")
-    cut = materialize(cut, f"{folder}/stretches")
+    cut = materialize(cut, f"{folder}/stretches", compression="zstd")
     distinct = cut.groupBy("anchor", "content").agg(F.min("id").alias("id"), F.first("stretch").alias("stretch"))
     distinct = distinct.repartition("anchor").sortWithinPartitions("anchor")
     firsts = distinct.mapInPandas(lambda batches: _search_shards(batches, window),

@@ -86,22 +86,23 @@ def _leaves(nodes: DataFrame, max_bits: int) -> DataFrame:
     # each side keeps its half of the rows and those near the boundary
     kept = 0.5 + 0.07 * reach
     levels = min(MOST_LEVELS, math.ceil(math.log(max(1, count / LEAF_ROWS)) / -math.log(min(kept, 0.95))))
-    sides = []
-    for half in (0, 1):
+    root, none = F.array(F.lit(1).cast("bigint")), F.array().cast("array<bigint>")
+
+    def side(half: int):
         edges = [(m if m is not None else 16) - (reach + 1) // 2 for m in found[half * MOST_LEVELS :][:levels]]
-        tree = F.array(*(F.struct(F.lit(p).cast("bigint").alias("point"), F.lit(e).alias("edge"))
-                         for p, e in zip(points, edges, strict=False)))
 
-        def step(leaves, level, half=half):
+        def step(leaves, level):
             away = F.bit_count(_half(F.col("fp"), half).bitwiseXOR(level["point"]))
-            none = F.array().cast("array<bigint>")
             inner = F.when(away <= level["edge"] + reach, F.transform(leaves, lambda k: k * 2)).otherwise(none)
             outer = F.when(away > level["edge"], F.transform(leaves, lambda k: k * 2 + 1)).otherwise(none)
             return F.concat(inner, outer)
 
-        root = F.array(F.lit(1).cast("bigint"))
+        tree = F.array(*(F.struct(F.lit(p).cast("bigint").alias("point"), F.lit(e).alias("edge"))
+                         for p, e in zip(points, edges, strict=False)))
         leaves = F.aggregate(tree, root, step) if levels else root
-        sides.append(F.transform(leaves, lambda k, half=half: F.struct(F.lit(half).alias("half"), k.alias("leaf"))))
+        return F.transform(leaves, lambda k: F.struct(F.lit(half).alias("half"), k.alias("leaf")))
+
+    sides = [side(0), side(1)]
     return nodes.select("node", "fp", F.explode(F.concat(*sides)).alias("at")).select("node", "fp", "at.*")
 
 
