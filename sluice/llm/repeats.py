@@ -155,6 +155,11 @@ def remove_repeats(docs: DataFrame, folder: str, id_col: str = "doc_id", text_co
     runs = runs.select("*", F.min("id").over(same).alias("low"), F.max("id").over(same).alias("high"))
     runs = runs.where("low < high")
     runs = runs.groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("runs"))
+    # of equal texts only the first is searched; the others repeat all of it
+    equal = texts.select("id", F.md5("text").alias("digest"))
+    copies = equal.join(equal.groupBy("digest").agg(F.min("id").alias("first")), "digest").where("id > first")
+    copies = materialize(copies.select("id"), f"{folder}/copies")
+    runs = runs.join(copies, "id", "left_anti")
     cut = texts.join(runs, "id").mapInPandas(
         lambda batches: _stretches(batches, window),
         "anchor bigint, content bigint, stretch binary, id bigint, start int")
@@ -167,15 +172,20 @@ def remove_repeats(docs: DataFrame, folder: str, id_col: str = "doc_id", text_co
     places = F.transform("firsts", lambda first, i: F.when(first < F.col("id"), F.col("start") + i))
     hits = hits.select("id", F.filter(places, lambda p: p.isNotNull()).alias("places")).where(F.size("places") > 0)
     hits = hits.groupBy(F.col("id").alias("hit_id")).agg(F.flatten(F.collect_list("places")).alias("places"))
+    hits = hits.withColumn("whole", F.lit(False)).unionByName(
+        copies.select(F.col("id").alias("hit_id"), F.lit(None).cast("array<int>").alias("places"),
+                      F.lit(True).alias("whole")))
     hits = materialize(hits, f"{folder}/hits")
 
     @pandas_udf("text string, n_words bigint, n_removed bigint")
-    def without(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
+    def without(texts: pd.Series, places: pd.Series, copies: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, starts in zip(texts, places, strict=True):
+        for text, starts, whole in zip(texts, places, copies, strict=True):
             words = (text or "").encode("utf-8").split()
             gone = 0
-            if starts is not None and len(starts):
+            if whole is True and len(words) >= window:
+                gone, text = len(words), ""
+            elif starts is not None and len(starts):
                 turns = np.zeros(len(words) + 1, np.int64)
                 np.add.at(turns, starts, 1)
                 np.add.at(turns, np.asarray(starts) + window, -1)
@@ -184,6 +194,6 @@ def remove_repeats(docs: DataFrame, folder: str, id_col: str = "doc_id", text_co
             rows.append((text, len(words), gone))
         return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
 
-    both = docs.join(hits, docs[id_col] == hits["hit_id"], "left").withColumn("left_", without(text_col, "places"))
+    both = docs.join(hits, docs[id_col] == hits["hit_id"], "left").withColumn("left_", without(text_col, "places", "whole"))
     columns = [F.col("left_.text").alias(c) if c == text_col else docs[c] for c in docs.columns]
     return both.select(*columns, "left_.n_words", "left_.n_removed")
