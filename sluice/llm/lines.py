@@ -60,7 +60,7 @@ def within_edits(left: Column, right: Column, max_edits: int) -> Column:
     return F.when(F.abs(apart) <= max_edits, reached.bitwiseAND(1) == 1).otherwise(False)
 
 
-def with_segment_keys(lines: DataFrame, max_edits: int, least_chars: int, look_up: bool) -> DataFrame:
+def with_segment_keys(lines: DataFrame, max_edits: int, look_up: bool) -> DataFrame:
     """One row per ``key`` a line is filed under or, with ``look_up``, under which a partner may be filed.
 
     ``lines`` has a ``line`` and its length in ``chars``. Lines of one length
@@ -80,7 +80,7 @@ def with_segment_keys(lines: DataFrame, max_edits: int, least_chars: int, look_u
     segment, shift, longer = (F.col(f"spot.{name}") for name in ("segment", "shift", "longer"))
     # a small expression per row, as the compiler gives up on one for all spots
     rows = lines.withColumn("spot", F.explode(F.array(*spots))).withColumn("range", range_of(F.col("chars") + longer))
-    rows = rows.where((F.col("range") * LENGTH_RANGE >= least_chars)
+    rows = rows.where((F.col("range") * LENGTH_RANGE > max_edits)
                       & ((longer == 0) | (F.col("range") != range_of(F.col("chars")))))
     rows = rows.withColumn("size", F.floor(F.col("range") * LENGTH_RANGE / (max_edits + 1)).cast("int"))
     start = F.when(2 * segment <= max_edits, F.col("size") * segment).otherwise(
@@ -110,8 +110,9 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _near_lines(texts: DataFrame, folder: str, max_edits: int, least_chars: int) -> DataFrame:
     """``id, no`` of the lines that are within ``max_edits`` edits of a different, earlier line."""
-    lines = _lines(texts).select("id", "no", "line", F.char_length("line").alias("chars"), F.xxhash64("line").alias("own"))
-    keyed = lambda lines, look_up: with_segment_keys(lines, max_edits, least_chars, look_up)
+    lines = _lines(texts).withColumn("chars", F.char_length("line")).where(F.col("chars") >= least_chars)
+    lines = lines.withColumn("own", F.xxhash64("line"))
+    keyed = lambda lines, look_up: with_segment_keys(lines, max_edits, look_up)
     filed = keyed(lines, False).select("key", F.col("own").alias("other")).repartition("key").distinct()
     asked = keyed(lines, True).select("key", "own", "id", "no")
     same = (asked["key"] == filed["key"]) & (asked["own"] != filed["other"])
@@ -139,11 +140,11 @@ def remove_repeated_lines(docs: DataFrame, folder: str, id_col: str = "doc_id",
     """Remove lines equal to an earlier line, or within ``max_edits`` edits of a different earlier one.
 
     Lines come in the order of document id and place in the text, and all are
-    judged on the input. Lines of fewer than about ``least_chars`` characters
-    (rounded up to a length range) are only compared for equality; blank
-    lines always stay. Returns all columns of ``docs`` with the lines that
+    judged on the input. Lines of fewer than ``least_chars`` characters (which
+    has to be 16 or more) are only compared for equality; blank lines always stay. Returns all columns of ``docs`` with the lines that
     are left, and adds ``n_lines`` (before), ``n_repeated`` and ``n_near``
-    (lines removed as equal and as similar). Null texts stay null and rows
+    (lines removed as equal and as similar). Columns of ``docs`` named like an added
+    one are replaced. Null texts stay null and rows
     with a null id stay as they are. ``folder`` is a fresh shared folder.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
@@ -158,14 +159,17 @@ def remove_repeated_lines(docs: DataFrame, folder: str, id_col: str = "doc_id",
     gone = gone.groupBy(F.col("id").alias("gone_id")).agg(
         F.collect_list("no").alias("gone"), F.sum("near").alias("n_near"))
     gone = materialize(gone, f"{folder}/gone")
+    rest = [c for c in docs.columns if c not in (text_col, "n_lines", "n_repeated", "n_near")]
+    rows = docs.select(F.struct(*rest).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     # merged at any size, so that needs measured on little data hold for much
-    both = docs.join(gone.hint("merge"), docs[id_col] == gone["gone_id"], "left")
-    own = F.split(text_col, "\n")
+    both = rows.join(gone.hint("merge"), F.col("id") == F.col("gone_id"), "left")
+    own, untouched = F.split("text", "\n"), F.col("gone").isNull()
     kept = F.array_except(F.sequence(F.lit(0), F.size(own) - 1), F.col("gone"))
-    left = F.when(F.col("gone").isNull(), docs[text_col]).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get(own, i)), "\n"))
-    columns = [left.alias(c) if c == text_col else docs[c] for c in docs.columns]
-    count = F.coalesce("n_near", F.lit(0).cast("bigint"))
-    removed = F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("bigint")
-    before = F.when(docs[text_col].isNull(), 0).otherwise(F.size(own)).cast("bigint")
-    return both.select(*columns, before.alias("n_lines"), (removed - count).alias("n_repeated"), count.alias("n_near"))
+    left = F.array_join(F.transform(kept, lambda i: F.get(own, i)), "\n")
+    columns = [F.when(untouched, F.col("text")).otherwise(left).alias(c) if c == text_col else F.col("row")[c].alias(c)
+               for c in docs.columns if c in rest or c == text_col]
+    near_count = F.coalesce("n_near", F.lit(0)).cast("bigint")
+    removed = F.when(untouched, 0).otherwise(F.size("gone")).cast("bigint")
+    before = F.when(F.col("text").isNull(), 0).otherwise(F.size(own)).cast("bigint")
+    return both.select(*columns, before.alias("n_lines"), (removed - near_count).alias("n_repeated"),
+                       near_count.alias("n_near"))

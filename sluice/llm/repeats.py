@@ -142,7 +142,7 @@ def remove_repeats(docs: DataFrame, folder: str, id_col: str = "doc_id", text_co
     Returns all columns of ``docs``, with the words that are left, and adds
     ``n_words`` (before) and ``n_removed``. A text that loses words has the
     others joined by single spaces, possibly none; other texts stay as they
-    are, null included. Rows with a null id are neither changed nor searched.
+    are, null included. Columns of ``docs`` named like an added one are replaced. Rows with a null id are neither changed nor searched.
     ``folder`` is a fresh shared folder.
     """
     spark = docs.sparkSession
@@ -194,6 +194,9 @@ def remove_repeats(docs: DataFrame, folder: str, id_col: str = "doc_id", text_co
             rows.append((text, len(words), gone))
         return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
 
-    both = docs.join(hits, docs[id_col] == hits["hit_id"], "left").withColumn("left_", without(text_col, "places", "whole"))
-    columns = [F.col("left_.text").alias(c) if c == text_col else docs[c] for c in docs.columns]
-    return both.select(*columns, "left_.n_words", "left_.n_removed")
+    rest = [c for c in docs.columns if c not in (text_col, "n_words", "n_removed")]
+    rows = docs.select(F.struct(*rest).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    both = rows.join(hits, F.col("id") == F.col("hit_id"), "left").withColumn("left", without("text", "places", "whole"))
+    columns = [F.col("left.text").alias(c) if c == text_col else F.col("row")[c].alias(c)
+               for c in docs.columns if c in rest or c == text_col]
+    return both.select(*columns, "left.n_words", "left.n_removed")

@@ -40,9 +40,10 @@ def interleave(rows: DataFrame, shards: int = 16, id_col: str = "doc_id", source
     Shard sizes differ by one row at most, and each shard holds each source
     in proportion. The order depends on ``seed`` and the rows' values alone;
     rows equal in all columns are interchangeable. A null source counts as a
-    source of its own, and rows with a null id are dealt like others.
+    source of its own, and rows with a null id are dealt like others. Columns
+    already named ``shard`` or ``slot`` are replaced.
     """
-    names = rows.columns
+    names = [c for c in rows.columns if c not in ("shard", "slot")]
     total = rows.count()
     buckets = max(1, -(-total // RANKED_ROWS))
     counts = rows.groupBy(F.col(source_col).alias("source_")).agg(F.count("*").alias("of_source"))
