@@ -198,6 +198,5 @@ def late_committed_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_deletes(spark: SparkSession, root: str) -> DataFrame:
     """Accounts of the loaded snapshot that have since been removed, with the first removal time."""
-    marks = read_table(spark, root, "pk_marks")
     removals = read_table(spark, root, "account_removals")
-    return extract.snapshot_deletes(_source(spark, root, "accounts"), marks, removals, "removed_at")
+    return extract.snapshot_deletes(full_extract(spark, root), "incr_pk", removals, "removed_at")

@@ -234,16 +234,18 @@ def slice_plan(spark: SparkSession, root: str, step: int = SLICE_STEP) -> DataFr
     )
 
 
-def filtered_scan(spark: SparkSession, root: str, condition: str | None = None) -> DataFrame:
+#: Condition of the orders that a filtered scan returns by default.
+LARGE_CANCELLED = "status = 'CANCELLED' AND amount >= 100.00"
+
+
+def filtered_scan(spark: SparkSession, root: str, condition: str | None = LARGE_CANCELLED) -> DataFrame:
     """member_orders rows for which a Spark SQL condition is true.
 
     A NULL or empty condition returns every row; rows where the condition is
     false or unknown are left out.
     """
-    if condition is None:
-        condition = "status = 'CANCELLED' AND amount >= 100.00"
     df = ParquetSource(spark, root).table("member_orders")
-    return df if not condition.strip() else df.where(F.expr(condition))
+    return df if not (condition or "").strip() else df.where(F.expr(condition))
 
 
 def projected_scan(spark: SparkSession, root: str) -> DataFrame:

@@ -144,7 +144,7 @@ def insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
     updates = read_table(spark, root, "account_updates")
     candidates = merge.first_per_key(updates, KEY, ["change_id"], ["change_id"] + UPDATE_COLUMNS)
     fresh = candidates.drop("change_id")
-    _, rejected = merge.insert_if_absent(wh.read_plain("accounts"), fresh, KEY)
+    rejected = candidates.join(wh.read_plain("accounts").select(KEY), KEY, "left_semi")
     wh.write(rejected, "rejected_changes", "overwrite")
     wh.merge_ranged("accounts", fresh, KEY, lambda cur, ch: merge.insert_if_absent(cur, ch, KEY)[0])
     return wh.read_plain("accounts")

@@ -177,13 +177,7 @@ def append_cursors(wh: Warehouse, sources: list[Source], now: dt.datetime | None
             tops.append((s.db, s.table, hi + 1))
     entries = cursor_entries(wh.spark, tops, when)
     wh.write(entries, CURSOR_LOG, "append")
-    stamp = when.strftime("%Y-%m-%d %H:%M:%S")
-    listed = [(s.db, s.table) for s in sources]
-    log = wh.read(CURSOR_LOG)
-    pick = F.lit(False)
-    for db, t in listed:
-        pick = pick | ((F.col("db_name") == db) & (F.col("tbl_name") == t))
-    return log.where(pick & (F.col("data_createtime") == stamp))
+    return entries
 
 
 def late_committed(src: Source, marks: DataFrame, time_col: str) -> DataFrame:
@@ -212,16 +206,13 @@ def late_committed(src: Source, marks: DataFrame, time_col: str) -> DataFrame:
     return late.select("*", F.lit(key).cast("bigint").alias("watermark_key"), stamp.alias("watermark_time"))
 
 
-def snapshot_deletes(src: Source, marks: DataFrame, removals: DataFrame, time_col: str) -> DataFrame:
-    """Keys of the loaded snapshot that a removal log says are gone.
+def snapshot_deletes(loaded: DataFrame, key: str, removals: DataFrame, time_col: str) -> DataFrame:
+    """Keys of the loaded rows that a removal log says are gone.
 
-    The snapshot is the source rows within the stored bounds; a key cursor
-    never notices their deletion, so these keys must be deleted from the
-    targets explicitly. Returns ``key`` and the first removal time. The log
+    A key cursor never notices a deletion in the source, so these keys must
+    be deleted from the target explicitly. Returns ``key`` and the first removal time. The log
     is reduced to one row per key before the join, so a key removed many
     times costs one row.
     """
-    bounds = control_row(marks, src.db, src.table)
-    snapshot = src.df.where(bounds.condition(F.col(src.key))).select(src.key)
-    first = removals.where(F.col(src.key).isNotNull()).groupBy(src.key).agg(F.min(time_col).alias(time_col))
-    return snapshot.join(first, src.key, "inner")
+    first = removals.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(time_col).alias(time_col))
+    return loaded.select(key).join(first, key, "inner")

@@ -37,8 +37,9 @@ RANGE_LIST_CAP = 10_000
 
 
 def key_range_of(key: str, width: int):
-    """Range partition number of a key: ``floor(key / width)``."""
-    return F.floor(F.col(key) / F.lit(width)).cast("bigint")
+    """Range partition number of a key: ``floor(key / width)``, exact for all 64-bit keys."""
+    below = F.when(F.col(key) % F.lit(width) < 0, 1).otherwise(0)
+    return (F.call_function("div", F.col(key), F.lit(width)) - below).cast("bigint")
 
 
 class Warehouse:
@@ -120,14 +121,22 @@ class Warehouse:
         self.spark.sql(f"REFRESH TABLE {self.fq(name)}")
 
     def write_ranged(self, df: DataFrame, name: str, key: str, width: int = DEFAULT_RANGE_WIDTH) -> None:
-        """Create or replace ``name`` partitioned by ranges of ``width`` keys."""
-        ranged = df.withColumn(RANGE_COL, key_range_of(key, width)).hint("rebalance", RANGE_COL)
+        """Create or replace ``name`` partitioned by ranges of ``width`` keys.
+
+        The rows are worked out in full before an older table goes.
+        """
+        staged = None
         if self.exists(name):
+            staged = f"{self.location}/_staging/{name}_{uuid.uuid4().hex[:12]}"
+            df = materialize(df, staged)
             self.spark.sql(f"DROP TABLE {self.fq(name)}")
+        ranged = df.withColumn(RANGE_COL, key_range_of(key, width)).hint("rebalance", RANGE_COL)
         (ranged.write.format("parquet").option("partitionOverwriteMode", "dynamic")
          .partitionBy(RANGE_COL).saveAsTable(self.fq(name)))
         self.spark.sql(f"ALTER TABLE {self.fq(name)} SET TBLPROPERTIES ('{WIDTH_PROPERTY}' = '{width}')")
         self._layout[name] = ([RANGE_COL], width)
+        if staged:
+            remove_own_folder(self.spark, staged)
 
     def range_width(self, name: str) -> int | None:
         """Keys per range partition of ``name``, or None if it is not range partitioned."""
@@ -160,7 +169,8 @@ class Warehouse:
 
         ``merge(current_rows, changes)`` returns the new rows of the touched
         ranges. They are staged under the warehouse folder and then replace
-        exactly those partitions, so the cost follows the change set.
+        exactly those partitions, so the cost follows the change set. Ranges
+        left without rows are dropped. Changes without a key are refused.
         """
         width = self.range_width(name)
         staged_changes = f"{self.location}/_staging/{name}_{uuid.uuid4().hex[:12]}"
@@ -170,6 +180,9 @@ class Warehouse:
         if not few:
             remove_own_folder(self.spark, staged_changes)
             return
+        if any(r[0] is None for r in few):
+            remove_own_folder(self.spark, staged_changes)
+            raise ValueError(f"changes for {name} hold rows without {key}")
         current = self.read(name)
         if len(few) <= RANGE_LIST_CAP:
             current = current.where(F.col(RANGE_COL).isin([r[0] for r in few]))
@@ -178,7 +191,11 @@ class Warehouse:
         merged = merge(current.drop(RANGE_COL), changes.drop(RANGE_COL)).withColumn(
             RANGE_COL, key_range_of(key, width)
         )
-        self.overwrite_partitions(name, materialize(merged, f"{staged_changes}/merged"))
+        merged = materialize(merged, f"{staged_changes}/merged")
+        emptied = touched.join(merged.select(RANGE_COL).distinct(), RANGE_COL, "left_anti").collect()
+        self.overwrite_partitions(name, merged)
+        for row in emptied:
+            self.spark.sql(f"ALTER TABLE {self.fq(name)} DROP IF EXISTS PARTITION ({RANGE_COL} = {row[0]})")
         remove_own_folder(self.spark, staged_changes)
 
     def insert(self, df: DataFrame, name: str) -> None:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 WATERMARK_SCHEMA = "db_name string, tbl_name string, min_incr_pk bigint, max_incr_pk bigint"
 CURSOR_SCHEMA = "db_name string, tbl_name string, incr_pk bigint, data_createtime string"
-CURSOR_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+CURSOR_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
 @dataclass(frozen=True)
@@ -64,7 +64,9 @@ def latest_cursor_entries(log: DataFrame) -> DataFrame:
     exact copies collapse. ``max`` over a struct is a partial aggregate, so
     a table with a very long history is reduced before the shuffle.
     """
-    ts = F.try_to_timestamp(F.col("data_createtime"), F.lit(CURSOR_TIME_FORMAT))
+    # wall-clock time: no session time zone may reorder entries
+    written = F.col("data_createtime")
+    ts = F.when(written.rlike(CURSOR_TIME_PATTERN), written.try_cast("timestamp_ntz"))
     ranked = log.where(ts.isNotNull()).select(
         "db_name", "tbl_name",
         F.struct(ts.alias("ts"), F.col("incr_pk"), F.col("data_createtime")).alias("e"),

@@ -64,6 +64,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on its file system."""
+    fs, p = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def qualified_path(spark: SparkSession, path: str) -> str:
     """``path`` with its file system's scheme, as Spark reports file locations."""
     fs, p = _fs(spark, path)

@@ -51,7 +51,8 @@ class StepPlan:
         """Slice number of ``key`` (meaningful for keys in range)."""
         if self.last_slice == 0:
             return F.lit(0).cast("bigint")
-        raw = F.floor((key - F.lit(self.lo)) / F.lit(self.step)).cast("bigint")
+        wide = lambda value: value.cast("decimal(38,0)")
+        raw = F.call_function("div", wide(key) - wide(F.lit(self.lo)), wide(F.lit(self.step))).cast("bigint")
         return F.least(raw, F.lit(self.last_slice).cast("bigint"))
 
     def slices(self, spark: SparkSession) -> DataFrame:
@@ -96,7 +97,7 @@ def count_split(key: Column, row_count: int, parts: int) -> tuple[Column, Column
     """
     width = row_count // parts + 1
     keep = (key >= F.lit(0)) & (key < F.lit(parts * width))
-    return keep, F.floor(key / F.lit(width)).cast("bigint")
+    return keep, F.call_function("div", key, F.lit(width)).cast("bigint")
 
 
 def count_split_predicates(column: str, row_count: int, parts: int) -> list[str]:

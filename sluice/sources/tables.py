@@ -9,6 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluice.plans.workspace import is_folder
+
+#: Age difference between files of a stream that no real file reaches, so that late files are read too.
+ANY_AGE = "1000000d"
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -20,13 +25,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, root: str, name: str, **options) -> DataFrame:
-    """Read table ``name`` as a file stream, picking up files named like it.
+    """Read table ``name`` as a file stream.
 
-    The folder is watched for Parquet files called ``<name>.parquet``; new
-    files of that name in sub-folders are not considered.
+    A table kept as a folder of part files is watched for further parts, also
+    late ones; of a table that is one file, that file is read.
     """
-    schema = read_table(spark, root, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = table_path(root, name)
+    reader = spark.readStream.schema(read_table(spark, root, name).schema).option("maxFileAge", ANY_AGE)
     for key, value in options.items():
         reader = reader.option(key, value)
-    return reader.parquet(root.rstrip("/"))
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))

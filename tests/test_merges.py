@@ -109,16 +109,15 @@ def test_equi_join_counts_products_in_chunks(spark):
     assert joins.equi_join_values(a, "v", b, "v").count() == 6
     assert joins.equi_join_values(a, "v", b, "v", chunk=4).count() == 6
     assert rows(joins.intersect_values(a, "v", b, "v"), "v") == [(2,)]
-    small_a = spark.createDataFrame([(v,) for v in (1, 2, 3, 4, 6)], "v int")
-    small_b = spark.createDataFrame([(v,) for v in (2, 4, 7, 8)], "v int")
-    assert rows(joins.equi_join_values(small_a, "v", small_b, "v"), "v") == [(2,), (4,)]
+    # nothing in common, and an empty side
+    assert joins.equi_join_values(a, "v", b.where("v > 2"), "v").count() == 0
+    assert joins.equi_join_values(a.where("v = 1"), "v", b, "v").count() == 0
 
 
 def test_sorts_and_positions(spark):
-    for values, want in [([9, 2, 4, 5, 7, 8, 1], [1, 2, 4, 5, 7, 8, 9]),
-                         ([3, 2, 6, 8, 9, 10, 1], [1, 2, 3, 6, 8, 9, 10]),
-                         ([2, 3, 8, 65, 4, 6, 4163, 41, 3, 4, 3, 1, 45, 3],
-                          [1, 2, 3, 3, 3, 3, 4, 4, 6, 8, 41, 45, 65, 4163])]:
+    # ties, negative values, values in order already, one row, no rows
+    for values in ([0, -5, 0, 12, -5, 0], [-3, -2, -1], [77], []):
+        want = sorted(values)
         df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "v int, i int")
         placed = ordering.with_global_position(df.repartition(3), ["v", "i"])
         got = [r.v for r in placed.orderBy("position").collect()]
@@ -131,10 +130,10 @@ def test_merge_sorted_second_first_on_ties(spark):
     second = spark.createDataFrame([(1, "b")], "k int, v string")
     got = ordering.merge_sorted(first, second, "k", ["k"], ["k"], ["k", "v"]).orderBy("position")
     assert [r.v for r in got.collect()] == ["b", "a"]
-    ids = spark.createDataFrame([(i,) for i in (5, 3, 1, 6, 4, 2)], "k int")
-    more = spark.createDataFrame([(i,) for i in (7, 8, 9)], "k int")
-    merged = ordering.merge_sorted(more, ids, "k", ["k"], ["k"], ["k"]).orderBy("position")
-    assert [r.k for r in merged.collect()] == list(range(1, 10))
+    evens, odds = (spark.createDataFrame([(i,) for i in range(start, 20, 2)], "k int") for start in (-10, -9))
+    merged = ordering.merge_sorted(evens, odds, "k", ["k"], ["k"], ["k"]).orderBy("position")
+    assert [r.k for r in merged.collect()] == list(range(-10, 20))
+    assert ordering.merge_sorted(evens, odds.limit(0), "k", ["k"], ["k"], ["k"]).count() == 15
 
 
 def test_rank_from_end(spark):
