@@ -40,7 +40,7 @@ class WordTokenizer:
 
     marks = ".,;:!?%$#&*)"
 
-    def __init__(self, spec: str, most_parts: int = 700_000) -> None:
+    def __init__(self, spec: str, most_parts: int = 300_000) -> None:
         self.tokenizer, self.table = Tokenizer.from_str(spec), PartTable(self._encode_parts, most_parts)
         suffix = json.loads(spec)["model"].get("end_of_word_suffix")
         vocabulary = self.tokenizer.get_vocab()

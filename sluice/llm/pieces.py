@@ -124,7 +124,7 @@ class PieceEncoder:
     spaced_words = regex.compile(f"{MARKER}*[^{MARKER}]+|{MARKER}+")
     words_at_once = 64
 
-    def __init__(self, data: bytes, most_parts: int = 500_000) -> None:
+    def __init__(self, data: bytes, most_parts: int = 300_000) -> None:
         self.model = PieceModel(data)
         self.normalizer, self.tokenizer = self.model.normalizer(), self.model.tokenizer()
         self.reference = sentencepiece.SentencePieceProcessor(model_proto=data)

@@ -66,10 +66,18 @@ class CompressionScorer:
         middle[0], spread[0] = 0, 1
         rows = (rows - middle) / spread
         weights = np.zeros(rows.shape[1])
+
+        def loss(own: np.ndarray) -> float:
+            return float(np.logaddexp(0, (1 - 2 * labels) * (rows @ own)).sum() + own @ own / 2)
+
         for _ in range(rounds):
             chance = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-            slope = rows.T @ (rows * (chance * (1 - chance))[:, None]) + 0.1 * np.eye(len(weights))
-            weights += np.linalg.solve(slope, rows.T @ (labels - chance) - 0.1 * weights)
+            slope = rows.T @ (rows * (chance * (1 - chance))[:, None]) + np.eye(len(weights))
+            step = np.linalg.solve(slope, rows.T @ (labels - chance) - weights)
+            # a full step can overshoot where the curve is flat
+            while loss(weights + step) > loss(weights) and np.abs(step).max() > 1e-9:
+                step = step / 2
+            weights = weights + step
         self.weights = (middle, spread, weights)
 
     def scores(self, texts) -> np.ndarray:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Characters of text whose words are looked up together.
-CHARS_AT_ONCE = 1 << 22
+CHARS_AT_ONCE = 1 << 21
 
 
 def in_chunks(texts: list[str | None], most_chars: int = CHARS_AT_ONCE) -> Iterator[list[str]]:
