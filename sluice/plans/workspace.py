@@ -14,6 +14,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Lets Spark delete a query's shuffle files as soon as the query ends, not when the driver next collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured on the session."""
@@ -46,8 +49,16 @@ def materialize(df, folder: str, **options: str):
 
     This cuts the lineage like a checkpoint but runs the plan once; the
     folder lives in the shared folder, so a lost executor costs nothing.
+    Shuffle files of the write go when it ends, so that the steps of a long
+    job don't add up on the executors' disks.
     """
-    df.write.mode("overwrite").options(**options).parquet(folder)
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("overwrite").options(**options).parquet(folder)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.parquet(folder)
 
 
