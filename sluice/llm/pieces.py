@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers
 
-from sluice.llm.words import PartTable, encode_texts, in_chunks
+from sluice.llm.words import PartTable, encode_texts, in_chunks, one_by_one
 
 MARKER = "▁"
 #: Piece types of the model file, and the model type of merged pairs.
@@ -205,7 +205,7 @@ def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model)
-        for batch in batches:
+        for batch in one_by_one(batches):
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
                 texts = [t or "" for t in part.column(1).to_numpy(zero_copy_only=False)]

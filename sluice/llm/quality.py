@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from sluice.llm.words import one_by_one
+
 #: Size of a dictionary, characters of one text that go into it, and compression level.
 DICTIONARY_BYTES, EXAMPLE_CHARS, LEVEL = 128 << 10, 2_000, 3
 
@@ -112,7 +114,7 @@ def quality_score(text, scorer: CompressionScorer):
 
     @pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
+        for batch in one_by_one(batches):
             yield pd.Series(scorer.scores(batch.tolist()), dtype="float64")
 
     return score(text)

@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from sluice.llm.fm_index import FMIndex
-from sluice.llm.words import in_chunks
+from sluice.llm.words import in_chunks, one_by_one
 from sluice.plans.workspace import materialize
 
 #: Words of an anchor, and words that one index should hold.
-ANCHOR_WORDS, INDEXED_WORDS = 6, 1_000_000
+ANCHOR_WORDS, INDEXED_WORDS = 6, 500_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -65,7 +65,7 @@ def _anchors(texts: list[str], window: int) -> Iterator[tuple[int, np.ndarray, n
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in one_by_one(batches):
         ids, done = batch.column(0).to_numpy(), 0
         for texts in in_chunks(batch.column(1).to_numpy(zero_copy_only=False)):
             found = [(np.full(len(a), ids[done + i]), a, b, n) for i, a, b, n in _anchors(texts, window)]
@@ -79,7 +79,7 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
 
 def _stretches(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd.DataFrame]:
     """Cut the text around each run of windows out of its document."""
-    for batch in batches:
+    for batch in one_by_one(batches):
         rows = []
         for own, text, runs in zip(batch["id"], batch["text"], batch["runs"], strict=True):
             words = text.encode("utf-8").split()
@@ -119,7 +119,7 @@ def _search_shards(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd.
         return pd.DataFrame({"anchor": rows["anchor"], "content": rows["content"], "firsts": firsts})
 
     held, words = [], 0
-    for batch in batches:
+    for batch in one_by_one(batches):
         held.append(batch)
         words += int(batch["stretch"].map(lambda s: s.count(b" ") + 2).sum())
         if words >= INDEXED_WORDS:

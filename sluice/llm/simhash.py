@@ -25,6 +25,7 @@ from pyspark.sql.functions import pandas_udf
 from sluice.llm.cells import deal_into_cells
 from sluice.llm.graph import components
 from sluice.llm.unions import unite
+from sluice.llm.words import one_by_one
 from sluice.plans.workspace import materialize
 
 #: Seed of the shingle hashes, and the most shingles whose bits are counted at once.
@@ -61,7 +62,7 @@ def fingerprint_column(text, shingle_words: int):
 
     @pandas_udf("bigint")
     def fingerprints(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in texts:
+        for batch in one_by_one(texts):
             yield pd.Series([text_fingerprint(t, shingle_words) for t in batch], dtype="int64")
 
     return fingerprints(text)

@@ -1,15 +1,25 @@
-"""Token ids of many texts, encoding each distinct word a single time."""
+"""Texts in pieces that fit in memory, and their token ids, encoding each distinct word a single time."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 
 #: Characters of text whose words are looked up together.
 CHARS_AT_ONCE = 1 << 21
+Batch = TypeVar("Batch")
+
+
+def one_by_one(batches: Iterator[Batch]) -> Iterator[Batch]:
+    """The batches in turn, giving back what Arrow keeps of used ones; Python workers outlive their tasks."""
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
 
 
 def in_chunks(texts: list[str | None], most_chars: int = CHARS_AT_ONCE) -> Iterator[list[str]]:
