@@ -82,14 +82,15 @@ def replay_from_offsets(spark: SparkSession, root: str) -> DataFrame:
     The stored offset is one past the last record produced before the cut;
     partitions without one start at their earliest offset.
     """
-    records = _records(spark, root)
-    starts = messages.stored_offsets(records, ntz(REPLAY_BEFORE))
-    return messages.replay_from(records, starts)
+    archive = read_table(spark, root, "topic_records")
+    starts = messages.stored_offsets(archive, ntz(REPLAY_BEFORE))
+    # copies collapse last, among the records that are left
+    return messages.dedupe(messages.replay_from(archive, starts))
 
 
 def replay_backlog(spark: SparkSession, root: str) -> DataFrame:
     """How much a replay from the stored offsets would read, per topic partition."""
-    records = _records(spark, root)
+    records = read_table(spark, root, "topic_records")
     return messages.replay_backlog(records, messages.stored_offsets(records, ntz(REPLAY_BEFORE)))
 
 
@@ -126,17 +127,20 @@ def external_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_query(spark: SparkSession, root: str) -> DataFrame:
-    """Databases of the session catalog with their table counts.
+    """Databases of the session catalog, with the tables and rows registered by this run.
 
     The source tables are first registered as external tables in a database
-    of their own, so they can be queried by name with SQL.
+    of their own and then counted by name with SQL. Other databases have
+    zero for both counts.
     """
     wh = Warehouse(spark)
-    for name in ("accounts", "member_orders", "couriers", "topic_records", "text_lines", "org_units"):
+    names = ("accounts", "member_orders", "couriers", "topic_records", "text_lines", "org_units")
+    for name in names:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.fq(name)} USING parquet LOCATION '{table_path(root, name)}'")
-    databases = [r[0] for r in spark.sql("SHOW DATABASES").collect()]
-    counts = [(db, spark.sql(f"SHOW TABLES IN `{db}`").where("NOT isTemporary").count()) for db in databases]
-    return spark.createDataFrame(counts, "namespace string, n_tables bigint")
+    counts = spark.sql(" UNION ALL ".join(
+        f"SELECT '{wh.db}' AS namespace, '{name}' AS table_name, count(*) AS n_rows FROM {wh.fq(name)}" for name in names))
+    counts = counts.groupBy("namespace").agg(F.count("table_name").alias("n_tables"), F.sum("n_rows").alias("n_rows"))
+    return spark.sql("SHOW DATABASES").join(counts, "namespace", "left").na.fill(0)
 
 
 def publish_records(spark: SparkSession, root: str) -> DataFrame:

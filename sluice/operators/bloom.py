@@ -9,9 +9,8 @@ concatenated), so ``("ab", "c")`` and ``("a", "bc")`` are different keys.
 Positions use double hashing: ``(h1 + i * h2) mod m`` for ``i < k`` with two
 independent 64-bit xxHash values of the key.
 
-The filter takes about ``1.2`` bytes per key at a 1% error rate. It is
-broadcast to the probe only when its size is below ``broadcast_limit``;
-larger filters are joined by word index with a shuffle.
+The filter takes about ``1.2`` bytes per key at a 1% error rate. Spark
+decides by its measured size whether it is broadcast to the probe.
 """
 
 from __future__ import annotations
@@ -23,7 +22,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 # Seed of the second hash, which gives the step between positions.
 _STEP_SEED = 0x2545F491
-BROADCAST_LIMIT = 64 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -79,8 +77,7 @@ def build(keys: DataFrame, fields: list[str], spec: BloomSpec) -> DataFrame:
     )
 
 
-def probe(probes: DataFrame, fields: list[str], ids: list[str], bloom: DataFrame, spec: BloomSpec,
-          broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
+def probe(probes: DataFrame, fields: list[str], ids: list[str], bloom: DataFrame, spec: BloomSpec) -> DataFrame:
     """``ids`` plus ``might_contain`` for every probe row.
 
     False means the key was certainly not inserted; a probe with a NULL
@@ -91,8 +88,7 @@ def probe(probes: DataFrame, fields: list[str], ids: list[str], bloom: DataFrame
     exploded = probes.where(present).select(*ids, F.explode(positions(cols, spec)).alias("p")).select(
         *ids, F.floor(F.col("p") / 64).cast("bigint").alias("word_idx"), (F.col("p") % 64).cast("int").alias("bit")
     )
-    table = F.broadcast(bloom) if spec.size_bytes <= broadcast_limit else bloom
-    hits = exploded.join(table, "word_idx").select(
+    hits = exploded.join(bloom, "word_idx").select(
         *ids, (F.call_function("shiftrightunsigned", F.col("bits"), F.col("bit")).bitwiseAND(F.lit(1)) == 1).alias("hit")
     )
     tested = hits.groupBy(*ids).agg(F.bool_and("hit").alias("might_contain"))

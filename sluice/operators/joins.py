@@ -14,22 +14,12 @@ from pyspark.sql import Column, DataFrame, functions as F
 PAIR_CHUNK = 1_000_000
 
 
-def semi_join(rows: DataFrame, row_key: Column | str, keys: DataFrame, key: Column | str,
-              key_list_cap: int | None = None) -> DataFrame:
-    """Rows of ``rows`` whose key occurs among ``keys`` (each row at most once).
-
-    With ``key_list_cap``, a key set of at most that many distinct values is
-    turned into an ``IN`` list, which a JDBC or Parquet source evaluates
-    itself; larger key sets are joined. The cap bounds what the driver holds.
-    """
+def semi_join(rows: DataFrame, row_key: Column | str, keys: DataFrame, key: Column | str) -> DataFrame:
+    """Rows of ``rows`` whose key occurs among ``keys`` (each row at most once)."""
     row_key = F.col(row_key) if isinstance(row_key, str) else row_key
     key = F.col(key) if isinstance(key, str) else key
     # distinct first: partial aggregation sends a hot key across the shuffle once per task
     probe = keys.select(key.alias("__semi_key")).where(F.col("__semi_key").isNotNull()).distinct()
-    if key_list_cap is not None:
-        few = probe.limit(key_list_cap + 1).collect()
-        if len(few) <= key_list_cap:
-            return rows.where(row_key.isin([r[0] for r in few])) if few else rows.limit(0)
     return rows.join(probe, row_key == F.col("__semi_key"), "left_semi")
 
 

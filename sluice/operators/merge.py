@@ -38,11 +38,15 @@ def _typed(target: DataFrame, cols: list[str]) -> list[Column]:
 def upsert(target: DataFrame, changes: DataFrame, key: str, update_cols: list[str]) -> DataFrame:
     """Insert new keys whole and replace only ``update_cols`` of existing keys.
 
-    ``changes`` holds one row per key. A NULL in an update column
+    ``changes`` holds one row per key; a repeated or missing key is an error. A NULL in an update column
     overwrites; a match marker, not ``coalesce``, decides which side wins.
     Target columns missing from ``changes`` are NULL for new keys.
     """
-    src = changes.select(key, *_typed(target, update_cols), F.lit(True).alias("__hit")).alias("s")
+    new = changes.select(key, F.struct(*_typed(target, update_cols)).alias("__new")).groupBy(key).agg(
+        F.any_value("__new").alias("__new"), F.count(F.lit(1)).alias("__rows"))
+    refused = F.raise_error(F.lit(f"changes hold a row without {key} or several rows for one")).cast("boolean")
+    hit = F.when(F.col(key).isNotNull() & (F.col("__rows") == 1), True).otherwise(refused)
+    src = new.select(key, "__new.*", hit.alias("__hit")).alias("s")
     joined = target.alias("t").join(src, on=key, how="full")
     out = []
     for c in target.columns:

@@ -51,10 +51,10 @@ def replay_from(records: DataFrame, starts: DataFrame) -> DataFrame:
     """Records at or after their partition's stored ``next_offset``.
 
     Position is decided by offset only. ``starts`` has one row per topic
-    partition; adaptive execution measures it after it is computed and
-    broadcasts it when it is under the broadcast threshold.
+    partition, a number that the brokers' configuration bounds, and is sent to
+    all executors, so that no record is shuffled by its few partitions.
     """
-    joined = records.join(starts, ["topic", "partition"], "left")
+    joined = records.join(F.broadcast(starts), ["topic", "partition"], "left")
     keep = F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))
     return joined.where(keep).select(*records.columns)
 
@@ -96,12 +96,12 @@ def kafka_sink_options(servers: str, topic: str, acks: str = "all", security: di
 
 
 def replay_backlog(records: DataFrame, starts: DataFrame) -> DataFrame:
-    """Per topic partition: where a replay starts, the last offset, and records to read."""
+    """Per topic partition: where a replay starts, the last offset, and records to read, copies once."""
     offsets = records.groupBy("topic", "partition").agg(
         F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")
     )
     backlog = replay_from(records, starts).groupBy("topic", "partition").agg(
-        F.count(F.lit(1)).alias("n_backlog")
+        F.count_distinct("offset").alias("n_backlog")
     )
     return (
         offsets.join(starts, ["topic", "partition"], "left")

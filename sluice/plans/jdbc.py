@@ -23,16 +23,16 @@ WRITE_MODES = ("append", "overwrite")
 _NESTED = (T.ArrayType, T.MapType, T.StructType, T.BinaryType, T.DayTimeIntervalType, T.YearMonthIntervalType)
 
 
-def column_types(schema: T.StructType, string_width: int = 255) -> str:
-    """``createTableColumnTypes`` for a schema; nested and binary columns are rejected."""
+def column_types(schema: T.StructType, widths: dict[str, int] | None = None) -> str:
+    """``createTableColumnTypes`` for a schema; nested and binary columns are rejected.
+
+    Text columns named in ``widths`` get that width; others keep the
+    database's type for text of any length.
+    """
     bad = [f.name for f in schema.fields if isinstance(f.dataType, _NESTED)]
     if bad:
         raise TypeError(f"columns {bad} have types a database table cannot hold")
-    out = []
-    for f in schema.fields:
-        if isinstance(f.dataType, T.StringType):
-            out.append(f"{f.name} VARCHAR({string_width})")
-    return ", ".join(out)
+    return ", ".join(f"{name} VARCHAR({width})" for name, width in (widths or {}).items())
 
 
 def _quote(name: str, dialect: str) -> str:
@@ -84,9 +84,9 @@ class JdbcTarget:
             writer = writer.option("createTableColumnTypes", column_types_ddl)
         writer.jdbc(self.url, table, properties=self.properties)
 
-    def create_if_missing(self, df: DataFrame, table: str, string_width: int = 255) -> None:
+    def create_if_missing(self, df: DataFrame, table: str, widths: dict[str, int] | None = None) -> None:
         """Create ``table`` from the frame's schema unless it exists (no rows written)."""
-        ddl = column_types(df.schema, string_width)
+        ddl = column_types(df.schema, widths)
         writer = df.limit(0).write.mode("ignore")
         if ddl:
             writer = writer.option("createTableColumnTypes", ddl)

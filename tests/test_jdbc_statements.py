@@ -20,7 +20,8 @@ def test_merge_statement_mysql():
 
 def test_column_types_reject_nested():
     ok = T.StructType([T.StructField("id", T.LongType()), T.StructField("s", T.StringType())])
-    assert column_types(ok, 80) == "s VARCHAR(80)"
+    assert column_types(ok) == ""
+    assert column_types(ok, {"s": 80}) == "s VARCHAR(80)"
     bad = T.StructType([T.StructField("tags", T.ArrayType(T.StringType()))])
     with pytest.raises(TypeError):
         column_types(bad)

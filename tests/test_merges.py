@@ -16,6 +16,14 @@ def test_upsert_null_overwrites_and_inserts(spark):
     assert rows(got, "k", "u", "o") == [(1, None, "x"), (2, "b", None)]
 
 
+@pytest.mark.parametrize("keys", [(1, 1), (None, 2)])
+def test_upsert_refuses_repeated_and_missing_keys(spark, keys):
+    target = spark.createDataFrame([(1, "a")], "k int, u string")
+    changes = spark.createDataFrame([(k, "b") for k in keys], "k int, u string")
+    with pytest.raises(Exception, match="without k or several"):
+        merge.upsert(target, changes, "k", ["u"]).collect()
+
+
 def test_upsert_last_change_wins_and_is_idempotent(spark):
     target = spark.createDataFrame([], "k int, u string, o string")
     changes = spark.createDataFrame([(3, 1, "a"), (3, 2, "b"), (3, 2, "b")], "k int, seq int, u string")
@@ -99,8 +107,8 @@ def test_semi_join_nulls_and_duplicates(spark):
     keys = spark.createDataFrame([(1,), (1,), (None,)], "k int")
     table = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "k int, v string")
     assert rows(joins.semi_join(table, "k", keys, "k"), "k", "v") == [(1, "a")]
-    assert rows(joins.semi_join(table, "k", keys, "k", key_list_cap=5), "k", "v") == [(1, "a")]
-    assert joins.semi_join(table, "k", keys.limit(0), "k", key_list_cap=5).count() == 0
+    assert rows(joins.semi_join(table, "k", keys, "k"), "k", "v") == [(1, "a")]
+    assert joins.semi_join(table, "k", keys.limit(0), "k").count() == 0
 
 
 def test_equi_join_counts_products_in_chunks(spark):
