@@ -5,7 +5,9 @@ in a document with a smaller id. Each window is filed under an anchor, its
 phrase of ``ANCHOR_WORDS`` words with the smallest hash, so equal windows
 share their anchor. Only text around anchors found in two or more documents
 goes on to the index shards, each distinct stretch of it once; there, an
-FM-index finds all places of every window by backward search.
+FM-index finds all places of every window by backward search. Anchors with too
+much text for one shard, as in a footer of very many documents, have their
+windows grouped by a hash of all their words instead.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -27,6 +29,10 @@ from sluice.plans.workspace import materialize
 
 #: Words of an anchor, and words that one index should hold.
 ANCHOR_WORDS, INDEXED_WORDS = 6, 500_000
+#: Words around one anchor, over all documents, up to which they are indexed together.
+SHARED_WORDS = 20_000
+#: Rows cut out of long documents that are handed on together.
+ROWS_AT_ONCE = 50_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -78,15 +84,23 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
 
 
 def _stretches(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd.DataFrame]:
-    """Cut the text around each run of windows out of its document."""
+    """Cut the text around each run of windows out of its document; of common anchors, a hash of each window."""
+    columns = ["anchor", "content", "stretch", "id", "start"]
     for batch in one_by_one(batches):
         rows = []
         for own, text, runs in zip(batch["id"], batch["text"], batch["runs"], strict=True):
             words = text.encode("utf-8").split()
             for run in runs:
-                part = b" ".join(words[run["start"] : run["start"] + run["windows"] + window - 1])
-                rows.append((run["anchor"], xxhash.xxh3_64_intdigest(part) - (1 << 63), part, own, run["start"]))
-        yield pd.DataFrame(rows, columns=["anchor", "content", "stretch", "id", "start"])
+                # a common anchor's windows go apart, so that equal ones meet whatever is around them
+                size = 1 if run["common"] else run["windows"]
+                for start in range(run["start"], run["start"] + run["windows"], size):
+                    part = b" ".join(words[start : start + size + window - 1])
+                    content = xxhash.xxh3_64_intdigest(part) - (1 << 63)
+                    rows.append((run["anchor"], content, None if run["common"] else part, own, start))
+                    if len(rows) >= ROWS_AT_ONCE:
+                        yield pd.DataFrame(rows, columns=columns)
+                        rows = []
+        yield pd.DataFrame(rows, columns=columns)
 
 
 def first_documents(stretches: list[bytes], ids: np.ndarray, window: int) -> list[np.ndarray]:
@@ -150,11 +164,12 @@ def remove_repeats(docs: DataFrame, folder: str, id_col: str = "doc_id", text_co
     texts = texts.where("id IS NOT NULL AND text IS NOT NULL")
     runs = texts.mapInArrow(lambda batches: _anchor_rows(batches, window),
                             "anchor bigint, id bigint, start int, windows int")
-    # a document has few rows for one anchor, and the window spills a group that is larger than memory
-    same = Window.partitionBy("anchor")
-    runs = runs.select("*", F.min("id").over(same).alias("low"), F.max("id").over(same).alias("high"))
-    runs = runs.where("low < high")
-    runs = runs.groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("runs"))
+    # counted before the shuffle, so that no task gets all rows of a common anchor
+    around = F.sum(F.col("windows") + window).alias("words")
+    shared = runs.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"), around)
+    shared = shared.where("low < high").select("anchor", (F.col("words") > SHARED_WORDS).alias("common"))
+    runs = runs.join(materialize(shared, f"{folder}/shared"), "anchor")
+    runs = runs.groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "windows", "common")).alias("runs"))
     # of equal texts only the first is searched; the others repeat all of it
     equal = texts.select("id", F.md5("text").alias("digest"))
     copies = equal.join(equal.groupBy("digest").agg(F.min("id").alias("first")), "digest").where("id > first")
@@ -164,10 +179,13 @@ def remove_repeats(docs: DataFrame, folder: str, id_col: str = "doc_id", text_co
         lambda batches: _stretches(batches, window),
         "anchor bigint, content bigint, stretch binary, id bigint, start int")
     cut = materialize(cut, f"{folder}/stretches", compression="zstd")
-    distinct = cut.groupBy("anchor", "content").agg(F.min("id").alias("id"), F.first("stretch").alias("stretch"))
+    distinct = cut.where("stretch IS NOT NULL").groupBy("anchor", "content").agg(
+        F.min("id").alias("id"), F.first("stretch").alias("stretch"))
     distinct = distinct.repartition("anchor").sortWithinPartitions("anchor")
     firsts = distinct.mapInPandas(lambda batches: _search_shards(batches, window),
                                   "anchor bigint, content bigint, firsts array<bigint>")
+    windows = cut.where("stretch IS NULL").groupBy("anchor", "content").agg(F.min("id").alias("first"))
+    firsts = firsts.unionByName(windows.select("anchor", "content", F.array("first").alias("firsts")))
     hits = cut.select("anchor", "content", "id", "start").join(firsts, ["anchor", "content"])
     places = F.transform("firsts", lambda first, i: F.when(first < F.col("id"), F.col("start") + i))
     hits = hits.select("id", F.filter(places, lambda p: p.isNotNull()).alias("places")).where(F.size("places") > 0)

@@ -60,7 +60,9 @@ def test_simhash_links_every_close_pair(spark, monkeypatch, leaf_rows):
     assert len(found) == len(rows) and by_id[None].component_id is None
 
 
-def test_repeated_passages_match_brute_force(spark):
+@pytest.mark.parametrize("shared_words", [20_000, 100])
+def test_repeated_passages_match_brute_force(spark, monkeypatch, shared_words):
+    monkeypatch.setattr(repeats, "SHARED_WORDS", shared_words)
     rows, window = made_up_docs(), 13
     found = repeats.remove_repeats(spark.createDataFrame(rows, DOCS), new_run_dir(spark, "repeats"), window=window)
     assert found.columns == ["doc_id", "text", "id", "gone", "n_words", "n_removed"]
@@ -78,6 +80,18 @@ def test_repeated_passages_match_brute_force(spark):
     assert got[0].text is None and got[None].text == rows[-1][1]
 
 
+def test_a_footer_of_all_documents_is_never_indexed_in_one_piece(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "SHARED_WORDS", 1_000)
+    footer = " ".join(f"footer{i}" for i in range(15))
+    texts = [" ".join([*(f"a{i}x{j}" for j in range(20)), footer, *(f"b{i}x{j}" for j in range(20))]) for i in range(200)]
+    folder = new_run_dir(spark, "repeats")
+    found = repeats.remove_repeats(spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string"), folder)
+    assert {(r.doc_id > 0, r.n_removed) for r in found.collect()} == {(False, 0), (True, 15)}
+    indexed = spark.read.parquet(f"{folder}/stretches").groupBy("anchor").agg(
+        F.sum(F.size(F.split(F.col("stretch").cast("string"), " "))).alias("words"))
+    assert indexed.where("words > 1000").count() == 0
+
+
 def edits(a: str, b: str) -> int:
     before = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
