@@ -9,7 +9,7 @@ any difference between the two shows up in the result.
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -130,18 +130,27 @@ class PieceEncoder:
         self.reference = sentencepiece.SentencePieceProcessor(model_proto=data)
         self.table = PartTable(self._encode_parts, most_parts)
         self.begins = np.array([p.startswith(MARKER) for p, _, _ in self.model.pieces])
+        #: Words of the table that the library encodes otherwise.
         self.differing: set[str] = set()
 
     def _each(self, parts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
 
-    def _compare(self, parts: list[str], found: list[list[int]]) -> None:
-        """Note the texts that the library encodes otherwise; it sets the first marker itself."""
-        texts = [p[1:].replace(MARKER, " ") for p in parts]
+    def _compare(self, groups: list[list[str]], found: dict[str, list[int]]) -> None:
+        """Note the words that the library encodes otherwise; it sets the first marker itself."""
+        texts = ["".join(g)[1:].replace(MARKER, " ") for g in groups]
         expected = self.reference.encode(texts, num_threads=1)
-        self.differing.update(p for p, t, a, b in zip(parts, texts, found, expected, strict=True) if t and a != b)
+        for group, text, ids in zip(groups, texts, expected, strict=True):
+            if text and ids != [i for p in group for i in found[p]]:
+                if len(group) > 1:
+                    self._compare([[p] for p in group], found)
+                # words that only differ side by side all count
+                if self.differing.isdisjoint(group):
+                    self.differing.update(group)
 
     def _encode_parts(self, parts: list[str]) -> list[list[int]]:
+        if not self.table.codes:
+            self.differing.clear()
         single = [p for p in parts if p[:1] == MARKER and MARKER not in p[1:]] if self.model.words_apart else []
         known = set(single)
         others = [p for p in parts if p not in known]
@@ -154,12 +163,22 @@ class PieceEncoder:
             own = [ids[a:b] for a, b in zip(starts, [*starts[1:], len(ids)], strict=True)]
             found.update(zip(group, own if len(own) == len(group) else self._each(group), strict=True))
         if self.model.add_prefix and not self.model.drop_extra_space:
-            self._compare(joined, [[i for p in g for i in found[p]] for g in groups])
-            self._compare([p for p in others if p[:1] == MARKER], [found[p] for p in others if p[:1] == MARKER])
+            self._compare(groups, found)
+            self._compare([[p] for p in others if p[:1] == MARKER], found)
         return [found[p] for p in parts]
 
-    def _spaced(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """Ids of texts of any form."""
+    def _with_parity(self, words: pa.ListArray, cut: Callable) -> list[tuple[np.ndarray, bool]]:
+        """Ids of each text, and whether the library encodes all its words the same way."""
+        ids = list(encode_texts(words, cut, self.table))
+        if not self.differing:
+            return [(i, True) for i in ids]
+        known = words.flatten().dictionary_encode()
+        differs = np.array([p in self.differing for p in cut(known.dictionary)[0]], bool)[known.indices.to_numpy()]
+        ends = np.concatenate([[0], np.cumsum(differs)])[words.offsets.to_numpy()]
+        return list(zip(ids, (np.diff(ends) == 0).tolist(), strict=True))
+
+    def _spaced(self, texts: list[str]) -> list[tuple[np.ndarray, bool]]:
+        """Ids and parity of texts of any form."""
         parts = []
         for text in texts:
             text = self.normalizer.normalize_str(text) if self.normalizer else text
@@ -167,20 +186,19 @@ class PieceEncoder:
             parts.append(self.spaced_words.findall(text) if self.model.words_apart else [text][: len(text)])
         ends = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int32)
         words = pa.ListArray.from_arrays(pa.array(ends), pa.array([w for p in parts for w in p], pa.string()))
-        return encode_texts(words, lambda found: [found.to_numpy(zero_copy_only=False).tolist()], self.table)
+        return self._with_parity(words, lambda found: [found.to_numpy(zero_copy_only=False).tolist()])
 
-    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
-        """Ids of each text in turn; none for null."""
+    def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, bool]]:
+        """Ids of each text in turn, none for null, and whether the library encodes all its words the same way."""
         # single spaces between words need no look at the text itself
         able = self.model.words_apart and self.model.add_prefix and self.normalizer is None
         marked = lambda found: [[MARKER + w for w in found.to_numpy(zero_copy_only=False).tolist()]]
         for chunk in in_chunks(texts):
             plain = [able and t != "" and t[0] != " " and "  " not in t and MARKER not in t for t in chunk]
             easy = pc.split_pattern(pa.array([t for t, p in zip(chunk, plain, strict=True) if p], pa.string()), " ")
-            first = encode_texts(easy, marked, self.table)
+            first = self._with_parity(easy, marked)
             second = self._spaced([t for t, p in zip(chunk, plain, strict=True) if not p])
-            # one table serves both, so the first is finished before the second looks up its words
-            found = iter(list(first)), iter(list(second))
+            found = iter(first), iter(second)
             yield from (next(found[not p]) for p in plain)
 
     def decode(self, ids: list) -> list[str]:
@@ -200,7 +218,7 @@ def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
     Returns per row its id, ``ids`` (array of int, empty for null and empty
     texts), ``restored`` (whether decoding gives the text back, up to the
     model's normalisation) and ``parity`` (whether the ``sentencepiece``
-    library encodes all words of the batch the same way).
+    library encodes all words of the text the same way).
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,15 +227,15 @@ def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
                 texts = [t or "" for t in part.column(1).to_numpy(zero_copy_only=False)]
-                encoder.differing.clear()
-                ids = [i.astype(np.int32) for i in encoder.encode(texts)]
+                found = list(encoder.encode(texts))
+                ids = [i.astype(np.int32) for i, _ in found]
                 clean = [encoder.normalizer.normalize_str(t) for t in texts] if encoder.normalizer else texts
                 restored = [a == b for a, b in zip(encoder.decode(ids), clean, strict=True)]
                 ends = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
                 flat = np.concatenate([*ids, np.empty(0, np.int32)])
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)), pa.array(restored),
-                     pa.array([not encoder.differing] * len(texts))], ["id", "ids", "restored", "parity"])
+                     pa.array([same for _, same in found])], ["id", "ids", "restored", "parity"])
 
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     out = rows.mapInArrow(encoded, "id bigint, ids array<int>, restored boolean, parity boolean")

@@ -111,3 +111,21 @@ def test_pieces_match_the_sentencepiece_library(spark):
                for i, t in enumerate(TEXTS))
     texts = {r[0]: r[1] for r in found.select("doc_id", pieces.decode_pieces(F.col("ids"), model)).collect()}
     assert texts == {i: t or "" for i, t in enumerate(TEXTS)}
+
+
+def test_parity_follows_the_words_of_each_text():
+    encoder = pieces.PieceEncoder(vocabulary("piece_bpe_32k.model").read_bytes())
+    library = encoder.reference
+
+    class OtherLibrary:
+        """Stands for a library that encodes one word in its own way."""
+
+        def encode(self, texts, num_threads):
+            return [[0] if "river" in t.split(" ") else library.encode(t) for t in texts]
+
+    encoder.reference = OtherLibrary()
+    texts = ["the river runs", "rain falls", " a  river", None]
+    for _ in range(2):
+        assert [same for _, same in encoder.encode(texts)] == [False, True, False, True]
+    encoder.table.most_parts = 0
+    assert [same for _, same in encoder.encode(texts)] == [False, True, False, True]
