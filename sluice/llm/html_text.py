@@ -3,7 +3,8 @@
 Markup is stripped to lines, one per block element. Menus, adverts and other
 page furniture leave empty lines. The text length summed over a sliding
 window of lines rises steeply where the article begins (the surge point) and
-falls to nothing where it ends (the dive point); the lines between are kept.
+falls to nothing where it ends (the dive point); the lines between are kept,
+and so are short blocks next to them in the same container.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table tbody tfoot thead "
     "tr ul".split())
+#: Blocks that only group or hold lines of the container around them.
+PARTS = frozenset("blockquote dd dl dt figcaption figure hgroup li ol pre table tbody tfoot thead tr ul".split())
 #: Elements without content, and those whose content isn't markup.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
@@ -39,6 +42,9 @@ FURNITURE_NAMES = frozenset(
 #: Elements that hold an article, and those whose names describe the whole page.
 ARTICLES, WHOLE = frozenset(["article", "main"]), frozenset(["html", "body", "main"])
 
+#: What page furniture leaves behind.
+EMPTY = ("", 0, False, frozenset())
+
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)", re.S)
@@ -59,18 +65,30 @@ def _is_furniture(tag: str, attributes: str, inside_article: bool) -> bool:
     return bool(names & FURNITURE_NAMES) or HIDDEN.search(attributes) is not None
 
 
-def page_lines(page: str) -> list[tuple[str, int, bool]]:
-    """Lines of a page as ``(text, characters outside links, in an article)``; furniture leaves empty lines."""
-    lines: list[tuple[str, int, bool]] = []
-    stack: list[tuple[str, bool]] = []  # open elements; whether they begin page furniture
+def page_lines(page: str) -> list[tuple[str, int, bool, frozenset[int]]]:
+    """Lines of a page as ``(text, characters outside links, in an article, places)``; furniture leaves empty lines.
+
+    The places are the block that holds the line and the container around it.
+    """
+    lines: list[tuple[str, int, bool, frozenset[int]]] = []
+    stack: list[tuple[str, bool, int]] = []  # open elements; whether they begin page furniture; where they begin
     parts: list[str] = []
     linked = at = 0
 
+    def places() -> frozenset[int]:
+        own = None
+        for tag, _, start in reversed(stack):
+            if tag in BLOCKS and own is None:
+                own = start
+            elif tag in BLOCKS and tag not in PARTS:
+                return frozenset([own, start])
+        return frozenset([own or 0, 0])
+
     def flush(article: bool) -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            lines.append((text, max(0, len(text) - linked), article))
+            lines.append((text, max(0, len(text) - linked), article, places()))
         parts.clear()
         linked = 0
 
@@ -83,11 +101,11 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
     while at < len(page):
         found = TAG.search(page, at)
         end = found.start() if found else len(page)
-        dropped = any(bad for _, bad in stack)
+        dropped = any(bad for _, bad, _ in stack)
         if end > at and not dropped:
             text = page[at:end]
             parts.append(text)
-            if any(tag == "a" for tag, _ in stack):
+            if any(tag == "a" for tag, *_ in stack):
                 linked += len(text)
         if not found:
             break
@@ -96,7 +114,7 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
         if not tag:
             continue
         tag = tag.lower()
-        article = any(t in ARTICLES for t, _ in stack)
+        article = any(t in ARTICLES for t, *_ in stack)
         if tag in BLOCKS and not dropped:
             flush(article)
             close("p")
@@ -107,28 +125,29 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
         elif tag not in VOID and not attributes.endswith("/"):
             bad = _is_furniture(tag, attributes, article)
             if bad and not dropped and not article and tag in BLOCKS:
-                lines.extend([("", 0, False)] * WINDOW)
+                lines.extend([EMPTY] * WINDOW)
             if tag in RAW:
                 stop = re.compile(rf"</{tag}\b[^>]*(?:>|\Z)", re.I).search(page, at)
                 at = stop.end() if stop else len(page)
             else:
-                stack.append((tag, bad))
-    flush(any(t in ARTICLES for t, _ in stack))
+                stack.append((tag, bad, at))
+    flush(any(t in ARTICLES for t, *_ in stack))
     return lines
 
 
 def main_text(page: str | None) -> str:
     """The article of a page, its blocks joined by an empty line; empty if there is none."""
     lines = page_lines(page or "")
-    if any(article for *_, article in lines):
-        # a page that marks its article says itself where the text is
-        lines = [line if line[2] else ("", 0, False) for line in lines]
+    marked = sum(own for _, own, article, _ in lines if article)
+    if any(line[2] for line in lines) and 2 * marked >= sum(own for _, own, *_ in lines):
+        # the page says itself where the text is; less than half of it would be teasers beside the story
+        lines = [line if line[2] else EMPTY for line in lines]
         weights = [len(text) for text, *_ in lines]
     else:
-        weights = [own if 2 * own > len(text) else 0 for text, own, _ in lines]
+        weights = [own if 2 * own > len(text) else 0 for text, own, *_ in lines]
     sums = [sum(weights[i : i + WINDOW]) for i in range(len(lines))]
     surge = min(SURGE_CHARS, max(sums, default=0) / 2)
-    kept: list[str] = []
+    kept: set[int] = set()
     start = 0
     while start < len(lines):
         if not sums[start]:
@@ -136,9 +155,12 @@ def main_text(page: str | None) -> str:
             continue
         dive = next((i for i in range(start, len(lines)) if not sums[i]), len(lines))
         if max(sums[start:dive]) >= surge:
-            kept.extend(text for text, *_ in lines[start:dive] if text)
+            kept.update(range(start, dive))
         start = dive
-    return "\n\n".join(kept)
+    # a title above a share bar or a last line below an advert is too short for a surge of its own
+    around = frozenset().union(*(lines[i][3] for i in kept if weights[i]))
+    kept.update(i for i, line in enumerate(lines) if weights[i] and line[3] & around)
+    return "\n\n".join(lines[i][0] for i in sorted(kept) if lines[i][0])
 
 
 @pandas_udf(StringType())

@@ -37,6 +37,20 @@ def test_main_text_without_marked_article():
     assert [main_text(x) for x in (None, "", "<", "<p", "plain", "<!-- open")] == ["", "", "<", "", "plain", ""]
 
 
+def test_main_text_beside_marked_teasers():
+    story = "".join(f"<p>Sentence number {i} of a story that goes on for a while.</p>" for i in range(5))
+    cards = "".join(f'<article><a href="/{i}">Another story</a><p>Read it.</p></article>' for i in range(3))
+    assert main_text(f"<body><div>{story}</div><div>{cards}</div></body>").count("Sentence number") == 5
+
+
+def test_main_text_keeps_short_blocks_of_the_story():
+    story = "".join(f"<p>Sentence number {i} of a story that goes on for a while.</p>" for i in range(5))
+    page = (f'<body><div><h1>Title</h1><div class="share">Send</div>{story}<div class="ad">Buy</div><ul><li>The end.</li>'
+            '</ul></div><div class="ad">Buy</div><div><p>Imprint</p></div></body>')
+    text = main_text(page)
+    assert text.startswith("Title\n\nSentence number 0") and text.endswith("\n\nThe end.")
+
+
 def test_main_text_column(spark):
     rows = spark.createDataFrame([(None,), ("<p>a</p>",)], "html string")
     assert [r[0] for r in rows.select(extract_main_text("html")).collect()] == ["", "a"]
