@@ -32,13 +32,18 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 #: Elements whose text is never the article's, and words in class, id or role that say the same.
 FURNITURE = frozenset(
-    "nav footer aside form head script style noscript template textarea title button select option label svg math "
-    "iframe object audio video canvas dialog menu xmp noembed noframes".split())
+    "nav footer aside form head script style noscript template textarea title button select option label svg "
+    "annotation annotation-xml iframe object audio video canvas dialog menu xmp noembed noframes".split())
 FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising adsense banner breadcrumb breadcrumbs comment comments "
     "complementary contentinfo consent cookie cookies dialog disqus footer gdpr login masthead menu modal nav navbar "
     "navigation newsletter notice notices notification pagination popup promo promotion related search share sharing "
     "sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Class names that say so inside an article, as a whole, and those of articles that are comments.
+INNER_NAMES = FURNITURE_NAMES - {"banner", "masthead"} | frozenset(
+    "comment-list comment-respond comments-area related-posts share-buttons social-share".split())
+COMMENTS = frozenset(["comment", "comments", "comment-body"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 #: Elements that hold an article, and those whose names describe the whole page.
 ARTICLES, WHOLE = frozenset(["article", "main"]), frozenset(["html", "body", "main"])
 
@@ -49,6 +54,7 @@ TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)", re.S)
 NAMING = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+CLASSES = re.compile(r"(?<![\w-])(?:class|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 
 
@@ -57,12 +63,16 @@ def _is_furniture(tag: str, attributes: str, inside_article: bool) -> bool:
         return True
     if not attributes or tag in WHOLE:
         return False
-    names = {w for value in NAMING.findall(attributes) for w in re.split(r"[^a-z]+", value.lower())}
     if tag == "article" or inside_article:
-        names -= {"banner", "masthead"}
-    if tag == "article":
-        return bool(names & {"comment", "comments"})
-    return bool(names & FURNITURE_NAMES) or HIDDEN.search(attributes) is not None
+        # ids and parts of names speak of the article's subject here, as in "related-work"
+        names = {w for value in CLASSES.findall(attributes) for w in value.strip("\"'").lower().split()}
+        if tag == "article":
+            return bool(names & COMMENTS)
+        named = tag not in HEADINGS and bool(names & INNER_NAMES)
+    else:
+        named = any(w in FURNITURE_NAMES for value in NAMING.findall(attributes)
+                    for w in re.split(r"[^a-z]+", value.lower()))
+    return named or HIDDEN.search(attributes) is not None
 
 
 def page_lines(page: str) -> list[tuple[str, int, bool, frozenset[int]]]:

@@ -51,6 +51,14 @@ def test_main_text_keeps_short_blocks_of_the_story():
     assert text.startswith("Title\n\nSentence number 0") and text.endswith("\n\nThe end.")
 
 
+def test_main_text_keeps_sections_named_after_their_subject():
+    page = """<article class="post has-comments"><h1>On work</h1><section id="related-work"><p>Others did it.</p></section>
+      <h2 id="search-methods" class="search">Search</h2><div class="social-history"><p>It was so.</p></div>
+      <p>As <math><mi>a</mi><mo>=</mo><mn>1</mn><annotation>a = 1</annotation></math> says.</p>
+      <div class="wide share"><p>Send it</p></div></article>"""
+    assert main_text(page) == "On work\n\nOthers did it.\n\nSearch\n\nIt was so.\n\nAs a=1 says."
+
+
 def test_main_text_column(spark):
     rows = spark.createDataFrame([(None,), ("<p>a</p>",)], "html string")
     assert [r[0] for r in rows.select(extract_main_text("html")).collect()] == ["", "a"]
