@@ -17,6 +17,9 @@ from pyspark.sql import SparkSession
 # Lets Spark delete a query's shuffle files as soon as the query ends, not when the driver next collects garbage.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Ending of files that Hadoop is still copying.
+COPYING = "._COPYING_"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured on the session."""
@@ -87,6 +90,29 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(p).toString().rstrip("/")
 
 
+def skipped_files(spark: SparkSession, folder: str) -> list[str]:
+    """Files under ``folder`` that hold something but that Spark's readers skip for their names, as relative paths."""
+    fs, root = _fs(spark, folder)
+    start, found, names = len(qualified_path(spark, folder)) + 1, fs.listFiles(root, True), []
+    while found.hasNext():
+        status = found.next()
+        name = status.getPath().toString()[start:]
+        *folders, own = name.split("/")
+        hidden = lambda part: part.startswith(".") or part.endswith(COPYING) or (part[:1] == "_" and "=" not in part)
+        # folders named like Parquet's summary files are read
+        inside = any(hidden(f) and not f.startswith(("_metadata", "_common_metadata")) for f in folders)
+        if (inside or hidden(own)) and status.getLen():
+            names.append(name)
+    return names
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one file, also from one file system to another."""
+    (from_fs, from_path), (to_fs, to_path) = _fs(spark, source), _fs(spark, target)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy(from_fs, from_path, to_fs, to_path, False, conf)
+
+
 def finished_subfolders(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """Names of the sub-folders of ``folder`` starting with ``prefix`` that hold a finished write."""
     fs, root = _fs(spark, folder)

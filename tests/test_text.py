@@ -2,6 +2,7 @@ from hypothesis import given, settings, strategies as st
 
 from sluice.jobs import text as jobs
 from sluice.operators import text as ops
+from sluice.sources.text import read_text_files
 from tests.oracle import assert_same
 
 
@@ -59,3 +60,12 @@ def test_two_source_count_does_not_depend_on_the_split(spark, lines, cut):
     whole = {r.word: r.n for r in ops.word_count(df).collect()}
     assert split == whole
     assert sum(whole.values()) == df.select(ops.split_tokens_col("value").alias("t")).selectExpr("sum(size(t))").collect()[0][0]
+
+
+def test_files_with_hidden_names_are_read(spark, tmp_path):
+    names = ["a.txt", "_b.txt", ".c", "_d/e.txt", "f/.g/h", "_metadata_i/j", "_k=1", "l._COPYING_", "m/_n+ %20.txt"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(exist_ok=True, parents=True)
+        (tmp_path / name).write_text(f"one {name}\ntwo\n")
+    found = read_text_files(spark, str(tmp_path)).collect()
+    assert sorted((r.file_name, r.value) for r in found) == sorted((n, v) for n in names for v in (f"one {n}", "two"))
