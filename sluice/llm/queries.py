@@ -12,7 +12,21 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import html_text, lines, packing, pieces, quality, repeats, sharding, simhash, topk, vectors
+from sluice.llm import (
+    html_text,
+    lines,
+    packing,
+    periodic,
+    pieces,
+    quality,
+    repeats,
+    sharding,
+    simhash,
+    token_counts,
+    topk,
+    vectors,
+    whitening,
+)
 from sluice.plans.workspace import new_run_dir
 from sluice.sources.tables import read_table
 
@@ -98,3 +112,57 @@ def vector_groups(spark: SparkSession, root: str) -> DataFrame:
     """Vectors of the same label linked at a cosine of 0.98 or more, and which of each group is kept."""
     linked = vectors.linked_vectors(read_table(spark, root, "embeddings"), new_run_dir(spark, "vectors"))
     return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def document_tokens(spark: SparkSession, root: str, most_tokens: int = 512) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than ``most_tokens``."""
+    counted = token_counts.token_count("text", vocabulary("byte_bpe_50k.json").decode("utf-8"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    docs = read_table(spark, root, "documents").select("doc_id", size.alias("n_bytes"), counted.alias("n_tokens"))
+    return docs.withColumn("over_limit", F.col("n_tokens") > most_tokens)
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 32 whitened components with the largest variance of every vector, on components scaled to whole numbers.
+
+    ``deviation`` is the squared distance from the mean, times the squared
+    number of vectors; null where it doesn't fit. Vectors of another length
+    than most are left out, like those with null or non-finite components.
+    """
+    rows = read_table(spark, root, "embeddings")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64) + 1_000_000)
+    # the condition guards the arithmetic as well, whatever order it runs in
+    rows = rows.select("vec_id", F.when(finite, scaled).alias("vector")).where("vector IS NOT NULL")
+    rows = rows.where(F.size("vector") == whitening.usual_width(rows, "vector"))
+    learnt = whitening.fit_whitening(rows, "vector", most_components=32)
+    exact = "decimal(38,0)"
+    apart = F.zip_with("vector", F.array(*map(F.lit, learnt.sums)).cast("array<bigint>"),
+                       lambda x, total: (x * F.lit(learnt.count) - total).cast("decimal(19,0)"))
+    deviation = F.aggregate(apart, F.lit(0).cast(exact), lambda total, gap: (total + gap * gap).cast(exact))
+    turned = rows.select("vec_id", deviation.try_cast("bigint").alias("deviation"),
+                         F.posexplode(whitening.whiten("vector", learnt)).alias("at", "whitened"))
+    explained = F.get(F.array(*map(F.lit, learnt.explained.tolist())).cast("array<double>"), F.col("at"))
+    return turned.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(learnt.count).cast("bigint").alias("n"),
+                         "deviation", "whitened", explained.alias("explained"),
+                         F.lit(whitening.identity_error(rows, learnt)).alias("identity_error"))
+
+
+def run_digest(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Periodic runs of each document as counts and checksums, with the run that repeats most often.
+
+    Of runs that repeat equally often the first counts, then the one of
+    shorter period. Expects ``doc_id`` and the text.
+    """
+    found = docs.select("doc_id", periodic.periodic_runs(text_col, least_words=24, least_repeats=3).alias("found"))
+    found = found.select("doc_id", "found.runs", "found.text")
+    best = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    lines_ = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]),
+                                                      F.lit("\n")))
+    found = found.select("doc_id", F.size("runs").cast("bigint").alias("n_runs"), best.alias("best"),
+                         F.sha2(F.array_join(lines_, ""), 256).alias("runs_sha256"),
+                         F.sha2("text", 256).alias("collapsed_sha256"))
+    milli = F.floor(F.col("best.length") * 1000 / F.col("best.period"))
+    return found.select("doc_id", "n_runs", "best.start", "best.length", "best.period", milli.alias("exponent_milli"),
+                        "runs_sha256", "collapsed_sha256")
