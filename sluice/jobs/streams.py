@@ -8,12 +8,12 @@ stopped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sluice.plans.warehouse import Warehouse
 from sluice.plans.workspace import new_run_dir
 from sluice.sources.tables import read_table, stream_table
-from sluice.streaming import records, upserts
+from sluice.streaming import balances, records, upserts
 
 SUBSCRIBED = ["member-signin", "order-status"]
 MICRO_BATCH = {"processingTime": "3 seconds"}
@@ -38,6 +38,15 @@ SELECT incr_pk, login_name, grade, points, is_vip, balance, data_status, update_
 WHERE rn = 1
 """
 
+POINTS_BALANCE_SQL = r"""
+WITH entries AS (
+  SELECT DISTINCT "partition", "timestamp", key, value FROM topic_records WHERE topic = 'points-ledger'),
+parsed AS (SELECT try_cast(regexp_extract(value, '^(-?[0-9]+)\|(-?[0-9]+)\|', 1) AS BIGINT) AS account_id,
+                  try_cast(regexp_extract(value, '^(-?[0-9]+)\|(-?[0-9]+)\|', 2) AS INTEGER) AS delta FROM entries)
+SELECT account_id, count(*) AS n_entries, sum(delta) AS balance FROM parsed
+WHERE account_id IS NOT NULL AND delta IS NOT NULL GROUP BY 1
+"""
+
 
 def topic_values(spark: SparkSession, root: str, trigger: dict | None = None) -> DataFrame:
     """Values of member-signin and order-status records, in 3-second micro-batches."""
@@ -72,3 +81,16 @@ def stream_upsert_sink(spark: SparkSession, root: str) -> DataFrame:
     upserts.upsert_stream(changes, wh, "accounts_latest", "incr_pk", "change_id", f"{run}/checkpoint")
     cols = [c for c in read_table(spark, root, "account_updates").columns if c != "change_id"]
     return wh.read("accounts_latest").select(*cols)
+
+
+def points_balance(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
+    """Points of every account from the stream of ledger messages, retried messages counting once.
+
+    Messages that are no ledger entry are set aside, see ``balances.malformed_records``.
+    """
+    run = run_dir or new_run_dir(spark, "points_balance")
+    ledger = stream_table(spark, root, "topic_records", maxFilesPerTrigger=1).where("topic = 'points-ledger'")
+    # keys and values as a broker delivers them
+    ledger = ledger.withColumns({c: F.col(c).cast("binary") for c in ("key", "value")})
+    balances.keep_balances(ledger, run)
+    return balances.balances(spark, run)

@@ -90,3 +90,18 @@ def unescape_text(spark: SparkSession, root: str) -> DataFrame:
 def text_export_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Count lines that do not survive escaping and decoding unchanged."""
     return ops.round_trip_check(read_table(spark, root, "text_lines"), "value")
+
+
+FILE_WORD_WEIGHTS_SQL = """
+WITH words AS (SELECT file_name, unnest(string_split(value, ' ')) AS word FROM text_lines),
+counts AS (SELECT file_name, word, count(*) AS n FROM words WHERE word <> '' GROUP BY 1, 2),
+holding AS (SELECT word, count(*) AS n_files FROM counts GROUP BY 1)
+SELECT file_name, word, n, n_files,
+       n * ln((SELECT count(DISTINCT file_name) FROM text_lines) / n_files::DOUBLE) AS weight
+FROM counts JOIN holding USING (word)
+"""
+
+
+def file_word_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Every word of every text file with its weight: high if it is frequent there and rare elsewhere."""
+    return ops.word_weights(read_table(spark, root, "text_lines"), "file_name")

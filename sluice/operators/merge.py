@@ -118,3 +118,37 @@ def schema_report(target_cols: list[str], source_cols: list[str]):
         s = source_cols[i] if i < len(source_cols) else None
         rows.append((i + 1, t, s, t is not None and s is not None and t == s))
     return rows
+
+
+def latest_events(changes: DataFrame, removals: DataFrame, key: str, cols: list[str], order: list[str],
+                  removed_at: str) -> DataFrame:
+    """What a log of changes and removals leaves to do: one row per key.
+
+    Events apply in time order, the first of ``order`` being a change's time;
+    at equal times a removal comes last. ``removed`` tells whether the key was
+    removed at some time, and ``changed`` holds ``cols`` of the last change
+    after the last removal, or null. Repeated events don't matter.
+    """
+    ends = removals.groupBy(key).agg(F.max(removed_at).alias("__gone"))
+    # the last change of all is after the last removal, or no change is
+    last = changes.groupBy(key).agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("changed"),
+                                    F.max(order[0]).alias("__changed_at"))
+    both = last.join(ends, key, "full")
+    alive = F.col("__gone").isNull() | (F.col("__changed_at") > F.col("__gone"))
+    return both.select(key, F.col("__gone").isNotNull().alias("removed"), F.when(alive, F.col("changed")).alias("changed"))
+
+
+def replay_events(target: DataFrame, events: DataFrame, key: str, cols: list[str]) -> DataFrame:
+    """The target after the events of ``latest_events``.
+
+    A removed row goes. A change replaces ``cols``, nulls included, or inserts
+    a row whose other columns are null, also where the row was removed before.
+    """
+    types = dict(target.dtypes)
+    joined = target.withColumn("__held", F.lit(True)).join(events, key, "full")
+    stays = F.coalesce("__held", F.lit(False)) & ~F.coalesce("removed", F.lit(False))
+    changed = F.col("changed").isNotNull()
+    out = [F.col(c) if c == key
+           else F.when(changed, F.col(f"changed.{c}").cast(types[c])).otherwise(F.col(c)).alias(c) if c in cols
+           else F.when(stays, F.col(c)).alias(c) for c in target.columns]
+    return joined.where(stays | changed).select(*out)

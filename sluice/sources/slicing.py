@@ -168,3 +168,27 @@ def stride_predicates(column: str, lower: int, upper: int, parts: int) -> list[s
         else:
             preds.append(f"{lo_clause} AND {hi_clause}")
     return preds
+
+
+def balanced_cuts(rows: DataFrame, column: str, parts: int) -> list[int]:
+    """``parts - 1`` rising keys that cut a table into parts of nearly equal row count.
+
+    Tasks summarise their keys and the summaries are merged, so nothing is
+    sorted or shuffled. A part is off by at most a hundredth of its fair size,
+    for keys that occur once. Cuts are found as 64-bit floats, so keys beyond
+    2**53 are told apart only to that precision. An empty table is cut at 1, 2
+    and so on.
+    """
+    places = [i / parts for i in range(1, parts)]
+    # two cuts, each off by a share of 1 / accuracy of all rows, bound a part
+    found = rows.agg(F.percentile_approx(column, places, 400 * parts)).first()[0]
+    return found or list(range(1, parts))
+
+
+def half_open_predicates(column: str, cuts: list[int]) -> list[str]:
+    """Conditions that every key, also one below or above all cuts, satisfies exactly one of.
+
+    They serve as ``predicates`` of a parallel database read.
+    """
+    between = [f"{column} >= {a} AND {column} < {b}" for a, b in zip(cuts, cuts[1:])]
+    return [f"{column} < {cuts[0]}", *between, f"{column} >= {cuts[-1]}"]
