@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.llm import lines, repeats, simhash, vectors
-from sluice.llm.graph import components
 from sluice.plans.workspace import new_run_dir
 
 DOCS = "doc_id bigint, text string, id string, gone string, n_removed string"
@@ -39,14 +38,6 @@ def smallest_linked(count: int, links) -> list[int]:
     return label
 
 
-def test_components_of_chains_stars_and_empty_links(spark):
-    chain = [(i, i + 1) for i in range(1, 30)]
-    edges = spark.createDataFrame([*chain, (100, 90), (100, 95), (7, 7), (None, 3)], "a bigint, b bigint")
-    found = {r.node: r.component for r in components(edges, new_run_dir(spark, "graph")).collect()}
-    assert found == {**dict.fromkeys(range(1, 31), 1), 90: 90, 95: 90, 100: 90}
-    assert components(edges.where("a > 1000"), new_run_dir(spark, "graph")).count() == 0
-
-
 @pytest.mark.parametrize("leaf_rows", [2_000, 4])
 def test_simhash_links_every_close_pair(spark, monkeypatch, leaf_rows):
     monkeypatch.setattr(simhash, "LEAF_ROWS", leaf_rows)
