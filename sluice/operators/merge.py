@@ -35,6 +35,17 @@ def _typed(target: DataFrame, cols: list[str]) -> list[Column]:
     return [F.col(c).cast(types[c]).alias(c) for c in cols]
 
 
+def _one_per_key(changes: DataFrame, key: str, needed: bool) -> DataFrame:
+    """The changes as they are; an error if two rows share a key or, where keys are ``needed``, one has none."""
+    cols = [c for c in changes.columns if c != key]
+    rows = changes.select(key, F.struct(F.lit(True).alias("__hit"), *cols).alias("__row")).groupBy(key).agg(
+        F.any_value("__row").alias("__row"), F.count(F.lit(1)).alias("__rows"))
+    refused = F.raise_error(F.lit(f"changes hold a row without {key} or several rows for one")).cast("boolean")
+    held = F.col(key).isNotNull() if needed else F.lit(True)
+    hit = F.when(held & (F.col("__rows") == 1), F.col("__row.__hit")).otherwise(refused)
+    return rows.where(hit).select(key, *(F.col(f"__row.{c}").alias(c) for c in cols))
+
+
 def upsert(target: DataFrame, changes: DataFrame, key: str, update_cols: list[str]) -> DataFrame:
     """Insert new keys whole and replace only ``update_cols`` of existing keys.
 
@@ -68,8 +79,10 @@ def replace_rows(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
 def insert_if_absent(target: DataFrame, candidates: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Add candidates whose key is not in the target; return (target, rejected).
 
-    ``candidates`` holds one row per key; target columns it lacks are NULL.
+    ``candidates`` holds one row per key, a repeated or missing key is an
+    error; target columns it lacks are NULL.
     """
+    candidates = _one_per_key(candidates, key, needed=True)
     fresh = candidates.join(target.select(key), key, "left_anti")
     rejected = candidates.join(target.select(key), key, "left_semi")
     types = dict(target.dtypes)
@@ -82,8 +95,10 @@ def insert_if_absent(target: DataFrame, candidates: DataFrame, key: str) -> tupl
 def update_by_key(target: DataFrame, changes: DataFrame, key: str, payload: list[str]) -> tuple[DataFrame, DataFrame]:
     """Replace ``payload`` of matching target rows; return (target, unmatched keys).
 
-    Never inserts. ``changes`` holds one row per key; NULLs overwrite.
+    Never inserts. ``changes`` holds one row per key, a repeated key is an
+    error; a missing one matches nothing. NULLs overwrite.
     """
+    changes = _one_per_key(changes, key, needed=False)
     src = changes.select(key, *_typed(target, payload), F.lit(True).alias("__hit")).alias("s")
     joined = target.alias("t").join(src, on=key, how="left")
     out = [

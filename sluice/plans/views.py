@@ -7,7 +7,9 @@ into one frame and computed in a single job.
 
 from __future__ import annotations
 
+import hashlib
 import re
+from collections import Counter
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -18,8 +20,16 @@ SNAPSHOT_SCHEMA = "db_name string, tbl_name string, known boolean, n_rows bigint
 INCREMENT_SCHEMA = SNAPSHOT_SCHEMA + ", upper_bound bigint"
 
 
-def view_name(kind: str, db: str, table: str) -> str:
-    return re.sub(r"[^A-Za-z0-9_]", "_", f"{kind}_{db}_{table}")
+def view_names(kind: str, tables: list[tuple[str, str]]) -> dict[tuple[str, str], str]:
+    """``<kind>_<db>_<table>`` for every (db, table), other characters than letters and digits as underscores.
+
+    Tables that would share a name, which Spark reads without regard to case,
+    get a checksum of their own behind it.
+    """
+    plain = {own: re.sub(r"[^A-Za-z0-9_]", "_", "_".join([kind, *own])) for own in tables}
+    uses = Counter(name.lower() for name in plain.values())
+    mark = lambda own: hashlib.sha256("\0".join(own).encode()).hexdigest()[:12]
+    return {own: name if uses[name.lower()] == 1 else f"{name}_{mark(own)}" for own, name in plain.items()}
 
 
 def _stats(df: DataFrame, key: str, db: str, table: str, extra: list | None = None) -> DataFrame:
@@ -41,13 +51,15 @@ def snapshot_views(spark: SparkSession, marks: DataFrame, known: dict[str, tuple
     """
     parts = []
     unknown = []
-    for db, table, lo, hi in marks.select("db_name", "tbl_name", "min_incr_pk", "max_incr_pk").collect():
+    rows = marks.select("db_name", "tbl_name", "min_incr_pk", "max_incr_pk").collect()
+    names = view_names("snapshot", [(row[0], row[1]) for row in rows])
+    for db, table, lo, hi in rows:
         if table not in known:
             unknown.append((db, table, False, None, None, None))
             continue
         df, key = known[table]
         snap = df.where(Bounds(lo, hi).condition(F.col(key)))
-        snap.createOrReplaceTempView(view_name("snapshot", db, table))
+        snap.createOrReplaceTempView(names[db, table])
         parts.append(_stats(snap, key, db, table))
     parts.append(spark.createDataFrame(unknown, SNAPSHOT_SCHEMA))
     return reduce(DataFrame.unionByName, parts)
@@ -62,7 +74,9 @@ def incremental_views(spark: SparkSession, marks: DataFrame, known: dict[str, tu
     uppers: dict[str, int | None] = {}
     parts = []
     unknown = []
-    for db, table, _lo, hi in marks.select("db_name", "tbl_name", "min_incr_pk", "max_incr_pk").collect():
+    rows = marks.select("db_name", "tbl_name", "min_incr_pk", "max_incr_pk").collect()
+    names = view_names("increment", [(row[0], row[1]) for row in rows])
+    for db, table, _lo, hi in rows:
         if table not in known:
             unknown.append((db, table, False, None, None, None, None))
             continue
@@ -72,7 +86,7 @@ def incremental_views(spark: SparkSession, marks: DataFrame, known: dict[str, tu
         upper = uppers[table]
         lo = None if hi is None else hi + 1
         inc = df.limit(0) if upper is None else df.where(Bounds(lo, upper).condition(F.col(key)))
-        inc.createOrReplaceTempView(view_name("increment", db, table))
+        inc.createOrReplaceTempView(names[db, table])
         parts.append(_stats(inc, key, db, table, [F.lit(upper).cast("bigint").alias("upper_bound")]))
     parts.append(spark.createDataFrame(unknown, INCREMENT_SCHEMA))
     return reduce(DataFrame.unionByName, parts)

@@ -123,20 +123,28 @@ class Warehouse:
     def write_ranged(self, df: DataFrame, name: str, key: str, width: int = DEFAULT_RANGE_WIDTH) -> None:
         """Create or replace ``name`` partitioned by ranges of ``width`` keys.
 
-        The rows are worked out in full before an older table goes.
+        The new table is complete before it takes the name of an older one, so
+        a failed write leaves that as it was. Like other versions, the files of
+        the older table stay.
         """
-        staged = None
-        if self.exists(name):
-            staged = f"{self.location}/_staging/{name}_{uuid.uuid4().hex[:12]}"
-            df = materialize(df, staged)
-            self.spark.sql(f"DROP TABLE {self.fq(name)}")
+        fresh = f"{name}__v_{uuid.uuid4().hex[:12]}"
         ranged = df.withColumn(RANGE_COL, key_range_of(key, width)).hint("rebalance", RANGE_COL)
         (ranged.write.format("parquet").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(RANGE_COL).saveAsTable(self.fq(name)))
-        self.spark.sql(f"ALTER TABLE {self.fq(name)} SET TBLPROPERTIES ('{WIDTH_PROPERTY}' = '{width}')")
+         .option("path", f"{self.location}/{fresh}").partitionBy(RANGE_COL).saveAsTable(self.fq(fresh)))
+        self.spark.sql(f"ALTER TABLE {self.fq(fresh)} SET TBLPROPERTIES ('{WIDTH_PROPERTY}' = '{width}')")
+        rename = lambda old, new: self.spark.sql(f"ALTER TABLE {self.fq(old)} RENAME TO {self.fq(new)}")
+        replaced = f"{fresh}_replaced" if self.exists(name) else None
+        if replaced:
+            rename(name, replaced)
+        try:
+            rename(fresh, name)
+        except Exception:
+            if replaced:
+                rename(replaced, name)
+            raise
+        if replaced:
+            self.spark.sql(f"DROP TABLE {self.fq(replaced)}")
         self._layout[name] = ([RANGE_COL], width)
-        if staged:
-            remove_own_folder(self.spark, staged)
 
     def range_width(self, name: str) -> int | None:
         """Keys per range partition of ``name``, or None if it is not range partitioned."""

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sluice.sources.tables import read_table
+from sluice.sources.tables import read_table, table_path
 
 
 def _tag_predicates(df: DataFrame, predicates: list[str], tag: str) -> DataFrame:
@@ -59,10 +59,9 @@ class ParquetSource:
         return self.table(name)
 
     def query(self, sql: str, tables: list[str]) -> DataFrame:
-        """Run SQL over the named tables, exposed as temporary views."""
-        for name in tables:
-            self.table(name).createOrReplaceTempView(name)
-        return self.spark.sql(sql)
+        """Run a SELECT over the named tables; they are known to this query only."""
+        known = ", ".join(f"`{name}` AS (SELECT * FROM parquet.`{table_path(self.root, name)}`)" for name in tables)
+        return self.spark.sql(f"WITH {known} SELECT * FROM ({sql})")
 
 
 @dataclass

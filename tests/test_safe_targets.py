@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from sluice.functions.text import unescape_java
 from sluice.jobs.scans import filtered_scan
 from sluice.operators import merge
+from sluice.plans.views import view_names
 from sluice.plans.warehouse import Warehouse, key_range_of
 from sluice.plans.watermarks import latest_cursor_entries
 from sluice.plans.workspace import new_run_dir
+from sluice.sources.handles import ParquetSource
 from sluice.sources.slicing import StepPlan
 from sluice.sources.tables import read_table, stream_table
 
@@ -47,6 +49,62 @@ def test_failed_rewrite_leaves_the_old_table(spark):
     assert keys(wh.read_plain("t")) == [1]
 
 
+def test_rewrite_replaces_the_old_table_and_can_be_merged_into(spark):
+    wh = Warehouse(spark)
+    for rows in ([(1, "x"), (25, "x")], [(2, "y"), (31, "y")]):
+        wh.write_ranged(spark.createDataFrame(rows, "k bigint, v string"), "t", "k", 10)
+    wh.merge_ranged("t", spark.createDataFrame([(2, "z"), (77, "z")], "k bigint, v string"), "k",
+                    lambda now, new: merge.upsert(now, new, "k", ["v"]))
+    assert {tuple(r) for r in wh.read_plain("t").collect()} == {(2, "z"), (31, "y"), (77, "z")}
+    assert [t.name for t in spark.catalog.listTables(wh.db)] == ["t"]
+
+
+def test_failed_swap_leaves_the_old_table(spark, monkeypatch):
+    wh = Warehouse(spark)
+    wh.write_ranged(spark.createDataFrame([(1, "x")], "k bigint, v string"), "t", "k", 10)
+
+    class Breaking:
+        """A session that can't give a new table its name."""
+
+        def __getattr__(self, name):
+            return getattr(spark, name)
+
+        def sql(self, text):
+            if "RENAME" in text and text.endswith("`t`") and "_replaced" not in text:
+                raise RuntimeError("broken")
+            return spark.sql(text)
+
+    monkeypatch.setattr(wh, "spark", Breaking())
+    with pytest.raises(RuntimeError, match="broken"):
+        wh.write_ranged(spark.createDataFrame([(5, "y")], "k bigint, v string"), "t", "k", 10)
+    assert keys(wh.read_plain("t")) == [1]
+
+
+def test_keyed_merges_refuse_repeated_and_missing_keys(spark):
+    target = spark.createDataFrame([(1, "x"), (2, "x")], "k bigint, v string")
+    twice, keyless = (spark.createDataFrame(c, "k bigint, v string") for c in ([(2, "a"), (2, "b")], [(None, "a")]))
+    for changes in (twice, keyless):
+        with pytest.raises(Exception, match="several rows for one"):
+            merge.insert_if_absent(target, changes, "k")[0].collect()
+    with pytest.raises(Exception, match="several rows for one"):
+        merge.update_by_key(target, twice, "k", ["v"])[0].collect()
+    updated, misses = merge.update_by_key(target, keyless, "k", ["v"])
+    assert updated.where("v = 'x'").count() == 2 and misses.count() == 1
+
+
+def test_views_never_share_a_name():
+    tables = [("a-b", "t"), ("a_b", "t"), ("A", "x"), ("a", "X"), ("crm_src", "accounts")]
+    names = view_names("snapshot", tables)
+    assert len({n.lower() for n in names.values()}) == 5 and names["crm_src", "accounts"] == "snapshot_crm_src_accounts"
+
+
+def test_source_queries_leave_session_views_alone(spark, sf_small):
+    spark.range(3).createOrReplaceTempView("couriers")
+    found = ParquetSource(spark, sf_small).query("SELECT count(*) FROM couriers", ["couriers"]).first()[0]
+    assert found == read_table(spark, sf_small, "couriers").count() and spark.table("couriers").count() == 3
+    spark.catalog.dropTempView("couriers")
+
+
 def test_large_and_negative_keys_get_exact_ranges(spark):
     values = [LARGE, -LARGE, -1, 0, 2**63 - 1, -(2**63)]
     rows = spark.createDataFrame([(v,) for v in values], "k bigint")
