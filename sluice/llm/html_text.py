@@ -11,12 +11,15 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+from sluice.llm.words import one_by_one
+
 #: Lines of the sliding window, and the summed length that marks a surge on pages with long text.
 WINDOW, SURGE_CHARS = 3, 80
 
@@ -43,6 +46,20 @@ FURNITURE_NAMES = frozenset(
 INNER_NAMES = FURNITURE_NAMES - {"banner", "masthead"} | frozenset(
     "comment-list comment-respond comments-area related-posts share-buttons social-share".split())
 COMMENTS = frozenset(["comment", "comments", "comment-body"])
+#: Parts of class names, such as the first of "ad-slot", that mark furniture if an element holds little text.
+INNER_PARTS = frozenset(
+    "ad ads advert adverts advertisement advertising adsense breadcrumb breadcrumbs consent cookie cookies gdpr "
+    "newsletter paywall popup promo promotion share sharing sidebar signup sponsor sponsored subscribe subscription "
+    "toolbar widget".split())
+#: Words that mark furniture only next to another one; alone they may be the article's subject.
+INNER_PAIRS = re.compile(
+    r"social[-_]+(?:bar|buttons?|follow|icons?|links?|media)|related[-_]+(?:articles?|content|links?|news|posts?|stories)"
+    r"|comments?[-_]+(?:area|form|list|section|thread)|(?:author|user)[-_]+(?:bio|box|card)")
+#: Ids of readers' comments, and the largest share of an article's text that an element named by parts may hold.
+COMMENT_IDS, LITTLE = frozenset("comments comment-list disqus_thread respond".split()), 0.25
+#: Open elements that a new one ends, as far up as the containers named last.
+ENDED_BY = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+            "tr": ({"tr"}, {"table"})}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 #: Elements that hold an article, and those whose names describe the whole page.
 ARTICLES, WHOLE = frozenset(["article", "main"]), frozenset(["html", "body", "main"])
@@ -54,7 +71,9 @@ TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)", re.S)
 NAMING = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+IDS = re.compile(r"(?<![\w-])id\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 CLASSES = re.compile(r"(?<![\w-])(?:class|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+MARKUP = re.compile(r"<(script|style|nav|footer)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|\s+", re.S | re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 
 
@@ -68,26 +87,44 @@ def _is_furniture(tag: str, attributes: str, inside_article: bool) -> bool:
         names = {w for value in CLASSES.findall(attributes) for w in value.strip("\"'").lower().split()}
         if tag == "article":
             return bool(names & COMMENTS)
-        named = tag not in HEADINGS and bool(names & INNER_NAMES)
+        ids = {value.strip("\"'").lower() for value in IDS.findall(attributes)}
+        named = tag not in HEADINGS and bool(names & INNER_NAMES or ids & COMMENT_IDS)
     else:
         named = any(w in FURNITURE_NAMES for value in NAMING.findall(attributes)
                     for w in re.split(r"[^a-z]+", value.lower()))
     return named or HIDDEN.search(attributes) is not None
 
 
+def _may_be_furniture(tag: str, attributes: str) -> bool:
+    """Whether parts of an element's class names speak of furniture inside an article."""
+    if tag in HEADINGS or not attributes:
+        return False
+    classes = " ".join(CLASSES.findall(attributes)).lower()
+    return not INNER_PARTS.isdisjoint(re.split(r"[^a-z]+", classes)) or INNER_PAIRS.search(classes) is not None
+
+
+def _holds_most(page: str, start: int) -> bool:
+    """Whether the form that begins at ``start`` holds most of the page's text, as some site generators write it."""
+    end = page.lower().find("</form", start)
+    size = lambda part: len(MARKUP.sub("", part))
+    return 2 * size(page[start : end if end >= 0 else len(page)]) > size(page)
+
+
 def page_lines(page: str) -> list[tuple[str, int, bool, frozenset[int]]]:
     """Lines of a page as ``(text, characters outside links, in an article, places)``; furniture leaves empty lines.
 
     The places are the block that holds the line and the container around it.
     """
     lines: list[tuple[str, int, bool, frozenset[int]]] = []
-    stack: list[tuple[str, bool, int]] = []  # open elements; whether they begin page furniture; where they begin
+    doubts: list[frozenset[int]] = []  # of each line, where elements around it begin that may be furniture
+    # open elements; whether they begin page furniture; where they begin; whether they may be furniture
+    stack: list[tuple[str, bool, int, bool]] = []
     parts: list[str] = []
     linked = at = 0
 
     def places() -> frozenset[int]:
         own = None
-        for tag, _, start in reversed(stack):
+        for tag, _, start, _ in reversed(stack):
             if tag in BLOCKS and own is None:
                 own = start
             elif tag in BLOCKS and tag not in PARTS:
@@ -99,19 +136,22 @@ def page_lines(page: str) -> list[tuple[str, int, bool, frozenset[int]]]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             lines.append((text, max(0, len(text) - linked), article, places()))
+            doubts.append(frozenset(start for *_, start, doubt in stack if doubt))
         parts.clear()
         linked = 0
 
-    def close(tag: str) -> None:
+    def close(tags: set[str], within: set[str] = frozenset()) -> None:
         for i in range(len(stack) - 1, -1, -1):
-            if stack[i][0] == tag:
+            if stack[i][0] in tags:
                 del stack[i:]
                 return
+            if stack[i][0] in within:
+                return
 
     while at < len(page):
         found = TAG.search(page, at)
         end = found.start() if found else len(page)
-        dropped = any(bad for _, bad, _ in stack)
+        dropped = any(bad for _, bad, *_ in stack)
         if end > at and not dropped:
             text = page[at:end]
             parts.append(text)
@@ -125,24 +165,34 @@ def page_lines(page: str) -> list[tuple[str, int, bool, frozenset[int]]]:
             continue
         tag = tag.lower()
         article = any(t in ARTICLES for t, *_ in stack)
-        if tag in BLOCKS and not dropped:
-            flush(article)
-            close("p")
+        if tag in BLOCKS:
+            if not dropped:
+                flush(article)
+            # ends that a page leaves out, also those of furniture
+            close({"p"})
+            if not slash and tag in ENDED_BY:
+                close(*ENDED_BY[tag])
+            dropped = dropped and any(bad for _, bad, *_ in stack)
         elif tag in ("br", "td", "th"):
             parts.append(" ")
         if slash:
-            close(tag)
+            close({tag})
         elif tag not in VOID and not attributes.endswith("/"):
-            bad = _is_furniture(tag, attributes, article)
+            bad = _is_furniture(tag, attributes, article) and not (tag == "form" and _holds_most(page, at))
             if bad and not dropped and not article and tag in BLOCKS:
                 lines.extend([EMPTY] * WINDOW)
+                doubts.extend([frozenset()] * WINDOW)
             if tag in RAW:
                 stop = re.compile(rf"</{tag}\b[^>]*(?:>|\Z)", re.I).search(page, at)
                 at = stop.end() if stop else len(page)
             else:
-                stack.append((tag, bad, at))
+                stack.append((tag, bad, at, article and not bad and _may_be_furniture(tag, attributes)))
     flush(any(t in ARTICLES for t, *_ in stack))
-    return lines
+    held: Counter[int] = Counter()
+    for (text, *_), own in zip(lines, doubts, strict=True):
+        held.update(dict.fromkeys(own, len(text)))
+    most = LITTLE * sum(len(text) for text, _, article, _ in lines if article)
+    return [line for line, own in zip(lines, doubts, strict=True) if not any(held[start] <= most for start in own)]
 
 
 def main_text(page: str | None) -> str:
@@ -175,6 +225,6 @@ def main_text(page: str | None) -> str:
 
 @pandas_udf(StringType())
 def extract_main_text(pages: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """Main text of each whole page; null and empty pages give an empty text."""
-    for batch in pages:
+    """Main text of each whole page of any length; null and empty pages give an empty text."""
+    for batch in one_by_one(pages):
         yield batch.map(main_text, na_action=None).astype(object)

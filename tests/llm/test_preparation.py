@@ -59,6 +59,36 @@ def test_main_text_keeps_sections_named_after_their_subject():
     assert main_text(page) == "On work\n\nOthers did it.\n\nSearch\n\nIt was so.\n\nAs a=1 says."
 
 
+def test_main_text_with_ends_left_out():
+    assert main_text('<article><p>Start.<p class="ad">Buy<p>Text goes on.</article>') == "Start.\n\nText goes on."
+    items = '<article><ul><li>One.<li class="promo">Buy<li>Two.<ul><li>Three.</ul><li>Four.</ul><p>End.</article>'
+    assert main_text(items) == "One.\n\nTwo.\n\nThree.\n\nFour.\n\nEnd."
+    assert main_text('<aside><p>See<div>also</div></aside><article><p>Text.') == "Text."
+
+
+def test_main_text_of_a_page_within_one_form():
+    story = "".join(f"<p>Sentence number {i} of a story that goes on for a while.</p>" for i in range(5))
+    page = f'<body><form id="page"><nav><a href="/">Home</a></nav><div>{story}</div><button>Go</button></form></body>'
+    assert main_text(page).count("Sentence number") == 5 and "Go" not in main_text(page)
+    page = f"<article>{story}<form>Your name <input><label>Mail</label></form></article>"
+    assert "name" not in main_text(page) and main_text(page).count("Sentence number") == 5
+
+
+def test_main_text_without_furniture_named_by_parts():
+    story = "".join(f"<p>Sentence number {i} of a story that goes on for a while.</p>" for i in range(5))
+    names = ["ad-slot", "newsletter-signup", "cookie-banner", "social-links", "box js-promo_2", "comments-section"]
+    page = "<article>" + "".join(f'<div class="{n}"><p>Gone {n}</p></div>' for n in names) + story
+    page += '<section id="comments">' + "<p>Nice read, thank you all for it, I come back each day!</p>" * 30
+    assert main_text(page + "</section></article>").split("\n\n") == main_text(f"<article>{story}</article>").split("\n\n")
+    # a wrapper named after what it lacks holds the story itself
+    assert main_text(f'<article><div class="ad-free">{story}</div></article>').count("Sentence number") == 5
+
+
+def test_main_text_of_long_pages():
+    page = "<article>" + "<p>A line of a long page." * 20_000
+    assert main_text(page).count("A line") == 20_000
+
+
 def test_main_text_column(spark):
     rows = spark.createDataFrame([(None,), ("<p>a</p>",)], "html string")
     assert [r[0] for r in rows.select(extract_main_text("html")).collect()] == ["", "a"]
