@@ -1,7 +1,8 @@
 """Removing lines that repeat an earlier line exactly or within a few edits.
 
-Two lines within ``max_edits`` edits share at least one of ``max_edits + 1``
-segments, at nearly the same place. Each line is filed under its segments
+Two lines within k edits share at least one of k + 1 segments, at nearly the
+same place. The shorter a line, the fewer edits make it another one, so every
+``CHARS_PER_EDIT`` characters allow one edit, up to a limit. Each line is filed under its segments
 and the range its length falls in, and looked up by its own substrings at
 the places where a partner's segment can lie. The few lines that find a
 partner are compared by a bit-parallel edit distance that only follows the
@@ -17,13 +18,15 @@ from pyspark.sql import functions as F
 
 from sluice.plans.workspace import materialize
 
-#: Lengths that share an index, and rows up to which a lookup table is sent to all executors.
-LENGTH_RANGE, SENT_ROWS = 16, 200_000
+#: Lengths that share an index, and characters of the shorter line for each edit that it allows.
+LENGTH_RANGE, CHARS_PER_EDIT = 16, 16
 
 
-def within_edits(left: Column, right: Column, max_edits: int) -> Column:
+def within_edits(left: Column, right: Column, max_edits: int, allowed: Column | None = None) -> Column:
     """Whether two texts are at most ``max_edits`` insertions, deletions or substitutions apart.
 
+    ``allowed`` may set a lower limit for each pair.
+
     Bit d of lane e says that the first j characters of ``right`` and the
     first j + d - max_edits of ``left`` are at most e edits apart.
     """
@@ -55,9 +58,15 @@ def within_edits(left: Column, right: Column, max_edits: int) -> Column:
     found = F.transform(pair, lambda p: F.transform(p["b"], lambda char, j: matches(p["a"], char, j)))
     lanes = F.get(F.transform(found, lambda m: F.aggregate(m, F.lit(start).cast("bigint"), step)), F.lit(0))
     apart = F.char_length(left) - F.char_length(right)
-    place = F.greatest(F.lit(0), apart + (max_edits + width * max_edits))
+    allowed = F.lit(max_edits) if allowed is None else allowed
+    place = F.greatest(F.lit(0), apart + max_edits + allowed * width)
     reached = F.call_function("shiftright", lanes, place)
-    return F.when(F.abs(apart) <= max_edits, reached.bitwiseAND(1) == 1).otherwise(False)
+    return F.when(F.abs(apart) <= allowed, reached.bitwiseAND(1) == 1).otherwise(False)
+
+
+def allowed_edits(chars: Column, max_edits: int) -> Column:
+    """Edits up to which a line of so many characters counts as repeated by a line of no fewer."""
+    return F.least(F.lit(max_edits), F.floor(chars / CHARS_PER_EDIT).cast("int"))
 
 
 def with_segment_keys(lines: DataFrame, max_edits: int, look_up: bool) -> DataFrame:
@@ -65,28 +74,36 @@ def with_segment_keys(lines: DataFrame, max_edits: int, look_up: bool) -> DataFr
 
     ``lines`` has a ``line`` and its length in ``chars``. Lines of one length
     range have segments of the same length. Segment i is placed from the
-    nearer end of the line; if it is the first one that the edits left whole
-    in a suitable way, i edits at most lie before it and ``max_edits - i``
-    behind it, which bounds how far it has moved.
+    nearer end of the line; if it is the first one that k edits left whole in
+    a suitable way, i edits at most lie before it and k - i behind it, which
+    bounds how far it has moved.
     """
-    spots = []
-    for i in range(max_edits + 1):
-        moved = min(i, max_edits - i) if look_up else 0
-        for shift in range(-moved, moved + 1):
-            for longer in (0, -max_edits, max_edits) if look_up else (0,):
-                spots.append(F.struct(F.lit(i).alias("segment"), F.lit(shift).alias("shift"),
-                                      F.lit(longer).alias("longer")))
+
+    def spots(edits: int) -> Column:
+        found = []
+        for i in range(edits + 1):
+            moved = min(i, edits - i) if look_up else 0
+            for shift in range(-moved, moved + 1):
+                for longer in (0, -edits, edits) if look_up else (0,):
+                    values = {"edits": edits, "segment": i, "shift": shift, "longer": longer}
+                    found.append(F.struct(*(F.lit(v).alias(k) for k, v in values.items())))
+        # a line slightly above the next limit can have a partner below it
+        above = F.col("chars") >= (edits + 1) * CHARS_PER_EDIT + edits if edits < max_edits else F.lit(False)
+        return F.when((F.col("chars") >= edits * CHARS_PER_EDIT) & ~above, F.array(*found)).otherwise(
+            F.slice(F.array(found[0]), 1, 0))
+
     range_of = lambda length: F.floor(length / LENGTH_RANGE).cast("int")
-    segment, shift, longer = (F.col(f"spot.{name}") for name in ("segment", "shift", "longer"))
+    edits, segment, shift, longer = (F.col(f"spot.{name}") for name in ("edits", "segment", "shift", "longer"))
     # a small expression per row, as the compiler gives up on one for all spots
-    rows = lines.withColumn("spot", F.explode(F.array(*spots))).withColumn("range", range_of(F.col("chars") + longer))
-    rows = rows.where((F.col("range") * LENGTH_RANGE > max_edits)
+    rows = lines.withColumn("spot", F.explode(F.concat(*map(spots, range(1, max_edits + 1)))))
+    rows = rows.withColumn("range", range_of(F.col("chars") + longer))
+    rows = rows.where((F.col("range") * LENGTH_RANGE > edits)
                       & ((longer == 0) | (F.col("range") != range_of(F.col("chars")))))
-    rows = rows.withColumn("size", F.floor(F.col("range") * LENGTH_RANGE / (max_edits + 1)).cast("int"))
-    start = F.when(2 * segment <= max_edits, F.col("size") * segment).otherwise(
-        F.col("chars") - F.col("size") * (max_edits + 1 - segment)) + shift
+    rows = rows.withColumn("size", F.floor(F.col("range") * LENGTH_RANGE / (edits + 1)).cast("int"))
+    start = F.when(2 * segment <= edits, F.col("size") * segment).otherwise(
+        F.col("chars") - F.col("size") * (edits + 1 - segment)) + shift
     rows = rows.withColumn("start", start).where("start >= 0")
-    key = F.xxhash64("range", segment, F.call_function("substring", "line", F.col("start") + 1, F.col("size")))
+    key = F.xxhash64("range", edits, segment, F.call_function("substring", "line", F.col("start") + 1, F.col("size")))
     return rows.withColumn("key", key).drop("spot", "range", "size", "start")
 
 
@@ -108,9 +125,9 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.trim("line") != "")
 
 
-def _near_lines(texts: DataFrame, folder: str, max_edits: int, least_chars: int) -> DataFrame:
-    """``id, no`` of the lines that are within ``max_edits`` edits of a different, earlier line."""
-    lines = _lines(texts).withColumn("chars", F.char_length("line")).where(F.col("chars") >= least_chars)
+def _near_lines(texts: DataFrame, folder: str, max_edits: int) -> DataFrame:
+    """``id, no`` of the lines that are within the allowed edits of a different, earlier line."""
+    lines = _lines(texts).withColumn("chars", F.char_length("line")).where(F.col("chars") >= CHARS_PER_EDIT)
     lines = lines.withColumn("own", F.xxhash64("line"))
     keyed = lambda lines, look_up: with_segment_keys(lines, max_edits, look_up)
     filed = keyed(lines, False).select("key", F.col("own").alias("other")).repartition("key").distinct()
@@ -118,8 +135,6 @@ def _near_lines(texts: DataFrame, folder: str, max_edits: int, least_chars: int)
     same = (asked["key"] == filed["key"]) & (asked["own"] != filed["other"])
     able = asked.join(filed, same, "left_semi").select("id", "no").distinct()
     able = materialize(able.groupBy("id").agg(F.collect_list("no").alias("nos")), f"{folder}/able")
-    # beyond this size the documents are shuffled to their lines instead
-    able = F.broadcast(able) if able.count() <= SENT_ROWS else able
     picked = texts.join(able, "id").select("id", F.split("text", "\n").alias("lines"), F.explode("nos").alias("no"))
     picked = materialize(picked.select("id", "no", F.get("lines", F.col("no")).alias("line")), f"{folder}/picked")
     firsts = picked.groupBy("line").agg(F.min(F.struct("id", "no")).alias("first"))
@@ -127,25 +142,28 @@ def _near_lines(texts: DataFrame, folder: str, max_edits: int, least_chars: int)
     firsts = materialize(firsts, f"{folder}/firsts")
     later = keyed(firsts, True)
     earlier = keyed(firsts, False)
-    earlier = earlier.select(*(F.col(c).alias(f"{c}_") for c in ("key", "line", "first", "counts")))
+    earlier = earlier.select(*(F.col(c).alias(f"{c}_") for c in ("key", "line", "first", "counts", "chars")))
     # letter counts rule most pairs out before their characters are compared
-    close = counts_apart(F.col("counts"), F.col("counts_")) <= 2 * max_edits
+    allowed = allowed_edits(F.least("chars", "chars_"), max_edits)
+    close = counts_apart(F.col("counts"), F.col("counts_")) <= 2 * allowed
     near = later.join(earlier, (F.col("key") == F.col("key_")) & (F.col("first_") < F.col("first")) & close
-                      & within_edits(F.col("line"), F.col("line_"), max_edits), "left_semi")
+                      & within_edits(F.col("line"), F.col("line_"), max_edits, allowed), "left_semi")
     return picked.join(near.select("line").distinct(), "line", "left_semi").select("id", "no")
 
 
 def remove_repeated_lines(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text",
-                          max_edits: int = 2, least_chars: int = 32) -> DataFrame:
+                          max_edits: int = 2) -> DataFrame:
     """Remove lines equal to an earlier line, or within ``max_edits`` edits of a different earlier one.
 
     Lines come in the order of document id and place in the text, and all are
-    judged on the input. Lines of fewer than ``least_chars`` characters (which
-    has to be 16 or more) are only compared for equality; blank lines always stay. Returns all columns of ``docs`` with the lines that
-    are left, and adds ``n_lines`` (before), ``n_repeated`` and ``n_near``
-    (lines removed as equal and as similar). Columns of ``docs`` named like an added
-    one are replaced. Null texts stay null and rows
-    with a null id stay as they are. ``folder`` is a fresh shared folder.
+    judged on the input. A pair allows one edit for every 16 characters of its
+    shorter line: lines of 32 or more characters may differ by 2 edits, those
+    of 16 to 31 by one, and shorter ones have to be equal. Blank lines always
+    stay. Returns all columns of ``docs`` with the lines that are left, and
+    adds ``n_lines`` (before), ``n_repeated`` and ``n_near`` (lines removed as
+    equal and as similar). Columns of ``docs`` named like an added one are
+    replaced. Null texts stay null and rows with a null id stay as they are.
+    ``folder`` is a fresh shared folder.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     # two hashes and the length stand for a line's text
@@ -153,7 +171,7 @@ def remove_repeated_lines(docs: DataFrame, folder: str, id_col: str = "doc_id",
                                  F.length("line").alias("size"), "id", "no")
     firsts = lines.groupBy("one", "two", "size").agg(F.min(F.struct("id", "no")).alias("first"))
     repeated = lines.join(firsts, ["one", "two", "size"]).where(F.struct("id", "no") > F.col("first"))
-    near = _near_lines(texts, folder, max_edits, least_chars)
+    near = _near_lines(texts, folder, max_edits)
     gone = repeated.select("id", "no", F.lit(0).alias("near")).unionByName(near.withColumn("near", F.lit(1)))
     gone = gone.groupBy("id", "no").agg(F.min("near").alias("near"))
     gone = gone.groupBy(F.col("id").alias("gone_id")).agg(

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -77,15 +76,9 @@ class WordTokenizer:
             yield from encode_texts(pc.ascii_split_whitespace(pa.array(chunk, pa.string())), self._cut, self.table)
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(spec: str) -> WordTokenizer:
-    # kept by the Python worker from task to task
-    return WordTokenizer(spec)
-
-
 def word_tokenizer(spec: str) -> Callable[[], Callable[[list], Iterator[np.ndarray]]]:
-    """Builds, in each Python worker, the encoder of a tokenizer given as its JSON text."""
-    return lambda: _tokenizer(spec).encode
+    """Builds the encoder of a tokenizer, given as its JSON text; each task has its own and drops it when it ends."""
+    return lambda: WordTokenizer(spec).encode
 
 
 class OpenSequences:

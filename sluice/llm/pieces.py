@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -206,12 +205,6 @@ class PieceEncoder:
         return self.tokenizer.decode_batch([list(i) for i in ids], skip_special_tokens=False)
 
 
-@lru_cache(maxsize=1)
-def _encoder(data: bytes) -> PieceEncoder:
-    # kept by the Python worker from task to task
-    return PieceEncoder(data)
-
-
 def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode whole texts with a SentencePiece model, given as the content of its file.
 
@@ -222,7 +215,7 @@ def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(model)
+        encoder = PieceEncoder(model)
         for batch in one_by_one(batches):
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
@@ -247,7 +240,7 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
 
     @pandas_udf("string")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _encoder(model)
+        encoder = PieceEncoder(model)
         for batch in batches:
             texts = iter(encoder.decode(batch.dropna().tolist()))
             yield pd.Series([None if i is None else next(texts) for i in batch], dtype=object)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
 from typing import TypeVar
@@ -14,12 +15,21 @@ CHARS_AT_ONCE = 1 << 21
 Batch = TypeVar("Batch")
 
 
+def _give_back() -> None:
+    """Return unused memory to the system, as far as the C library can."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def one_by_one(batches: Iterator[Batch]) -> Iterator[Batch]:
-    """The batches in turn, giving back what Arrow keeps of used ones; Python workers outlive their tasks."""
+    """The batches in turn, giving back the memory of used ones and of earlier tasks; Python workers outlive them."""
+    _give_back()
     for batch in batches:
         yield batch
         del batch
-        pa.default_memory_pool().release_unused()
+        _give_back()
 
 
 def in_chunks(texts: list[str | None], most_chars: int = CHARS_AT_ONCE) -> Iterator[list[str]]:

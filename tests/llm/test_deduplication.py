@@ -95,9 +95,9 @@ def edits(a: str, b: str) -> int:
 
 def test_repeated_lines_match_brute_force(spark):
     rng = random.Random(3)
-    base = ["".join(rng.choice("abcdef 🦄") for _ in range(rng.randint(33, 70))) for _ in range(12)]
+    base = ["".join(rng.choice("abcdef 🦄") for _ in range(n)) for n in (8, 15, 16, 18, 24, 30, 31, 32, 33, 34, 40, 47, 48, 61)]
     texts = [None, "", "\n\n", "short\nshirt\nshort"]
-    for _ in range(40):
+    for _ in range(70):
         own = []
         for _ in range(rng.randint(1, 5)):
             line = list(rng.choice(base))
@@ -114,8 +114,9 @@ def test_repeated_lines_match_brute_force(spark):
         for n, line in enumerate((text or "").split("\n")):
             if line.strip(" "):
                 first.setdefault(line, (i, n))
-    able = [x for x in first if len(x) >= 32]
-    near = {a for a in able for b in able if first[b] < first[a] and edits(a, b) <= 2}
+    near = {a for a in first for b in first
+            if first[b] < first[a] and edits(a, b) <= min(2, min(len(a), len(b)) // 16)}
+    assert any(len(x) < 32 for x in near) and any(len(x) >= 32 for x in near)
     for i, text in enumerate(texts):
         if text is not None:
             kept = [x for n, x in enumerate(text.split("\n")) if not x.strip(" ") or (first[x] == (i, n) and x not in near)]

@@ -108,6 +108,14 @@ def test_quality_separates_held_out_texts(spark):
     assert quality.fit_scorer(docs, labels.where("doc_id < 0")).scores(["x", None]).tolist() == [0.5, 0.5]
 
 
+def test_example_pieces_come_from_all_over_a_text(spark):
+    texts = [None, "", "short", "x" * 40, "a" * 40 + "b" * 40 + "é" * 41]
+    rows = spark.createDataFrame([*enumerate(texts)], "id int, text string")
+    found = [r[0] for r in rows.orderBy("id").select(quality.text_pieces(F.col("text"), 4, 10)).collect()]
+    assert [f and f[0] for f in found[:4]] == texts[:4] or found[0] in (None, [None])
+    assert [len(p) for p in found[4]] == [10] * 4 and found[4][0] == "a" * 10 and found[4][3] == "é" * 10
+
+
 @pytest.mark.parametrize("shard_rows", [16_384, 37])
 def test_top_k_matches_sorting_all_products(spark, monkeypatch, shard_rows):
     monkeypatch.setattr(topk, "SHARD_ROWS", shard_rows)
