@@ -15,6 +15,21 @@ from sluice.plans.workspace import materialize, new_run_dir
 from sluice.sources.tables import read_table
 
 
+#: Columns that stages add for their own decisions; those of the documents are set aside meanwhile.
+COUNTS = ("n_lines", "n_repeated", "n_near", "n_words", "n_removed")
+
+
+def set_aside(docs: DataFrame) -> DataFrame:
+    """The documents with columns named like a stage's counts under other names."""
+    return docs.withColumnsRenamed({c: f"document_{c}" for c in docs.columns if c in COUNTS})
+
+
+def as_before(kept: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs``, under their own names again."""
+    names = zip(set_aside(docs).columns, docs.columns, strict=True)
+    return kept.select(*(F.col(aside).alias(name) for aside, name in names))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, fitted on the labels, rejects."""
     scorer = quality.fit_scorer(docs, read_table(spark, sf_dir, "labels"))
@@ -23,9 +38,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove repeated lines; documents that had nothing else go."""
-    kept = lines.remove_repeated_lines(docs, new_run_dir(spark, "lines"))
+    kept = lines.remove_repeated_lines(set_aside(docs), new_run_dir(spark, "lines"))
     left = (F.col("n_repeated") + F.col("n_near") == 0) | (F.trim("text") != "")
-    return kept.where(F.coalesce(left, F.lit(True))).select(*docs.columns)
+    return as_before(kept.where(F.coalesce(left, F.lit(True))), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +52,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages out that an earlier document holds; documents that had nothing else go."""
-    kept = repeats.remove_repeats(docs, new_run_dir(spark, "repeats"), window=13)
-    return kept.where("n_removed = 0 OR n_removed < n_words").select(*docs.columns)
+    kept = repeats.remove_repeats(set_aside(docs), new_run_dir(spark, "repeats"), window=13)
+    return as_before(kept.where("n_removed = 0 OR n_removed < n_words"), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
