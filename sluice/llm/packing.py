@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sluice.llm.words import PartTable, encode_texts, in_chunks, one_by_one
+from sluice.llm.words import PartTable, encode_texts, in_chunks, kept, one_by_one
 from sluice.plans.workspace import materialize
 
 #: Rows handed on at once, and partitions whose open sequences are joined by one task.
@@ -77,8 +77,8 @@ class WordTokenizer:
 
 
 def word_tokenizer(spec: str) -> Callable[[], Callable[[list], Iterator[np.ndarray]]]:
-    """Builds the encoder of a tokenizer, given as its JSON text; each task has its own and drops it when it ends."""
-    return lambda: WordTokenizer(spec).encode
+    """Builds the encoder of a tokenizer, given as its JSON text; packing tasks that follow each other share it."""
+    return lambda: kept(spec, lambda: WordTokenizer(spec)).encode
 
 
 class OpenSequences:
@@ -122,7 +122,7 @@ def _pack_partition(batches: Iterator[pd.DataFrame], build: Callable, capacity:
         rows.extend((*piece, sequence, still_open) for piece in pieces)
         sequence += 1
 
-    for batch in one_by_one(batches):
+    for batch in one_by_one(batches, keeps=True):
         for doc_id, own in zip(batch["doc_id"].tolist(), encode(batch["text"].tolist()), strict=True):
             ids = np.append(own, np.uint32(end_id)).astype("<u4")
             for start in range(0, len(ids), capacity):

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers
 
-from sluice.llm.words import PartTable, encode_texts, in_chunks, one_by_one
+from sluice.llm.words import PartTable, encode_texts, in_chunks, kept, one_by_one
 
 MARKER = "▁"
 #: Piece types of the model file, and the model type of merged pairs.
@@ -129,6 +129,8 @@ class PieceEncoder:
         self.reference = sentencepiece.SentencePieceProcessor(model_proto=data)
         self.table = PartTable(self._encode_parts, most_parts)
         self.begins = np.array([p.startswith(MARKER) for p, _, _ in self.model.pieces])
+        #: Whether words can be compared with the library one by one; if not, whole texts are.
+        self.by_words = self.model.add_prefix and not self.model.drop_extra_space
         #: Words of the table that the library encodes otherwise.
         self.differing: set[str] = set()
 
@@ -161,7 +163,7 @@ class PieceEncoder:
             starts = np.flatnonzero(self.begins[ids]).tolist()
             own = [ids[a:b] for a, b in zip(starts, [*starts[1:], len(ids)], strict=True)]
             found.update(zip(group, own if len(own) == len(group) else self._each(group), strict=True))
-        if self.model.add_prefix and not self.model.drop_extra_space:
+        if self.by_words:
             self._compare(groups, found)
             self._compare([[p] for p in others if p[:1] == MARKER], found)
         return [found[p] for p in parts]
@@ -198,7 +200,11 @@ class PieceEncoder:
             first = self._with_parity(easy, marked)
             second = self._spaced([t for t, p in zip(chunk, plain, strict=True) if not p])
             found = iter(first), iter(second)
-            yield from (next(found[not p]) for p in plain)
+            found = [next(found[not p]) for p in plain]
+            if not self.by_words:
+                expected = self.reference.encode(chunk, num_threads=1)
+                found = [(ids, ids.tolist() == own) for (ids, _), own in zip(found, expected, strict=True)]
+            yield from found
 
     def decode(self, ids: list) -> list[str]:
         """The normalised text behind each list of ids."""
@@ -215,8 +221,8 @@ def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(model)
-        for batch in one_by_one(batches):
+        encoder = kept(model, lambda: PieceEncoder(model))
+        for batch in one_by_one(batches, keeps=True):
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
                 texts = [t or "" for t in part.column(1).to_numpy(zero_copy_only=False)]
@@ -240,8 +246,8 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
 
     @pandas_udf("string")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = PieceEncoder(model)
-        for batch in batches:
+        encoder = kept(model, lambda: PieceEncoder(model))
+        for batch in one_by_one(batches, keeps=True):
             texts = iter(encoder.decode(batch.dropna().tolist()))
             yield pd.Series([None if i is None else next(texts) for i in batch], dtype=object)
 

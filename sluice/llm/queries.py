@@ -140,8 +140,10 @@ def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
     apart = F.zip_with("vector", F.array(*map(F.lit, learnt.sums)).cast("array<bigint>"),
                        lambda x, total: (x * F.lit(learnt.count) - total).cast("decimal(19,0)"))
     deviation = F.aggregate(apart, F.lit(0).cast(exact), lambda total, gap: (total + gap * gap).cast(exact))
+    # worked out once per vector, before its components become rows
     turned = rows.select("vec_id", deviation.try_cast("bigint").alias("deviation"),
-                         F.posexplode(whitening.whiten("vector", learnt)).alias("at", "whitened"))
+                         whitening.whiten("vector", learnt).alias("components"))
+    turned = turned.select("vec_id", "deviation", F.posexplode("components").alias("at", "whitened"))
     explained = F.get(F.array(*map(F.lit, learnt.explained.tolist())).cast("array<double>"), F.col("at"))
     return turned.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(learnt.count).cast("bigint").alias("n"),
                          "deviation", "whitened", explained.alias("explained"),

@@ -23,8 +23,26 @@ def _give_back() -> None:
         trim(0)
 
 
-def one_by_one(batches: Iterator[Batch]) -> Iterator[Batch]:
-    """The batches in turn, giving back the memory of used ones and of earlier tasks; Python workers outlive them."""
+#: What this worker keeps for further tasks that need it too, by key.
+_kept: dict[object, object] = {}
+
+
+def kept(key: object, build: Callable[[], Batch]) -> Batch:
+    """What ``build`` returns, kept from task to task until one starts that keeps nothing or something else."""
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = build()
+    return _kept[key]
+
+
+def one_by_one(batches: Iterator[Batch], keeps: bool = False) -> Iterator[Batch]:
+    """The batches in turn, giving back the memory of used ones.
+
+    Python workers outlive their tasks, so what earlier ones kept goes as
+    well, unless this one ``keeps`` it.
+    """
+    if not keeps:
+        _kept.clear()
     _give_back()
     for batch in batches:
         yield batch

@@ -189,3 +189,13 @@ def test_parity_follows_the_words_of_each_text():
         assert [same for _, same in encoder.encode(texts)] == [False, True, False, True]
     encoder.table.most_parts = 0
     assert [same for _, same in encoder.encode(texts)] == [False, True, False, True]
+
+    class OtherTexts:
+        """Stands for a library that encodes some texts in its own way."""
+
+        def encode(self, texts, num_threads):
+            return [[0] if "river" in t else library.encode(t) for t in texts]
+
+    # models that change white space themselves are compared text by text
+    encoder.by_words, encoder.reference = False, OtherTexts()
+    assert [same for _, same in encoder.encode(texts)] == [False, True, False, True]
