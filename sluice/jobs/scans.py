@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sluice.plans.watermarks import control_row, key_range
 from sluice.sources import slicing
-from sluice.sources.handles import ParquetSource, read_step_slices
+from sluice.sources.handles import JdbcSource, ParquetSource, read_slices, read_step_slices
 
 SOURCE_DB = "crm_src"
 SLICE_STEP = 100_000
@@ -185,29 +185,33 @@ def auto_range_scan(spark: SparkSession, root: str, step: int = SLICE_STEP) -> D
     return _accounts_with_slices(src, lo, hi, step)
 
 
-def count_split_scan(spark: SparkSession, root: str, parts: int = 16) -> DataFrame:
-    """member_orders in ``parts`` equal key slices from 0, width from the row count."""
-    orders = ParquetSource(spark, root).table("member_orders")
-    keep, slice_no = slicing.count_split(F.col("incr_pk"), orders.count(), parts)
-    return orders.where(keep).withColumn("slice_no", slice_no)
+def count_split_scan(spark: SparkSession, root: str, parts: int = 16, source: JdbcSource | None = None) -> DataFrame:
+    """member_orders in ``parts`` equal key slices from 0, width from the row count.
+
+    With a database as ``source``, every slice is read by a query of its own.
+    """
+    src = source or ParquetSource(spark, root)
+    count = src.table("member_orders").count()
+    keep, slice_no = slicing.count_split(F.col("incr_pk"), count, parts)
+    return read_slices(src, "member_orders", keep, slice_no, slicing.count_split_predicates("incr_pk", count, parts))
 
 
 ACCOUNT_CUTS = [0, 1000, 100000, 10000000, 1000000000000]
 MONTH_CUTS = ["2026-01-01", "2026-02-01", "2026-03-01", "2026-04-01", "2026-05-01", "2026-06-01", "2026-07-01"]
 
 
-def cutpoint_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Accounts in half-open key slices between fixed cut points."""
-    accounts = ParquetSource(spark, root).table("accounts")
+def cutpoint_scan(spark: SparkSession, root: str, source: JdbcSource | None = None) -> DataFrame:
+    """Accounts in half-open key slices between fixed cut points; of a database, each slice by its own query."""
     keep, slice_no = slicing.cutpoint_slices(F.col("incr_pk"), ACCOUNT_CUTS)
-    return accounts.where(keep).withColumn("slice_no", slice_no)
+    predicates = slicing.cutpoint_predicates("incr_pk", ACCOUNT_CUTS)
+    return read_slices(source or ParquetSource(spark, root), "accounts", keep, slice_no, predicates)
 
 
-def date_split_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Orders in slices between month starts, by the date of created_at."""
-    orders = ParquetSource(spark, root).table("member_orders")
+def date_split_scan(spark: SparkSession, root: str, source: JdbcSource | None = None) -> DataFrame:
+    """Orders in slices between month starts, by the date of created_at; of a database, each by its own query."""
     keep, slice_no = slicing.date_slices(F.col("created_at"), MONTH_CUTS)
-    return orders.where(keep).withColumn("slice_no", slice_no)
+    predicates = slicing.date_predicates("created_at", MONTH_CUTS)
+    return read_slices(source or ParquetSource(spark, root), "member_orders", keep, slice_no, predicates)
 
 
 def slice_plan(spark: SparkSession, root: str, step: int = SLICE_STEP) -> DataFrame:

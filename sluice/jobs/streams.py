@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from sluice.operators.messages import decode
 from sluice.plans.warehouse import Warehouse
 from sluice.plans.workspace import new_run_dir
 from sluice.sources.tables import read_table, stream_table
@@ -48,28 +49,47 @@ WHERE account_id IS NOT NULL AND delta IS NOT NULL GROUP BY 1
 """
 
 
-def topic_values(spark: SparkSession, root: str, trigger: dict | None = None) -> DataFrame:
-    """Values of member-signin and order-status records, in 3-second micro-batches."""
+def _messages(spark: SparkSession, root: str, broker: DataFrame | None, **options) -> tuple[DataFrame, bool]:
+    """The stream of messages, and whether it can hold copies: an archive can, a broker sends each offset once."""
+    if broker is not None:
+        return decode(broker), False
+    return stream_table(spark, root, "topic_records", **options), True
+
+
+def topic_values(spark: SparkSession, root: str, trigger: dict | None = None,
+                 broker: DataFrame | None = None) -> DataFrame:
+    """Values of member-signin and order-status records, in 3-second micro-batches.
+
+    ``broker``, a stream from ``sources.kafka``, takes the place of the archive.
+    """
     run = new_run_dir(spark, "topic_values")
-    source = stream_table(spark, root, "topic_records")
-    records.topic_values(source, SUBSCRIBED, f"{run}/out", f"{run}/checkpoint", trigger=trigger or MICRO_BATCH)
+    source, copies = _messages(spark, root, broker)
+    records.topic_values(source, SUBSCRIBED, f"{run}/out", f"{run}/checkpoint", copies, trigger or MICRO_BATCH)
     return spark.read.schema("topic string, partition int, offset bigint, value string").parquet(f"{run}/out")
 
 
-def consume_and_commit(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
+def consume_and_commit(spark: SparkSession, root: str, run_dir: str | None = None,
+                       broker: DataFrame | None = None) -> DataFrame:
     """Every record once, consumed from the earliest offsets with progress
-    committed after each processed batch."""
+    committed after each processed batch.
+
+    ``broker``, a stream from ``sources.kafka``, takes the place of the archive.
+    """
     run = run_dir or new_run_dir(spark, "consume_and_commit")
-    source = stream_table(spark, root, "topic_records", maxFilesPerTrigger=1)
-    records.archive_records(source, f"{run}/out", f"{run}/checkpoint")
+    source, copies = _messages(spark, root, broker, maxFilesPerTrigger=1)
+    records.archive_records(source, f"{run}/out", f"{run}/checkpoint", dedupe=copies)
     return spark.read.schema(RECORD_SCHEMA).parquet(f"{run}/out")
 
 
-def archive_topic_records(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
-    """Every record once in a folder partitioned by day, across restarts."""
+def archive_topic_records(spark: SparkSession, root: str, run_dir: str | None = None,
+                          broker: DataFrame | None = None) -> DataFrame:
+    """Every record once in a folder partitioned by day, across restarts.
+
+    ``broker``, a stream from ``sources.kafka``, takes the place of the archive.
+    """
     run = run_dir or new_run_dir(spark, "archive_topic_records")
-    source = stream_table(spark, root, "topic_records", maxFilesPerTrigger=1)
-    records.archive_records(source, f"{run}/archive", f"{run}/checkpoint", by_day=True)
+    source, copies = _messages(spark, root, broker, maxFilesPerTrigger=1)
+    records.archive_records(source, f"{run}/archive", f"{run}/checkpoint", by_day=True, dedupe=copies)
     return spark.read.schema(RECORD_SCHEMA + ", day string").parquet(f"{run}/archive")
 
 

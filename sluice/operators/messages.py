@@ -87,9 +87,14 @@ def starting_offsets_json(starts_rows: list[tuple[str, int, int]]) -> str:
     return json.dumps(out)
 
 
-def kafka_sink_options(servers: str, topic: str, acks: str = "all", security: dict | None = None) -> dict:
-    """Options for ``write.format("kafka")``: every replica acknowledges each record."""
-    opts = {"kafka.bootstrap.servers": servers, "topic": topic, "kafka.acks": acks}
+def kafka_sink_options(servers: str, topic: str | None = None, acks: str = "all", security: dict | None = None) -> dict:
+    """Options for ``write.format("kafka")``: every replica acknowledges each record.
+
+    Without a ``topic``, each row's own ``topic`` column names it.
+    """
+    opts = {"kafka.bootstrap.servers": servers, "kafka.acks": acks}
+    if topic:
+        opts["topic"] = topic
     for k, v in (security or {}).items():
         opts[k if k.startswith("kafka.") else f"kafka.{k}"] = v
     return opts

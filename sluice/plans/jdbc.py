@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from sluice.plans.sinks import verify_schema
 from sluice.plans.workspace import run_token
 from sluice.sources.handles import JdbcSource
 
@@ -99,6 +100,16 @@ class JdbcTarget:
             raise ValueError(f"{table} has {len(target_cols)} columns, the frame {len(df.columns)}")
         self.write(df.toDF(*target_cols), table, "append")
 
+    def checked_save(self, df: DataFrame, table: str, widths: dict[str, int] | None = None) -> None:
+        """Append rows after making sure that names and order of the columns are those of ``table``.
+
+        The table is created if it is missing. Any difference raises
+        ``SchemaMismatch`` with a report by position, and nothing is written.
+        """
+        self.create_if_missing(df, table, widths)
+        verify_schema(self.spark, self.source.table(table).schema, df.schema, strict=True)
+        self.write(df, table, "append")
+
     def upsert(self, df: DataFrame, table: str, keys: list[str], update_columns: list[str]) -> int:
         """Stage the rows, merge them in one statement, drop the staging table."""
         staging = f"{table}_stage_{run_token()}"

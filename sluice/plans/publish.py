@@ -24,16 +24,33 @@ RECORD_SCHEMA = ("topic string, partition int, offset bigint, timestamp timestam
                  "timestamp_type int, key string, value string")
 
 
+def sink_rows(records: DataFrame, order: list[str] | None = None) -> DataFrame:
+    """What Spark's Kafka sink takes of ``records``: ``value`` and, where there are any, ``key``, ``topic``, ``partition``.
+
+    A ``partition`` is the one that a record goes to; without it the broker's
+    client chooses by key. ``order`` fixes the order in which the records of a
+    partition (or of a key) are sent: one task then sends all of them, sorted
+    on disk where they don't fit its memory.
+    """
+    columns = [c for c in ("topic", "partition", "key", "value") if c in records.columns]
+    if order:
+        together = [c for c in columns if c in ("topic", "partition")] if "partition" in columns else ["key"]
+        records = records.repartition(*together).sortWithinPartitions(*together, *order)
+    return records.select(*columns)
+
+
 @dataclass
 class KafkaTopic:
+    """A topic to publish to; without a name, every record's ``topic`` column names its own."""
+
     servers: str
-    topic: str
+    topic: str | None = None
     security: dict = field(default_factory=dict)
 
-    def publish(self, records: DataFrame) -> None:
-        """Send ``key`` (may be NULL) and ``value`` columns, waiting for acks=all."""
+    def publish(self, records: DataFrame, order: list[str] | None = None) -> None:
+        """Send the ``sink_rows`` of ``records``, waiting for every replica."""
         opts = kafka_sink_options(self.servers, self.topic, "all", self.security)
-        records.select("key", "value").write.format("kafka").options(**opts).save()
+        sink_rows(records, order).write.format("kafka").options(**opts).save()
 
 
 @dataclass

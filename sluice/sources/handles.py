@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from sluice.sources.tables import read_table, table_path
 
@@ -137,6 +137,20 @@ class JdbcSource:
             conn.close()
 
 
+def read_slices(handle, name: str, keep: Column, slice_no: Column, predicates: list[str]) -> DataFrame:
+    """Rows of ``name`` that lie in one of several disjoint slices, with their ``slice_no``.
+
+    The slices are given twice: as ``predicates``, each of which is one
+    partition and one query of a JDBC read, and as the filter ``keep`` over all
+    of them, which reaches the scan of a Parquet table.
+    """
+    if isinstance(handle, JdbcSource):
+        rows = handle.partitioned(name, predicates)
+    else:
+        rows = handle.table(name).where(keep)
+    return rows.withColumn("slice_no", slice_no)
+
+
 def read_step_slices(handle, name: str, key: str, plan, max_parts: int = 10_000) -> DataFrame:
     """Rows of ``name`` within ``plan``'s bounds, with their ``slice_no``.
 
