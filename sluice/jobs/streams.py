@@ -14,7 +14,7 @@ from sluice.operators.messages import decode
 from sluice.plans.warehouse import Warehouse
 from sluice.plans.workspace import new_run_dir
 from sluice.sources.tables import read_table, stream_table
-from sluice.streaming import balances, records, upserts
+from sluice.streaming import activity, balances, records, statuses, upserts
 
 SUBSCRIBED = ["member-signin", "order-status"]
 MICRO_BATCH = {"processingTime": "3 seconds"}
@@ -49,6 +49,25 @@ WHERE account_id IS NOT NULL AND delta IS NOT NULL GROUP BY 1
 """
 
 
+ORDER_STATUS_SQL = r"""
+WITH parsed AS (
+  SELECT "timestamp" AS t, "partition" AS p, "offset" AS o, try_cast(value AS JSON) AS j
+  FROM topic_records WHERE topic = 'order-status'),
+usable AS (
+  SELECT *, j->>'$.order_no' AS order_no, j->>'$.status' AS status, j->>'$.amount' AS amount FROM parsed
+  WHERE json_type(j, '$.order_no') = 'VARCHAR' AND json_type(j, '$.status') = 'VARCHAR' AND json_type(j, '$.amount') = 'VARCHAR')
+SELECT order_no, status, try_cast(amount AS DECIMAL(12, 2)) AS amount, t AS changed_at FROM usable
+WHERE order_no <> '' AND status <> '' AND regexp_full_match(amount, '[0-9]{1,10}\.[0-9]{2}')
+QUALIFY row_number() OVER (PARTITION BY order_no ORDER BY t DESC, p DESC, o DESC) = 1
+"""
+
+LIVE_ACTIVITY_SQL = """
+SELECT topic, date_trunc('hour', "timestamp")::TIMESTAMP AS hour_start, count(*) AS n_records,
+       count(DISTINCT key) AS n_members
+FROM (SELECT DISTINCT * FROM topic_records) GROUP BY 1, 2
+"""
+
+
 def _messages(spark: SparkSession, root: str, broker: DataFrame | None, **options) -> tuple[DataFrame, bool]:
     """The stream of messages, and whether it can hold copies: an archive can, a broker sends each offset once."""
     if broker is not None:
@@ -114,3 +133,28 @@ def points_balance(spark: SparkSession, root: str, run_dir: str | None = None) -
     ledger = ledger.withColumns({c: F.col(c).cast("binary") for c in ("key", "value")})
     balances.keep_balances(ledger, run)
     return balances.balances(spark, run)
+
+
+def order_status_now(spark: SparkSession, root: str, run_dir: str | None = None,
+                     broker: DataFrame | None = None) -> DataFrame:
+    """The current status of every order from the stream of status messages, however late some come.
+
+    Messages that tell no status are set aside, see ``statuses.broken_messages``.
+    ``broker``, a stream from ``sources.kafka``, takes the place of the archive.
+    """
+    run = run_dir or new_run_dir(spark, "order_status_now")
+    source, _ = _messages(spark, root, broker, maxFilesPerTrigger=1)
+    statuses.keep_statuses(source.where("topic = 'order-status'"), run)
+    return statuses.statuses(spark, run)
+
+
+def live_activity(spark: SparkSession, root: str, run_dir: str | None = None,
+                  broker: DataFrame | None = None) -> DataFrame:
+    """Messages and different members per topic and hour, past hours corrected when late messages arrive.
+
+    ``broker``, a stream from ``sources.kafka``, takes the place of the archive.
+    """
+    run = run_dir or new_run_dir(spark, "live_activity")
+    source, _ = _messages(spark, root, broker, maxFilesPerTrigger=1)
+    activity.follow_activity(source, run)
+    return activity.activity(spark, run)

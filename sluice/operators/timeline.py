@@ -48,3 +48,19 @@ def last_before(placed: DataFrame, key: str, value: Column, name: str, with_own:
     found = held.withColumn("__last", F.last("__value", ignorenulls=True).over(within))
     found = found.join(F.broadcast(carried), [key, "__slice"], "left")
     return found.select(*placed.columns, F.coalesce("__last", "__carried").alias(name))
+
+
+def numbered(placed: DataFrame, key: str, name: str) -> DataFrame:
+    """Add ``name``: the place of each row among those of its key, counted from 0.
+
+    ``placed`` comes from ``in_slices``; ``key`` may be a struct, but not null.
+    """
+    # only the first key of a slice can have rows in earlier ones
+    opening = placed.groupBy("__slice").agg(F.min_by(key, "__at").alias(key))
+    counts = placed.join(F.broadcast(opening.select(key).distinct()), key, "left_semi").groupBy(key, "__slice").count()
+    earlier = Window.partitionBy(key).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = counts.withColumn("__before", F.sum("count").over(earlier)).where("__before > 0").drop("count")
+    within = Window.partitionBy("__slice", key).orderBy("__at")
+    found = placed.withColumn("__own", F.row_number().over(within) - 1)
+    found = found.join(F.broadcast(carried), [key, "__slice"], "left")
+    return found.select(*placed.columns, (F.col("__own") + F.coalesce("__before", F.lit(0))).alias(name))
