@@ -12,14 +12,15 @@ are scored exactly from their vectors.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors of a shard, queries of a block, impact levels of a dimension.
-SHARD_ROWS, QUERY_ROWS, LEVELS = 16_384, 1_024, 16
+#: Vectors of a shard, impact levels of a dimension.
+SHARD_ROWS, LEVELS = 16_384, 16
 #: Proofs are tried after each such share of the segments; exact scoring starts once so few vectors remain.
 PROOF_SHARE, FEW_LEFT = 0.1, 0.05
 
@@ -79,17 +80,31 @@ class ImpactIndex:
         return able, self.values[able] @ query
 
 
-def _search(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The k best rows of one shard for each query of a block."""
-    out = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")]
-    if len(rows) and len(queries):
-        ids = rows["vec_id"].to_numpy()
-        index, place = ImpactIndex(np.stack(rows["vector"].to_numpy())), {v: i for i, v in enumerate(ids.tolist())}
-        for own, vector in zip(queries["vec_id"], queries["vector"], strict=True):
-            able, scores = index.best(np.asarray(vector), k, place.get(own))
-            order = np.lexsort((ids[able], -scores))[:k]
-            out.append(pd.DataFrame({"query_id": own, "vec_id": ids[able[order]], "score": scores[order]}))
-    return pd.concat(out)
+def _answer(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    """The k best rows of each shard for every query.
+
+    A shard's vectors come first and are indexed once; its queries follow, in
+    batches, so that a task holds one shard and a batch of queries at a time.
+    """
+    shard, held, index = None, [], None
+    for batch in batches:
+        for (*own, asked), rows in batch.groupby(["size", "shard", "asked"]):
+            if own != shard:
+                shard, held, index = own, [], None
+            if not asked:
+                held.append(rows[["vec_id", "vector"]])
+                continue
+            if index is None and held:
+                vectors, held = pd.concat(held), []
+                ids, index = vectors["vec_id"].to_numpy(), ImpactIndex(np.stack(vectors["vector"].to_numpy()))
+                place = {v: i for i, v in enumerate(ids.tolist())}
+            found = []
+            for query_id, vector in zip(rows["vec_id"], rows["vector"], strict=True) if index else ():
+                able, scores = index.best(np.asarray(vector), k, place.get(query_id))
+                order = np.lexsort((ids[able], -scores))[:k]
+                found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[able[order]], "score": scores[order]}))
+            if found:
+                yield pd.concat(found)
 
 
 def top_k(rows: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec_id",
@@ -109,14 +124,13 @@ def top_k(rows: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec_id
 
     rows, queries = prepared(rows), prepared(queries)
     shards = max(1, -(-rows.count() // SHARD_ROWS))
-    blocks = max(1, -(-queries.count() // QUERY_ROWS))
-    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    own = lambda count: F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
-    dealt = rows.withColumn("shard", own(shards)).withColumn("block", every(blocks))
-    asked = queries.withColumn("block", own(blocks)).withColumn("shard", every(shards))
-    keys = ["size", "shard", "block"]
-    found = asked.groupBy(*keys).cogroup(dealt.groupBy(*keys)).applyInPandas(
-        lambda q, r: _search(q, r, k), "query_id bigint, vec_id bigint, score bigint")
+    # every vector goes to one shard, and the queries to all of them
+    own = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
+    dealt = rows.withColumns({"shard": own, "asked": F.lit(False)})
+    every = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
+    asked = queries.withColumns({"shard": every, "asked": F.lit(True)})
+    placed = dealt.unionByName(asked).repartitionById(shards, "shard").sortWithinPartitions("size", "shard", "asked")
+    found = placed.mapInPandas(lambda batches: _answer(batches, k), "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
