@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from sluice.operators.messages import decode
 from sluice.plans.warehouse import Warehouse
 from sluice.plans.workspace import new_run_dir
-from sluice.sources.tables import read_table, stream_table
+from sluice.sources.tables import BATCH_BYTES, read_table, stream_table
 from sluice.streaming import activity, balances, records, statuses, upserts
 
 SUBSCRIBED = ["member-signin", "order-status"]
@@ -155,6 +155,6 @@ def live_activity(spark: SparkSession, root: str, run_dir: str | None = None,
     ``broker``, a stream from ``sources.kafka``, takes the place of the archive.
     """
     run = run_dir or new_run_dir(spark, "live_activity")
-    source, _ = _messages(spark, root, broker, maxFilesPerTrigger=1)
+    source, _ = _messages(spark, root, broker, maxBytesPerTrigger=BATCH_BYTES)
     activity.follow_activity(source, run)
     return activity.activity(spark, run)

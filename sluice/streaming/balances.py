@@ -40,7 +40,6 @@ def keep_balances(records: DataFrame, folder: str, trigger: dict | None = None,
     however late they come. Malformed records are listed beside the sums, see
     ``balances`` and ``malformed_records``.
     """
-    use_state_store(records.sparkSession, state_store)
     rows = ledger_entries(records)
     bad = F.col("account_id").isNull()
     # of malformed records every offset is listed, of entries the content counts
@@ -58,7 +57,8 @@ def keep_balances(records: DataFrame, folder: str, trigger: dict | None = None,
         batch.unpersist()
 
     writer = new.writeStream.foreachBatch(add_up).option("checkpointLocation", f"{folder}/checkpoint")
-    query = with_trigger(writer, trigger).start()
+    with use_state_store(records.sparkSession, state_store):
+        query = with_trigger(writer, trigger).start()
     if run:
         drain(query, trigger)
     return query

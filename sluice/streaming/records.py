@@ -52,27 +52,29 @@ def archive_records(records: DataFrame, path: str, checkpoint: str, by_day: bool
     ``day`` is the calendar date of ``timestamp`` as ``yyyy-MM-dd`` text,
     taken as written (no time-zone shift); late records go to their own day.
     """
-    use_state_store(records.sparkSession, state_store)
     rows = _prepared(records, dedupe).select(*RECORD_COLUMNS)
     if by_day:
         rows = cluster_by_day(rows.withColumn("day", day_text(F.col("timestamp"))))
     writer = rows.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
     if by_day:
         writer = writer.partitionBy("day")
-    query = with_trigger(writer.outputMode("append"), trigger).start()
+    with use_state_store(records.sparkSession, state_store):
+        query = with_trigger(writer.outputMode("append"), trigger).start()
     if run:
         drain(query, trigger)
     return query
 
 
 def topic_values(records: DataFrame, topics: list[str], path: str, checkpoint: str,
-                 dedupe: bool = True, trigger: dict | None = None, run: bool = True) -> StreamingQuery:
+                 dedupe: bool = True, trigger: dict | None = None, run: bool = True,
+                 state_store: str | None = None) -> StreamingQuery:
     """Values of the subscribed topics as text, with their record identity."""
     rows = _prepared(records.where(F.col("topic").isin(topics)), dedupe).select(
         "topic", "partition", "offset", F.col("value").cast("string").alias("value")
     )
     writer = rows.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
-    query = with_trigger(writer.outputMode("append"), trigger).start()
+    with use_state_store(records.sparkSession, state_store):
+        query = with_trigger(writer.outputMode("append"), trigger).start()
     if run:
         drain(query, trigger)
     return query
