@@ -128,7 +128,7 @@ def points_balance(spark: SparkSession, root: str, run_dir: str | None = None) -
     Messages that are no ledger entry are set aside, see ``balances.malformed_records``.
     """
     run = run_dir or new_run_dir(spark, "points_balance")
-    ledger = stream_table(spark, root, "topic_records", maxFilesPerTrigger=1).where("topic = 'points-ledger'")
+    ledger = stream_table(spark, root, "topic_records", maxBytesPerTrigger=BATCH_BYTES).where("topic = 'points-ledger'")
     # keys and values as a broker delivers them
     ledger = ledger.withColumns({c: F.col(c).cast("binary") for c in ("key", "value")})
     balances.keep_balances(ledger, run)
