@@ -124,3 +124,14 @@ def test_updated_counts_merge_only_changed_words(spark):
     stream = line_stream(spark, f"{base}/in", LINE_SCHEMA, files_per_batch=1)
     wordcounts.updated_word_count(stream, wh, "counts", f"{base}/ck", buckets=4)
     assert {r.word: r.n for r in wh.read("counts").collect()} == {"a": 2, "b": 2, "c": 1}
+
+
+def test_line_batches_follow_the_volume(spark):
+    for most, batches in ((1 << 30, 1), (1, 9)):
+        base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        for i in range(9):
+            drop_file(f"{base}/in", f"f{i}", ["a b"], i)
+        stream = line_stream(spark, f"{base}/in", LINE_SCHEMA, bytes_per_batch=most)
+        wordcounts.stateful_word_count(stream, f"{base}/out", f"{base}/ck")
+        assert {r.word: r.n for r in spark.read.parquet(f"{base}/out").collect()} == {"a": 9, "b": 9}
+        assert len([f for f in os.listdir(f"{base}/ck/commits") if f.isdigit()]) == batches
