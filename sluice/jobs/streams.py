@@ -107,7 +107,7 @@ def archive_topic_records(spark: SparkSession, root: str, run_dir: str | None =
     ``broker``, a stream from ``sources.kafka``, takes the place of the archive.
     """
     run = run_dir or new_run_dir(spark, "archive_topic_records")
-    source, copies = _messages(spark, root, broker, maxFilesPerTrigger=1)
+    source, copies = _messages(spark, root, broker, maxBytesPerTrigger=BATCH_BYTES)
     records.archive_records(source, f"{run}/archive", f"{run}/checkpoint", by_day=True, dedupe=copies)
     return spark.read.schema(RECORD_SCHEMA + ", day string").parquet(f"{run}/archive")
 

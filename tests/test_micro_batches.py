@@ -26,6 +26,7 @@ def committed_batches(run):
 @pytest.mark.parametrize("job", [
     streams.live_activity,
     streams.points_balance,
+    streams.archive_topic_records,
 ], ids=lambda job: job.__name__)
 def test_small_files_share_a_micro_batch(spark, job):
     root, run = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
@@ -38,6 +39,7 @@ def test_small_files_share_a_micro_batch(spark, job):
 @pytest.mark.parametrize("job", [
     streams.live_activity,
     streams.points_balance,
+    streams.archive_topic_records,
 ], ids=lambda job: job.__name__)
 def test_state_is_kept_on_disk_and_the_session_keeps_its_store(spark, job):
     name = "spark.sql.streaming.stateStore.providerClass"
