@@ -26,6 +26,7 @@ def committed_batches(run):
 @pytest.mark.parametrize("job", [
     streams.live_activity,
     streams.points_balance,
+    streams.consume_and_commit,
     streams.archive_topic_records,
 ], ids=lambda job: job.__name__)
 def test_small_files_share_a_micro_batch(spark, job):
@@ -39,6 +40,7 @@ def test_small_files_share_a_micro_batch(spark, job):
 @pytest.mark.parametrize("job", [
     streams.live_activity,
     streams.points_balance,
+    streams.consume_and_commit,
     streams.archive_topic_records,
 ], ids=lambda job: job.__name__)
 def test_state_is_kept_on_disk_and_the_session_keeps_its_store(spark, job):
