@@ -28,6 +28,7 @@ def committed_batches(run):
     streams.points_balance,
     streams.consume_and_commit,
     streams.archive_topic_records,
+    streams.order_status_now,
 ], ids=lambda job: job.__name__)
 def test_small_files_share_a_micro_batch(spark, job):
     root, run = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
