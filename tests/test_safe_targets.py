@@ -50,6 +50,7 @@ def test_failed_rewrite_leaves_the_old_table(spark):
 
 
 def test_rewrite_replaces_the_old_table_and_can_be_merged_into(spark):
+    spark = spark.newSession()  # a session's list of tables holds its temporary views too, also those of other tests
     wh = Warehouse(spark)
     for rows in ([(1, "x"), (25, "x")], [(2, "y"), (31, "y")]):
         wh.write_ranged(spark.createDataFrame(rows, "k bigint, v string"), "t", "k", 10)
