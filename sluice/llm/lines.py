@@ -21,6 +21,9 @@ from sluice.plans.workspace import materialize
 #: Lengths that share an index, and characters of the shorter line for each edit that it allows.
 LENGTH_RANGE, CHARS_PER_EDIT = 16, 16
 
+#: Words of 64 bits in the bitmap that tells which lines to compare; a power of two. All executors hold the bitmap.
+BITMAP_WORDS = 1 << 20
+
 
 def within_edits(left: Column, right: Column, max_edits: int, allowed: Column | None = None) -> Column:
     """Whether two texts are at most ``max_edits`` insertions, deletions or substitutions apart.
@@ -125,18 +128,29 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.trim("line") != "")
 
 
+def _with_hashes(lines: DataFrame, hashes: DataFrame) -> DataFrame:
+    """The ``lines`` whose hash ``own`` is one of the distinct ``hashes``.
+
+    A bitmap of the hashes leaves out most other lines where they are read, so
+    that only the rest is shuffled.
+    """
+    word, bit = F.col("own").bitwiseAND(BITMAP_WORDS - 1), F.shiftrightunsigned("own", 58).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+    bitmap = hashes.groupBy(word.alias("word")).agg(bits.alias("bits"))
+    likely = lines.join(F.broadcast(bitmap), (word == F.col("word")) & (F.getbit("bits", bit) == 1), "left_semi")
+    return likely.join(hashes, "own", "left_semi")
+
+
 def _near_lines(texts: DataFrame, folder: str, max_edits: int) -> DataFrame:
     """``id, no`` of the lines that are within the allowed edits of a different, earlier line."""
     lines = _lines(texts).withColumn("chars", F.char_length("line")).where(F.col("chars") >= CHARS_PER_EDIT)
     lines = lines.withColumn("own", F.xxhash64("line"))
     keyed = lambda lines, look_up: with_segment_keys(lines, max_edits, look_up)
     filed = keyed(lines, False).select("key", F.col("own").alias("other")).repartition("key").distinct()
-    asked = keyed(lines, True).select("key", "own", "id", "no")
+    asked = keyed(lines, True).select("key", "own")
     same = (asked["key"] == filed["key"]) & (asked["own"] != filed["other"])
-    able = asked.join(filed, same, "left_semi").select("id", "no").distinct()
-    able = materialize(able.groupBy("id").agg(F.collect_list("no").alias("nos")), f"{folder}/able")
-    picked = texts.join(able, "id").select("id", F.split("text", "\n").alias("lines"), F.explode("nos").alias("no"))
-    picked = materialize(picked.select("id", "no", F.get("lines", F.col("no")).alias("line")), f"{folder}/picked")
+    able = materialize(asked.join(filed, same, "left_semi").select("own").distinct(), f"{folder}/able")
+    picked = materialize(_with_hashes(lines, able).select("id", "no", "line"), f"{folder}/picked")
     firsts = picked.groupBy("line").agg(F.min(F.struct("id", "no")).alias("first"))
     firsts = firsts.select("*", F.char_length("line").alias("chars"), letter_counts(F.col("line")).alias("counts"))
     firsts = materialize(firsts, f"{folder}/firsts")

@@ -1,6 +1,7 @@
 """De-duplication operators against brute force, on small rows made up for the tests."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -124,6 +125,28 @@ def test_repeated_lines_match_brute_force(spark):
     assert near and got[0].text is None and got[None].text == "a"
 
 
+def test_lines_are_picked_without_shuffling_whole_texts(spark, monkeypatch, capsys):
+    plans, write = {}, lines.materialize
+
+    def record(rows, folder, **options):
+        rows.explain("formatted")
+        plans[folder.rsplit("/", 1)[1]] = capsys.readouterr().out
+        return write(rows, folder, **options)
+
+    monkeypatch.setattr(lines, "materialize", record)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        texts = [f"{f'<{i}>' * 9}\nthis line is found in many texts{'!' * (i == 7)}" for i in range(20)]
+        docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+        found = lines.remove_repeated_lines(docs, new_run_dir(spark, "lines")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert {r.doc_id for r in found if r.n_near} == {7}
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plans["picked"])
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+
+
 @pytest.mark.parametrize("max_edits", [1, 2, 3])
 def test_within_edits_is_the_edit_distance(spark, max_edits):
     rng = random.Random(max_edits)
